@@ -56,3 +56,22 @@ def publish_user_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_product_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed product row as one JSON message on the products topic."""
     return _publish(spark, tables_dir, "product_records", PRODUCTS, PRODUCTS_TOPIC)
+
+
+LATE_MESSAGE_REPORT_SQL = """
+WITH m AS (
+  SELECT partition, "offset", timestamp AS broker_time,
+    json_extract_string(decode(value), '$.timestamp') AS t,
+    json_type(decode(value), '$.timestamp') AS kind
+  FROM topic_messages
+  WHERE topic = 'shop.transactions' AND json_valid(decode(value))
+),
+e AS (
+  SELECT partition, "offset", broker_time,
+    CAST(strptime(t, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC' AS event_time
+  FROM m WHERE kind = 'VARCHAR' AND regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+)
+SELECT partition, "offset", event_time, broker_time,
+  CAST(floor((epoch_us(broker_time) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS lateness_seconds
+FROM e WHERE floor((epoch_us(broker_time) - epoch_us(event_time)) / 1000000.0) > 3600
+"""

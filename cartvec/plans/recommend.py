@@ -77,3 +77,66 @@ def approx_similar_products(spark: SparkSession, tables_dir: str, k: int = 10) -
         queries, vectors, k=k, key="product_id", query_vector="vector", exclude_self="product_id", item="similar_id",
         approximate=True,
     )
+
+
+# Portable statements of the exact ranking jobs: cosine in double (0.0 with a
+# zero vector), best first, ties broken by the smaller word.
+_MODEL = "SELECT word, CAST(vector AS DOUBLE[]) AS v FROM model_vectors"
+
+_COSINE = """CASE WHEN list_dot_product(q, q) = 0 OR list_dot_product(v, v) = 0 THEN 0.0
+  ELSE list_dot_product(q, v) / (sqrt(list_dot_product(q, q)) * sqrt(list_dot_product(v, v))) END"""
+
+_CLEAN = """SELECT DISTINCT transaction_id, product_id, user_id, timestamp FROM purchase_log
+WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL AND user_id IS NOT NULL AND timestamp IS NOT NULL"""
+
+_PURCHASER_VECTORS = f"""
+WITH c AS ({_CLEAN}),
+j AS (SELECT c.*, m.vector FROM c LEFT JOIN model_vectors m ON CAST(c.product_id AS VARCHAR) = m.word)
+SELECT user_id, list(DISTINCT CAST(product_id AS VARCHAR)) AS bought,
+  [coalesce(sum(CAST(vector[1] AS DOUBLE)), 0) / count(*), coalesce(sum(CAST(vector[2] AS DOUBLE)), 0) / count(*),
+   coalesce(sum(CAST(vector[3] AS DOUBLE)), 0) / count(*), coalesce(sum(CAST(vector[4] AS DOUBLE)), 0) / count(*),
+   coalesce(sum(CAST(vector[5] AS DOUBLE)), 0) / count(*)] AS q
+FROM j GROUP BY user_id
+"""
+
+
+def _ranked_sql(queries: str, key: str, where: str = "TRUE", item: str = "product_id") -> str:
+    return f"""
+WITH u AS ({queries}), m AS ({_MODEL}),
+s AS (SELECT u.{key} AS {key}, m.word AS {item}, {_COSINE} AS similarity FROM u, m WHERE {where}),
+r AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY similarity DESC, {item}) AS rank FROM s)
+SELECT {key}, CAST(rank AS INTEGER) AS rank, {item}, similarity FROM r WHERE rank <= 10
+"""
+
+
+RECOMMEND_SAVED_USERS_SQL = _ranked_sql(
+    'SELECT user_id, product_embeddings."values" AS q FROM user_vectors_saved', "user_id"
+)
+
+RECOMMEND_FOR_PURCHASERS_SQL = _ranked_sql(_PURCHASER_VECTORS, "user_id")
+
+RECOMMEND_EXCLUDING_PURCHASED_SQL = _ranked_sql(_PURCHASER_VECTORS, "user_id", "NOT list_contains(u.bought, m.word)")
+
+SIMILAR_PRODUCTS_SQL = _ranked_sql(
+    "SELECT word AS product_id, CAST(vector AS DOUBLE[]) AS q FROM model_vectors", "product_id", "m.word <> u.product_id",
+    item="similar_id",
+)
+
+NEAREST_PRODUCTS_SQL = f"""
+WITH u AS (SELECT product_embeddings."values" AS q FROM user_vectors_saved WHERE user_id = 7), m AS ({_MODEL}),
+s AS (SELECT m.word AS product_id, {_COSINE} AS similarity FROM u, m)
+SELECT CAST(row_number() OVER (ORDER BY similarity DESC, product_id) AS INTEGER) AS rank, product_id, similarity
+FROM s ORDER BY similarity DESC, product_id LIMIT 10
+"""
+
+RECOMMEND_WITH_PRODUCT_DETAILS_SQL = f"""
+WITH r AS ({RECOMMEND_SAVED_USERS_SQL}),
+p AS (
+  SELECT CAST(product_id AS VARCHAR) AS product_id, min({{'name': name, 'category': category}}) AS d
+  FROM product_records
+  WHERE product_id IS NOT NULL AND name IS NOT NULL AND category IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  GROUP BY 1
+)
+SELECT r.user_id, r.rank, r.product_id, r.similarity, p.d.name AS name, p.d.category AS category
+FROM r LEFT JOIN p ON r.product_id = p.product_id
+"""

@@ -75,14 +75,14 @@ def model_vector_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 READ_SAVED_USER_VECTORS_SQL = """
 SELECT user_id, buyed_products AS products,
   CASE WHEN product_embeddings.type = 0 THEN
-    list_transform(range(product_embeddings.size), i -> coalesce(
-      product_embeddings["values"][list_position(product_embeddings.indices, CAST(i AS INTEGER))], 0.0))
-  ELSE product_embeddings["values"] END AS user_vector
+    list_transform(range(product_embeddings.size), lambda i: coalesce(
+      product_embeddings."values"[list_position(product_embeddings.indices, CAST(i AS INTEGER))], 0.0))
+  ELSE product_embeddings."values" END AS user_vector
 FROM user_vectors_saved
 """
 
 LOOKUP_USER_VECTOR_SQL = """
-SELECT user_id, product_embeddings["values"] AS user_vector FROM user_vectors_saved WHERE user_id = 7
+SELECT user_id, product_embeddings."values" AS user_vector FROM user_vectors_saved WHERE user_id = 7
 """
 
 _CLEAN = """SELECT DISTINCT transaction_id, product_id, user_id, timestamp FROM purchase_log
@@ -112,8 +112,8 @@ FROM c LEFT JOIN model_vectors m ON CAST(c.product_id AS VARCHAR) = m.word GROUP
 
 MODEL_VECTOR_CHECK_SQL = """
 SELECT word, CAST(len(vector) AS INTEGER) AS dims,
-  list_bool_and(list_transform(vector, x -> x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))) AS finite,
-  sqrt(list_sum(list_transform(vector, x -> CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm,
+  list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))) AS finite,
+  sqrt(list_sum(list_transform(vector, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm,
   word IN (SELECT CAST(product_id AS VARCHAR) FROM product_records WHERE product_id IS NOT NULL) AS in_catalog
 FROM model_vectors
 """
@@ -127,11 +127,11 @@ s AS (
   FROM t LEFT JOIN model_vectors m ON t.token = m.word GROUP BY t.user_id
 )
 SELECT u.user_id,
-  coalesce(len(u.product_embeddings["values"]) = 5
-   AND abs(u.product_embeddings["values"][1] - coalesce(s.s1, 0) / n.n) <= 1e-6
-   AND abs(u.product_embeddings["values"][2] - coalesce(s.s2, 0) / n.n) <= 1e-6
-   AND abs(u.product_embeddings["values"][3] - coalesce(s.s3, 0) / n.n) <= 1e-6
-   AND abs(u.product_embeddings["values"][4] - coalesce(s.s4, 0) / n.n) <= 1e-6
-   AND abs(u.product_embeddings["values"][5] - coalesce(s.s5, 0) / n.n) <= 1e-6, false) AS consistent
+  coalesce(len(u.product_embeddings."values") = 5
+   AND abs(u.product_embeddings."values"[1] - coalesce(s.s1, 0) / n.n) <= 1e-6
+   AND abs(u.product_embeddings."values"[2] - coalesce(s.s2, 0) / n.n) <= 1e-6
+   AND abs(u.product_embeddings."values"[3] - coalesce(s.s3, 0) / n.n) <= 1e-6
+   AND abs(u.product_embeddings."values"[4] - coalesce(s.s4, 0) / n.n) <= 1e-6
+   AND abs(u.product_embeddings."values"[5] - coalesce(s.s5, 0) / n.n) <= 1e-6, false) AS consistent
 FROM user_vectors_saved u JOIN n ON u.user_id = n.user_id LEFT JOIN s ON u.user_id = s.user_id
 """
