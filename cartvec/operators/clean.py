@@ -16,8 +16,18 @@ from cartvec.schemas import PRODUCTS, PURCHASE_KEY, USERS
 
 
 def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Drop rows where any of ``columns`` is null or NaN (empty strings stay)."""
-    return df.na.drop(how="any", subset=columns)
+    """Drop rows where any of ``columns`` is null or NaN (empty strings stay).
+
+    Written as one ``IS NOT NULL`` test per column so that the tests reach
+    the Parquet scan as pushed filters.
+    """
+    cond = F.lit(True)
+    for field in df.select(*(columns or df.columns)).schema.fields:
+        c = F.col(field.name)
+        cond = cond & c.isNotNull()
+        if field.dataType.typeName() in ("float", "double"):
+            cond = cond & ~F.isnan(c)
+    return df.where(cond)
 
 
 def clean_transactions(purchases: DataFrame) -> DataFrame:

@@ -116,22 +116,40 @@ def _finish(sims: np.ndarray, idx: np.ndarray, ranks: np.ndarray, k: int) -> tup
 
 
 def _top_k_exact(scores: np.ndarray, k: int, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    n = scores.shape[1]
-    out = []
-    if n <= k:
-        for row in scores:
-            out.append(_finish(row, np.arange(n), ranks, k))
-        return out
-    part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    """Per-row top ``k`` of a score matrix under the ranking rule.
+
+    Rows are ranked together with numpy; only rows with a near-tie at the
+    cut, an excluded product among the best, or a near-tie out of word
+    order take the per-row path.
+    """
+    m, n = scores.shape
+    kk = min(k, n)
+    if kk == 0:
+        return [(np.empty(0, np.int64), np.empty(0)) for _ in range(m)]
+    if n > kk:
+        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+    else:
+        part = np.broadcast_to(np.arange(n), (m, n)).copy()
     top = np.take_along_axis(scores, part, axis=1)
     kth = top.min(axis=1)
-    wide = (scores >= (kth - TIE_TOLERANCE)[:, None]).sum(axis=1) > k
-    for r in range(scores.shape[0]):
-        if wide[r] or not np.isfinite(kth[r]):
-            cand = np.nonzero(scores[r] >= kth[r] - TIE_TOLERANCE)[0] if np.isfinite(kth[r]) else np.arange(n)
+    slow = ~np.isfinite(kth)
+    if n > kk:
+        slow |= (scores >= (kth - TIE_TOLERANCE)[:, None]).sum(axis=1) > kk
+    order = np.lexsort((ranks[part], -top), axis=1)
+    part = np.take_along_axis(part, order, axis=1)
+    top = np.take_along_axis(top, order, axis=1)
+    if kk > 1:
+        close = (top[:, :-1] - top[:, 1:]) <= TIE_TOLERANCE
+        slow |= (close & (ranks[part[:, :-1]] > ranks[part[:, 1:]])).any(axis=1)
+    out = []
+    for r in range(m):
+        if not slow[r]:
+            out.append((part[r], top[r]))
+        elif np.isfinite(kth[r]):
+            cand = np.nonzero(scores[r] >= kth[r] - TIE_TOLERANCE)[0]
+            out.append(_finish(scores[r, cand], cand, ranks[cand], k))
         else:
-            cand = part[r]
-        out.append(_finish(scores[r, cand], cand, ranks[cand], k))
+            out.append(_finish(scores[r], np.arange(n), ranks, k))
     return out
 
 
@@ -265,30 +283,51 @@ def _scorer(bc, k, dims, key, query_col, exclude_cols, n_probe, with_rank, as_ar
                     names=[key, "recommendations"],
                 )
                 continue
-            take, ranks, words, sims_out = [], [], [], []
-            for r, res in enumerate(results):
-                if res is None:
-                    continue
-                idx, sims = res
-                take.extend([r] * len(idx))
-                ranks.extend(range(1, len(idx) + 1))
-                words.extend(block.words[idx].tolist())
-                sims_out.extend(sims.tolist())
+            lengths = np.array([0 if res is None else len(res[0]) for res in results], dtype=np.int64)
+            found = [res for res in results if res is not None and len(res[0])]
+            take = np.repeat(np.arange(len(results), dtype=np.int64), lengths)
+            ranks = (np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1)
+            idx = np.concatenate([res[0] for res in found]) if found else np.empty(0, np.int64)
+            sims_out = np.concatenate([res[1] for res in found]) if found else np.empty(0)
+            words = block.words[idx]
             arrays = [keys.take(pa.array(take, type=pa.int64()))]
             names = [key]
             if with_rank:
-                arrays.append(pa.array(ranks, type=pa.int32()))
+                arrays.append(pa.array(ranks.astype(np.int32), type=pa.int32()))
                 names.append("rank")
-            arrays += [pa.array(words, type=pa.string()), pa.array(sims_out, type=pa.float64())]
+            arrays += [pa.array(words, type=pa.string()), pa.array(sims_out.astype(np.float64), type=pa.float64())]
             names += [item, "similarity"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return score
 
 
-def _plan_blocks(candidates: DataFrame, dims: int, max_block_bytes: int) -> int:
-    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("word")).alias("chars")).first()
-    n, chars = int(stats["n"] or 0), int(stats["chars"] or 0)
+def _spread(queries: DataFrame) -> DataFrame:
+    """Give the scoring stage at least one task per core.
+
+    Scoring costs (queries x catalogue) while the query rows are small, so a
+    few megabytes of user vectors can hold minutes of work; size-based
+    partitioning (file splits, adaptive coalescing) would put it all in one
+    task.  Inputs that already have enough partitions are left alone.
+    """
+    target = queries.sparkSession.sparkContext.defaultParallelism
+    if queries.isStreaming or queries.rdd.getNumPartitions() >= target:
+        return queries
+    return queries.repartition(target)
+
+
+def _catalogue_stats(candidates: DataFrame):
+    """Row count, text size and vector sizes of the catalogue, in one aggregate."""
+    return candidates.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.length("word")).alias("chars"),
+        F.min(F.size("vector")).alias("lo"),
+        F.max(F.size("vector")).alias("hi"),
+    ).first()
+
+
+def _plan_blocks(n: int, chars: int, dims: int, max_block_bytes: int) -> int:
+    """How many broadcast blocks keep each block's matrix and words under ``max_block_bytes``."""
     estimate = n * (dims * 8 + 64) + chars
     return max(1, math.ceil(estimate / max_block_bytes))
 
@@ -325,7 +364,7 @@ def top_k_cosine(
     spark = queries.sparkSession
     ship_package(spark)
     vectors = candidates.select(F.col("word").cast("string").alias("word"), F.col("vector").cast("array<double>").alias("vector"))
-    sizes = vectors.agg(F.min(F.size("vector")).alias("lo"), F.max(F.size("vector")).alias("hi")).first()
+    sizes = _catalogue_stats(vectors)
     if sizes is None or sizes["lo"] is None:
         return _empty(spark, queries, key, output, item)
     if sizes["lo"] != sizes["hi"]:
@@ -335,9 +374,9 @@ def top_k_cosine(
     query_cols = [key, F.col(query_vector).cast("array<double>").alias("_query")] + [
         F.col(c) for c in dict.fromkeys(exclude_cols) if c != key
     ]
-    prepared = queries.select(*query_cols)
+    prepared = _spread(queries.select(*query_cols))
     unit = _unit_rows(vectors)
-    n_blocks = _plan_blocks(vectors, dims, max_block_bytes)
+    n_blocks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes)
     if output == "array" and n_blocks > 1:
         raise ValueError("array output needs a catalogue that fits one broadcast block; raise max_block_bytes")
     centroids = None
