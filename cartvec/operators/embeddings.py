@@ -58,8 +58,11 @@ def history_vocabulary(histories: DataFrame, min_count: int = 3, products: str =
 def train_word2vec(histories: DataFrame, params: TrainingParams = TrainingParams(), products: str = "products") -> Word2VecModel:
     """Fit skip-gram vectors on histories treated as sentences.
 
-    Raises :class:`EmptyVocabularyError` naming ``min_count`` when no token
-    reaches it.  With one training partition the histories are fed in user
+    ``histories`` has ``user_id``, the token array and optionally ``chunk``
+    (the sentence number within the user, see
+    :func:`cartvec.operators.histories.history_sentences`).  Raises
+    :class:`EmptyVocabularyError` naming ``min_count`` when no token reaches
+    it.  With one training partition the sentences are fed in (user, chunk)
     order so that a fixed seed reproduces the same vectors; with more
     partitions training is spread over the cluster and vectors may differ.
     """
@@ -67,9 +70,10 @@ def train_word2vec(histories: DataFrame, params: TrainingParams = TrainingParams
         raise EmptyVocabularyError(
             f"no product occurs at least min_count={params.min_count} times; lower min_count or add purchases"
         )
-    sentences = histories.select("user_id", products)
+    order = ["user_id", "chunk"] if "chunk" in histories.columns else ["user_id"]
+    sentences = histories.select(*order, products)
     if params.num_partitions == 1:
-        sentences = sentences.orderBy("user_id")
+        sentences = sentences.orderBy(*order)
     word2vec = Word2Vec(
         vectorSize=params.vector_size,
         minCount=params.min_count,
@@ -115,11 +119,13 @@ def _pooled(known: DataFrame, key: str, dims: int, extra_aggs: list) -> DataFram
 
 
 def user_vectors(clean: DataFrame, vectors: DataFrame, dims: int | None = None) -> DataFrame:
-    """(user_id, products, user_vector) for every user with a clean purchase.
+    """(user_id, products, bought, user_vector) for every user with a clean purchase.
 
     ``vectors`` is (word, vector).  One left join of purchases to vectors on
-    the product token, then one aggregation per user that builds the history
-    and the per-dimension sums together.
+    the product token, then one aggregation per user that computes the
+    per-dimension sums and, only when selected, the ordered history
+    (``products``) and the distinct tokens bought (``bought``, bounded by the
+    catalogue rather than by the history length).
     """
     table = vector_table(vectors)
     dims = dims or vector_size(table)
@@ -128,9 +134,12 @@ def user_vectors(clean: DataFrame, vectors: DataFrame, dims: int | None = None)
     )
     known = tokens.join(table, tokens["token"] == table["word"], "left")
     pooled, mean = _pooled(
-        known, "user_id", dims, [ordered_tokens(F.collect_list(history_entry())).alias("products")]
+        known,
+        "user_id",
+        dims,
+        [ordered_tokens(F.collect_list(history_entry())).alias("products"), F.collect_set("token").alias("bought")],
     )
-    return pooled.select("user_id", "products", mean)
+    return pooled.select("user_id", "products", "bought", mean)
 
 
 def pool_token_vectors(tokens: DataFrame, vectors: DataFrame, key: str = "user_id", dims: int | None = None) -> DataFrame:

@@ -57,3 +57,38 @@ def history_length_distribution(clean: DataFrame) -> DataFrame:
 def tokens_of(histories: DataFrame, key: str = "user_id", products: str = "products") -> DataFrame:
     """One (key, pos, token) row per history element."""
     return histories.select(key, F.posexplode(products).alias("pos", "token"))
+
+
+def history_positions(clean: DataFrame, bucket_chars: int = 13) -> DataFrame:
+    """Clean purchases with ``pos``, their 1-based place in the user's history.
+
+    Positions are computed without gathering a user's purchases in one task:
+    purchases are bucketed by a prefix of their timestamp text (the hour, by
+    default), which respects history order; a small table of per-bucket
+    counts gives each bucket's offset within the user, and a row number
+    within the (user, bucket) group completes the position.  A very active
+    user is therefore spread over one group per bucket.
+    """
+    bucketed = clean.withColumn("_bucket", F.substring("timestamp", 1, bucket_chars))
+    counts = bucketed.groupBy("user_id", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("user_id", "_bucket", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("user_id", "_bucket").orderBy(*ORDER_FIELDS)
+    placed = bucketed.join(offsets, ["user_id", "_bucket"]).withColumn("_rank", F.row_number().over(within))
+    return placed.select(*clean.columns, (F.col("_offset") + F.col("_rank")).alias("pos")).drop("_bucket")
+
+
+def history_sentences(clean: DataFrame, max_length: int = 1000) -> DataFrame:
+    """Histories cut into consecutive sentences of at most ``max_length`` tokens.
+
+    (user_id, chunk, products): the same sentences a skip-gram trainer makes
+    by splitting each full history, built from bounded groups so that no
+    history is ever held whole.
+    """
+    placed = history_positions(clean).withColumn("chunk", F.floor((F.col("pos") - 1) / max_length).cast("long"))
+    return placed.groupBy("user_id", "chunk").agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("pos", F.col("product_id").cast("string").alias("token")))),
+            lambda p: p.getField("token"),
+        ).alias("products")
+    )

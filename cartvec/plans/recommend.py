@@ -38,8 +38,8 @@ def recommend_for_purchasers(spark: SparkSession, tables_dir: str, k: int = 10)
 
 def recommend_excluding_purchased(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top-``k`` products for every purchaser among products the user has not bought."""
-    users = _purchaser_vectors(spark, tables_dir).select("user_id", "user_vector", "products")
-    return top_k_cosine(users, saved_model_vectors(spark, tables_dir), k=k, exclude="products")
+    users = _purchaser_vectors(spark, tables_dir).select("user_id", "user_vector", "bought")
+    return top_k_cosine(users, saved_model_vectors(spark, tables_dir), k=k, exclude="bought")
 
 
 def recommend_with_product_details(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

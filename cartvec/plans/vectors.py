@@ -37,7 +37,7 @@ def lookup_user_vector(spark: SparkSession, tables_dir: str, user_id: int = 7) -
 def user_vectors_from_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchaser's history and its mean saved-model vector."""
     clean = C.clean_transactions(read_table(spark, tables_dir, "purchase_log"))
-    return user_vectors(clean, saved_model_vectors(spark, tables_dir))
+    return user_vectors(clean, saved_model_vectors(spark, tables_dir)).select("user_id", "products", "user_vector")
 
 
 def user_vectors_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
