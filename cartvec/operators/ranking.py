@@ -214,25 +214,27 @@ def _from_word_order(block: _Block, positions: np.ndarray) -> np.ndarray:
 
 
 def _search_clusters(queries: np.ndarray, block: _Block, k: int, n_probe: int, excluded) -> list:
-    """Inverted-file search: score only the products of the most similar clusters."""
-    cents = block.centroids
-    starts = block.starts
+    """Inverted-file search: score only the products of the most similar clusters.
+
+    Each query probes at least ``n_probe`` clusters, more when those hold
+    fewer than k candidates.  Candidates are gathered cluster by cluster as
+    flat arrays and ranked for all queries at once.
+    """
+    cents, starts = block.centroids, block.starts
     sizes = np.diff(starts)
     m, c = queries.shape[0], cents.shape[0]
+    n = len(block.words)
     order = np.argsort(-(queries @ cents.T), axis=1, kind="stable")
     cum = np.cumsum(sizes[order], axis=1)
-    extra = sum(len(rows) for rows, _ in excluded)
-    # Probe at least n_probe clusters, and enough clusters to hold k + exclusions candidates.
-    need = np.maximum(n_probe, (cum < k + 1 + (extra if extra else 0)).sum(axis=1) + 1)
+    banned_rows = np.concatenate([rows for rows, _ in excluded]) if excluded else np.empty(0, np.int64)
+    banned_cols = np.concatenate([_from_word_order(block, cols) for _, cols in excluded]) if excluded else np.empty(0, np.int64)
+    per_row_bans = np.bincount(banned_rows, minlength=m) if len(banned_rows) else np.zeros(m, np.int64)
+    want = k + 1 + per_row_bans
+    need = np.maximum(n_probe, (cum < want[:, None]).sum(axis=1) + 1)
     position = np.empty_like(order)
-    np.put_along_axis(position, order, np.arange(c)[None, :].repeat(m, axis=0), axis=1)
+    np.put_along_axis(position, order, np.broadcast_to(np.arange(c), (m, c)), axis=1)
     probe = position < need[:, None]
-    ban: dict[int, set] = {}
-    for rows, cols in excluded:
-        for r, j in zip(rows.tolist(), _from_word_order(block, cols).tolist()):
-            ban.setdefault(r, set()).add(j)
-    cand_idx: list[list[np.ndarray]] = [[] for _ in range(m)]
-    cand_sim: list[list[np.ndarray]] = [[] for _ in range(m)]
+    rows_parts, idx_parts, sim_parts = [], [], []
     for cl in range(c):
         lo, hi = starts[cl], starts[cl + 1]
         if hi <= lo:
@@ -241,29 +243,45 @@ def _search_clusters(queries: np.ndarray, block: _Block, k: int, n_probe: int, e
         if len(rows) == 0:
             continue
         scores = queries[rows] @ block.unit[lo:hi].T
-        width = min(hi - lo, k + 8)
+        width = min(hi - lo, k + 8 + int(per_row_bans[rows].max()))
         if hi - lo > width:
             part = np.argpartition(-scores, width - 1, axis=1)[:, :width]
         else:
             part = np.broadcast_to(np.arange(hi - lo), (len(rows), hi - lo))
-        for i, r in enumerate(rows.tolist()):
-            idx = part[i] + lo
-            sims = scores[i, part[i]]
-            if r in ban:
-                sims = np.where(np.isin(idx, list(ban[r])), -np.inf, sims)
-            cand_idx[r].append(idx)
-            cand_sim[r].append(sims)
+        rows_parts.append(np.repeat(rows, part.shape[1]))
+        idx_parts.append((part + lo).ravel())
+        sim_parts.append(np.take_along_axis(scores, part, axis=1).ravel())
+    if not rows_parts:
+        return [(np.empty(0, np.int64), np.empty(0)) for _ in range(m)]
+    rows_all = np.concatenate(rows_parts)
+    idx_all = np.concatenate(idx_parts)
+    sims_all = np.concatenate(sim_parts)
+    if len(banned_rows):
+        hit = np.isin(rows_all * n + idx_all, banned_rows * n + banned_cols)
+        sims_all = np.where(hit, -np.inf, sims_all)
+    ranks_all = block.rank[idx_all]
+    ordered = np.lexsort((ranks_all, -sims_all, rows_all))
+    rows_all, idx_all, sims_all, ranks_all = rows_all[ordered], idx_all[ordered], sims_all[ordered], ranks_all[ordered]
+    bounds = np.searchsorted(rows_all, np.arange(m + 1))
     out = []
     for r in range(m):
-        if not cand_idx[r]:
-            out.append((np.empty(0, np.int64), np.empty(0)))
-            continue
-        idx = np.concatenate(cand_idx[r])
-        sims = np.concatenate(cand_sim[r])
-        out.append(_finish(sims, idx, block.rank[idx], k))
+        lo, hi = bounds[r], bounds[r + 1]
+        s_r, i_r, k_r = sims_all[lo:hi], idx_all[lo:hi], ranks_all[lo:hi]
+        head = min(hi - lo, k + 8)
+        if head and np.isfinite(s_r[:head]).all() and not _near_tie_out_of_order(s_r[:head], k_r[:head]):
+            out.append((i_r[:k], s_r[:k]))
+        else:
+            out.append(_finish(s_r, i_r, k_r, k))
     return out
 
 
+def _near_tie_out_of_order(sims: np.ndarray, ranks: np.ndarray) -> bool:
+    if len(sims) < 2:
+        return False
+    close = (sims[:-1] - sims[1:]) <= TIE_TOLERANCE
+    return bool(np.any(close & (ranks[:-1] > ranks[1:])))
+
+
 def _scorer(bc, k, dims, key, query_col, exclude_cols, n_probe, with_rank, as_array, item):
     def score(batches):
         block: _Block = bc.value
@@ -432,12 +450,13 @@ def _cluster(unit: DataFrame, dims: int, clusters: int | None, probe_fraction: f
     c = clusters or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
     c = max(1, min(c, n))
     points = unit.select("word", "unit", array_to_vector("unit").alias("features")).persist()
-    model = KMeans(k=c, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster").fit(points)
+    model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2, featuresCol="features", predictionCol="cluster").fit(points)
     centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     norms = np.linalg.norm(centres, axis=1)
     centres = np.divide(centres, norms[:, None], out=np.zeros_like(centres), where=norms[:, None] > 0)
     assigned = model.transform(points).select("word", "unit", F.col("cluster").cast("long").alias("cluster"))
     n_probe = max(1, int(math.ceil(probe_fraction * len(centres))))
+    points.unpersist()
     return assigned, centres, n_probe
 
 
