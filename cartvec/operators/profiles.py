@@ -208,3 +208,40 @@ def saved_vectors_consistency(saved: DataFrame, vectors: DataFrame, tolerance: f
         F.zip_with("user_vector", expected, lambda a, b: F.abs(a - b) <= F.lit(tolerance)), lambda ok: F.coalesce(ok, F.lit(False))
     )
     return joined.select("user_id", F.coalesce(same, F.lit(False)).alias("consistent"))
+
+
+def popular_products(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most purchased products: (rank, product_id as text, purchases, buyers).
+
+    Ranked by clean purchases, then distinct buyers, then product id as text.
+    A partial aggregate per product followed by a distributed top-k; the
+    limit is the report.
+    """
+    counts = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchases"), F.countDistinct("user_id").alias("buyers"))
+    token = F.col("product_id").cast("string")
+    top = counts.select(token.alias("product_id"), "purchases", "buyers").orderBy(
+        F.col("purchases").desc(), F.col("buyers").desc(), F.col("product_id").asc()
+    ).limit(k)
+    from pyspark.sql import Window
+
+    ranked = Window.orderBy(F.col("purchases").desc(), F.col("buyers").desc(), F.col("product_id").asc())
+    return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "product_id", "purchases", "buyers")
+
+
+def one_record_per_product(clean_products: DataFrame) -> DataFrame:
+    """(product_id, name, category): one clean version per product, the smallest (name, category)."""
+    return clean_products.groupBy("product_id").agg(F.min(F.struct("name", "category")).alias("_d")).select(
+        "product_id", F.col("_d.name").alias("name"), F.col("_d.category").alias("category")
+    )
+
+
+def category_affinity(clean: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Per purchaser and category: purchases in the category and their share of
+    the user's purchases of catalogued products.  Purchases of products without
+    a clean record are left out of both counts."""
+    from pyspark.sql import Window
+
+    categories = one_record_per_product(clean_products).select("product_id", "category")
+    counted = clean.join(categories, "product_id").groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("purchases"))
+    per_user = Window.partitionBy("user_id")
+    return counted.select("user_id", "category", "purchases", (F.col("purchases") / F.sum("purchases").over(per_user)).alias("share"))

@@ -141,3 +141,12 @@ def test_refresh_covers_every_purchaser(spark, tables):
     recs = training.refresh_recommendations(spark, tables)
     assert recs.groupBy("user_id").count().where(F.col("count") != 10).count() == 0
     assert recs.where((F.col("similarity") < -1.0000001) | (F.col("similarity") > 1.0000001)).count() == 0
+
+
+def test_serving_from_a_published_run(spark, tables):
+    answers = serving.serve_from_published_run(spark, tables)
+    assert answers.count() == read_table(spark, tables, "recommend_requests").count()
+    bad = serving.decode_request_bodies(spark, tables).where(~F.col("valid")).count()
+    assert answers.where(F.col("status") == 400).count() >= bad
+    ok = answers.where(F.col("status") == 200)
+    assert ok.where(F.size("recommendations") != 10).count() == 0
