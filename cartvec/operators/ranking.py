@@ -62,6 +62,12 @@ class _Block:
             self._sorted = ordered.astype(str)
         return self._sorted
 
+    def word_set(self) -> pa.Array:
+        """All words in text order, as an Arrow array for vectorised lookups."""
+        if not hasattr(self, "_word_set"):
+            self._word_set = pa.array(self.sorted_words().tolist(), type=pa.string())
+        return self._word_set
+
     def row_of_rank(self) -> np.ndarray | None:
         """Row index of each word-order position (approximate search only)."""
         if self.rank is None:
@@ -118,61 +124,59 @@ def _finish(sims: np.ndarray, idx: np.ndarray, ranks: np.ndarray, k: int) -> tup
 def _top_k_exact(scores: np.ndarray, k: int, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per-row top ``k`` of a score matrix under the ranking rule.
 
-    Rows are ranked together with numpy; only rows with a near-tie at the
-    cut, an excluded product among the best, or a near-tie out of word
-    order take the per-row path.
+    Selection uses a lower bound on each row's k-th best score: the columns
+    are cut into at least k groups, and the k-th largest group maximum can
+    not exceed the k-th largest score.  Every score within the tie tolerance
+    of that bound is a candidate, so the candidates always hold the true
+    top k and any near-tie at the cut; they are then ranked together.
     """
     m, n = scores.shape
     kk = min(k, n)
     if kk == 0:
         return [(np.empty(0, np.int64), np.empty(0)) for _ in range(m)]
-    if n > kk:
-        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+    groups = 4 * kk
+    width = n // groups
+    if width >= 2:
+        maxima = scores[:, : groups * width].reshape(m, groups, width).max(axis=2)
+        bound = np.partition(maxima, groups - kk, axis=1)[:, groups - kk]
     else:
-        part = np.broadcast_to(np.arange(n), (m, n)).copy()
-    top = np.take_along_axis(scores, part, axis=1)
-    kth = top.min(axis=1)
-    slow = ~np.isfinite(kth)
-    if n > kk:
-        slow |= (scores >= (kth - TIE_TOLERANCE)[:, None]).sum(axis=1) > kk
-    order = np.lexsort((ranks[part], -top), axis=1)
-    part = np.take_along_axis(part, order, axis=1)
-    top = np.take_along_axis(top, order, axis=1)
-    if kk > 1:
-        close = (top[:, :-1] - top[:, 1:]) <= TIE_TOLERANCE
-        slow |= (close & (ranks[part[:, :-1]] > ranks[part[:, 1:]])).any(axis=1)
+        bound = np.full(m, -np.inf)
+    flat = np.flatnonzero(scores >= (bound - TIE_TOLERANCE)[:, None])
+    rows, cols = np.divmod(flat, n)
+    sims = scores.ravel()[flat]
+    order = np.lexsort((ranks[cols], -sims, rows))
+    rows, cols, sims = rows[order], cols[order], sims[order]
+    bounds = np.searchsorted(rows, np.arange(m + 1))
     out = []
     for r in range(m):
-        if not slow[r]:
-            out.append((part[r], top[r]))
-        elif np.isfinite(kth[r]):
-            cand = np.nonzero(scores[r] >= kth[r] - TIE_TOLERANCE)[0]
-            out.append(_finish(scores[r, cand], cand, ranks[cand], k))
+        lo, hi = bounds[r], bounds[r + 1]
+        s_r, c_r = sims[lo:hi], cols[lo:hi]
+        head = min(hi - lo, kk + 1)
+        if head and np.isfinite(s_r[:head]).all() and not _near_tie_out_of_order(s_r[:head], ranks[c_r[:head]]) and (
+            head <= kk or s_r[kk - 1] - s_r[kk] > TIE_TOLERANCE
+        ):
+            out.append((c_r[:kk], s_r[:kk]))
         else:
-            out.append(_finish(scores[r], np.arange(n), ranks, k))
+            out.append(_finish(s_r, c_r, ranks[c_r], k))
     return out
 
 
-def _exclusions(batch: pa.RecordBatch, name: str | None, sorted_words: np.ndarray, offset: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, product index) pairs to remove from the scores of rows offset..offset+size."""
-    if name is None:
+def _exclusions(batch: pa.RecordBatch, name: str | None, block: _Block, offset: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, word-order position) pairs to remove from the scores of rows offset..offset+size."""
+    if name is None or len(block.words) == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     col = batch.column(name).slice(offset, size)
     if isinstance(col.type, (pa.ListType, pa.LargeListType)):
-        lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
-        tokens = np.array(col.flatten().to_pylist(), dtype=object)
-        rows = np.repeat(np.arange(size), lengths)
+        lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        tokens = col.flatten()
+        rows = np.repeat(np.arange(size, dtype=np.int64), lengths)
     else:
-        tokens = np.array(col.to_pylist(), dtype=object)
-        rows = np.arange(size)
-    present = np.array([t is not None for t in tokens], dtype=bool)
-    tokens, rows = tokens[present].astype(str), rows[present]
-    if len(tokens) == 0 or len(sorted_words) == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    pos = np.searchsorted(sorted_words, tokens)
-    pos = np.minimum(pos, len(sorted_words) - 1)
-    hit = sorted_words[pos] == tokens
-    return rows[hit], pos[hit]
+        tokens = col
+        rows = np.arange(size, dtype=np.int64)
+    found = pc.index_in(tokens.cast(pa.string()), value_set=block.word_set())
+    hit = ~pc.is_null(found).to_numpy(zero_copy_only=False)
+    positions = pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return rows[hit], positions[hit]
 
 
 def _score_batch(batch: pa.RecordBatch, block: _Block, k: int, dims: int, query_col: str,
@@ -194,7 +198,7 @@ def _score_batch(batch: pa.RecordBatch, block: _Block, k: int, dims: int, query_
     step = max(1, SCORE_CHUNK_CELLS // max(n, 1))
     for lo in range(0, len(qcol), step):
         hi = min(len(qcol), lo + step)
-        excluded = [_exclusions(batch, c, block.sorted_words(), lo, hi - lo) for c in exclude_cols]
+        excluded = [_exclusions(batch, c, block, lo, hi - lo) for c in exclude_cols]
         if block.centroids is None:
             scores = queries[lo:hi] @ block.unit.T
             for rows, cols in excluded:

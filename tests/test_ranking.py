@@ -140,3 +140,39 @@ def test_approximate_recall_and_exact_scores(spark):
             hits += s >= cut - 1e-9
             total += 1
     assert hits / total >= 0.9
+
+
+def _brute_force_with_near_ties(words, users, k, tol=1e-9):
+    labels = [str(i) for i in range(len(words))]
+    wn = np.linalg.norm(words, axis=1)
+    out = {}
+    for u, q in enumerate(users):
+        qn = np.linalg.norm(q)
+        sims = [0.0 if wn[j] == 0 or qn == 0 else float(words[j] @ q / wn[j] / qn) for j in range(len(words))]
+        order = sorted(range(len(words)), key=lambda j: (-sims[j], labels[j]))
+        groups, current = [], [order[0]]
+        for a, b in zip(order, order[1:]):
+            if sims[a] - sims[b] <= tol:
+                current.append(b)
+            else:
+                groups.append(current)
+                current = [b]
+        groups.append(current)
+        ranked = [j for g in groups for j in sorted(g, key=lambda j: labels[j])]
+        out[u] = [labels[j] for j in ranked[:k]]
+    return out
+
+
+def test_heavy_and_near_ties_follow_the_word_order(spark):
+    rng = np.random.default_rng(11)
+    directions = rng.normal(size=(3, 4))
+    words = directions[rng.integers(0, 3, size=400)] * rng.uniform(0.5, 2.0, size=(400, 1))
+    words[::7] += 1e-13  # differences far below the tie tolerance
+    users = rng.normal(size=(60, 4))
+    users[3] = directions[1]
+    cands = spark.createDataFrame([(str(i), words[i].tolist()) for i in range(len(words))], "word string, vector array<double>")
+    queries = spark.createDataFrame([(i, users[i].tolist()) for i in range(len(users))], "user_id long, user_vector array<double>")
+    expected = _brute_force_with_near_ties(words, users, 10)
+    got = _as_lists(top_k_cosine(queries, cands, k=10).collect())
+    for u in expected:
+        assert [w for w, _ in got[u]] == expected[u], u
