@@ -41,19 +41,23 @@ def user_vectors_from_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_vectors_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write purchasers' vectors as a stored JSON dataset and read every file back."""
-    path = f"{work_dir(spark, 'user-vectors')}/user_vectors"
-    storage.write_user_vectors(user_vectors_from_model(spark, tables_dir), path, fmt="json")
-    back = storage.read_user_vectors(spark, path, fmt="json")
+    """Publish purchasers' vectors as a new stored JSON version and read every file of the current version back."""
+    root = work_dir(spark, "user-vectors")
+    version = storage.new_run_dir(root)
+    storage.write_user_vectors(user_vectors_from_model(spark, tables_dir), f"{version}/user_vectors", fmt="json")
+    storage.publish_run(spark, root, version)
+    back = storage.read_user_vectors(spark, f"{storage.current_run(spark, root)}/user_vectors", fmt="json")
     return back.select(F.col("user_id").cast("int").alias("user_id"), "products", "user_vector")
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the saved model's vectors as a model, replacing any earlier one, and load them back."""
-    uri = f"{work_dir(spark, 'model')}/model"
+    """Publish the saved model's vectors as the current model version and load them back from it."""
+    root = work_dir(spark, "model")
+    version = storage.new_run_dir(root)
     vectors = read_table(spark, tables_dir, "model_vectors")
-    storage.save_product_vectors(spark, vectors, uri, {"vectorSize": 5, "minCount": 3})
-    return storage.load_product_vectors(spark, uri)
+    storage.save_product_vectors(spark, vectors, f"{version}/model", {"vectorSize": 5, "minCount": 3})
+    storage.publish_run(spark, root, version)
+    return storage.load_product_vectors(spark, f"{storage.current_run(spark, root)}/model")
 
 
 def saved_vectors_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ Product vectors are stored in MLlib's ``Word2VecModel`` layout (a
 ``Word2VecModel.load`` and a model saved by MLlib reads here.  Reading goes
 through a distributed Parquet scan and never builds the model on the driver.
 
-A training run writes all of its outputs under one run folder and then
-publishes the folder's name in a small ``published`` dataset at the output
-root.  Readers follow the latest published run, so they never see a mix of
-two runs, and a run that failed half way is simply never published.
+Nothing is ever written over or deleted.  Replacing an artefact means
+writing a new version: a training run writes all of its outputs under a new
+run folder and then publishes the folder's name in a small ``published``
+dataset at the output root.  Readers follow the latest published run, so
+they never see a mix of two runs, and a run that failed half way is simply
+never published.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ MODEL_CLASS = "org.apache.spark.ml.feature.Word2VecModel"
 
 
 def save_model(model: Word2VecModel, uri: str) -> None:
-    """Save a fitted MLlib model, replacing any earlier one at ``uri``."""
-    model.write().overwrite().save(uri)
+    """Save a fitted MLlib model at ``uri``, which must not exist yet.
+
+    Models are never written over: a newer model goes to a new version or
+    run folder (see :func:`publish_run`), which readers then follow.
+    """
+    model.write().save(uri)
 
 
 def load_model(uri: str) -> Word2VecModel:
@@ -40,7 +46,7 @@ def load_model(uri: str) -> Word2VecModel:
 
 
 def save_product_vectors(spark: SparkSession, vectors: DataFrame, uri: str, params: dict | None = None) -> None:
-    """Save a (word, vector) table as a model, replacing any earlier one.
+    """Save a (word, vector) table as a model at ``uri``, which must not exist yet.
 
     The vectors are written by the executors; only the one-line metadata is
     created on the driver.
@@ -66,10 +72,8 @@ def save_product_vectors(spark: SparkSession, vectors: DataFrame, uri: str, para
         metadata["paramMap"]["vectorSize"] = size
     base = uri.rstrip("/")
     data = vectors.select(F.col("word").cast("string"), F.col("vector").cast("array<float>"))
-    data.write.mode("overwrite").parquet(f"{base}/data")
-    spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{base}/metadata"
-    )
+    data.write.parquet(f"{base}/data")
+    spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1).write.text(f"{base}/metadata")
 
 
 def load_product_vectors(spark: SparkSession, uri: str) -> DataFrame:
@@ -84,15 +88,15 @@ def model_params(spark: SparkSession, uri: str) -> dict:
 
 
 def write_user_vectors(users: DataFrame, path: str, fmt: str = "json") -> None:
-    """Write (user_id, products, user_vector) in the stored layout, replacing
-    the dataset at ``path``: ``user_id``, ``buyed_products`` and the vector in
+    """Write (user_id, products, user_vector) in the stored layout at ``path``,
+    which must not exist yet: ``user_id``, ``buyed_products`` and the vector in
     stored form under ``product_embeddings``."""
     stored = users.select(
         F.col("user_id"),
         F.col("products").alias("buyed_products"),
         array_to_stored("user_vector").alias("product_embeddings"),
     )
-    stored.write.mode("overwrite").format(fmt).save(path)
+    stored.write.format(fmt).save(path)
 
 
 def read_user_vectors(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:

@@ -83,14 +83,20 @@ def test_build_publishes_one_complete_run(spark, planted, scratch):
 
 
 def test_model_round_trip_from_a_vector_table(spark, scratch):
+    old = spark.createDataFrame([("9", [1.0, 1.0])], "word string, vector array<float>")
     vectors = spark.createDataFrame([("1", [0.5, -1.25]), ("2", [3.0, 0.0])], "word string, vector array<float>")
-    uri = f"{scratch}/model"
-    storage.save_product_vectors(spark, vectors, uri, {"vectorSize": 2})
-    storage.save_product_vectors(spark, vectors, uri, {"vectorSize": 2})  # replaces the earlier one
+    root = f"{scratch}/models"
+    for table in (old, vectors):  # the second version replaces the first for readers
+        version = storage.new_run_dir(root)
+        storage.save_product_vectors(spark, table, f"{version}/model", {"vectorSize": 2})
+        storage.publish_run(spark, root, version)
+    uri = f"{storage.current_run(spark, root)}/model"
     back = {r["word"]: r["vector"] for r in storage.load_product_vectors(spark, uri).collect()}
     assert back == {"1": [0.5, -1.25], "2": [3.0, 0.0]}
     model = Word2VecModel.load(uri)
     assert model.getVectors().count() == 2
+    with pytest.raises(Exception):
+        storage.save_product_vectors(spark, vectors, uri)  # an existing model is never written over
 
 
 def test_user_vectors_round_trip_and_sparse_form(spark, scratch):
