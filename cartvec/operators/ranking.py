@@ -40,7 +40,10 @@ from cartvec.schemas import RECOMMENDATION
 from cartvec.session import ship_package
 
 TIE_TOLERANCE = 1e-9
-DEFAULT_MAX_BLOCK_BYTES = 256 * 1024 * 1024
+# Every Python worker running a scoring task holds its own copy of a block, so
+# an executor with 16 cores holds up to 16 copies.  64 MB fits about a million
+# 5-dimensional products in one block.
+DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 # Scores of at most this many (query, product) pairs are held in memory at once per task.
 SCORE_CHUNK_CELLS = 1 << 22
 
