@@ -76,17 +76,14 @@ def integral_json_number(body: Column | str, field: str = "user_id") -> Column:
     and truncated text all give null.  Ids beyond the 64-bit range give null.
     """
     text = payload_text(body)
-    as_double = F.from_json(text, T.StructType([T.StructField(field, T.DoubleType())])).getField(field)
-    as_text = F.from_json(text, T.StructType([T.StructField(field, T.StringType())])).getField(field)
+    number = F.from_json(text, T.StructType([T.StructField(field, T.DoubleType())])).getField(field)
     # A JSON string holding a number fails the DOUBLE parse, except the special
     # strings NaN/Infinity, which are excluded by the finiteness test below.
-    integral = (
-        as_double.isNotNull()
-        & ~F.isnan(as_double)
-        & (F.abs(as_double) < F.lit(float("inf")))
-        & (as_double == F.floor(as_double))
-    )
-    return F.when(integral, _try_bigint(as_text))
+    integral = number.isNotNull() & (F.abs(number) < F.lit(float("inf"))) & (number == F.floor(number))
+    # Doubles hold every integer below 2^53 exactly; larger ids are read again from their text.
+    exact_limit = float(2**53)
+    as_text = F.from_json(text, T.StructType([T.StructField(field, T.StringType())])).getField(field)
+    return F.when(integral, F.when(F.abs(number) < F.lit(exact_limit), number.cast("bigint")).otherwise(_try_bigint(as_text)))
 
 
 def _try_bigint(text: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartvec.functions.json import decode_payload, is_complete, is_unreadable
 from cartvec.functions.vectors import all_finite, l2_norm
@@ -68,6 +69,18 @@ def orphan_purchases(clean: DataFrame, products: DataFrame, users: DataFrame) ->
     return flagged.select(*PURCHASE_KEY, missing.alias("missing")).where(F.col("missing").isNotNull())
 
 
+def _parsed_by_topic(messages: DataFrame, schemas: dict, keep: list[str]) -> DataFrame:
+    """Messages with one struct column per topic, parsed only for that topic's messages.
+
+    The parse is projected once; later expressions read the projected
+    struct, so each message is parsed exactly once.
+    """
+    text = F.col("value").cast("string")
+    return messages.select(
+        *keep, *[F.when(F.col("topic") == topic, decode_payload(text, schema)).alias(f"_{_slug(topic)}") for topic, schema in schemas.items()]
+    )
+
+
 def decode_topics(messages: DataFrame, schemas: dict | None = None) -> DataFrame:
     """Decode every message with its topic's schema into one wide table.
 
@@ -76,15 +89,13 @@ def decode_topics(messages: DataFrame, schemas: dict | None = None) -> DataFrame
     schema gives an all-null row.
     """
     schemas = schemas or TOPIC_SCHEMAS
-    text = F.col("value").cast("string")
-    parsed = {topic: F.when(F.col("topic") == topic, decode_payload(text, schema)) for topic, schema in schemas.items()}
     columns: dict[str, list[Column]] = {}
     types: dict[str, object] = {}
     for topic, schema in schemas.items():
         for f in schema.fields:
             columns.setdefault(f.name, []).append(F.col(f"_{_slug(topic)}").getField(f.name))
             types.setdefault(f.name, f.dataType)
-    staged = messages.select("topic", "partition", "offset", *[parsed[t].alias(f"_{_slug(t)}") for t in schemas])
+    staged = _parsed_by_topic(messages, schemas, ["topic", "partition", "offset"])
     return staged.select(
         "topic",
         "partition",
@@ -100,15 +111,15 @@ def _slug(topic: str) -> str:
 def message_decode_report(messages: DataFrame, schemas: dict | None = None) -> DataFrame:
     """Per topic: messages, complete, partial and unreadable decodes."""
     schemas = schemas or TOPIC_SCHEMAS
-    text = F.col("value").cast("string")
+    staged = _parsed_by_topic(messages, schemas, ["topic"])
     complete = F.lit(False)
     unreadable = F.lit(True)
     for topic, schema in schemas.items():
-        payload = decode_payload(text, schema).alias("p")
+        payload = F.col(f"_{_slug(topic)}")
         is_topic = F.col("topic") == topic
         complete = F.when(is_topic, _complete_struct(payload, schema)).otherwise(complete)
         unreadable = F.when(is_topic, _unreadable_struct(payload, schema)).otherwise(unreadable)
-    flags = messages.select("topic", complete.alias("_complete"), unreadable.alias("_unreadable"))
+    flags = staged.select("topic", complete.alias("_complete"), unreadable.alias("_unreadable"))
     return flags.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("_complete"), 1)).alias("complete"),
@@ -118,8 +129,6 @@ def message_decode_report(messages: DataFrame, schemas: dict | None = None) -> D
 
 
 def _complete_struct(payload: Column, schema) -> Column:
-    from pyspark.sql import types as T
-
     cond = payload.isNotNull()
     for f in schema.fields:
         c = payload.getField(f.name)
@@ -152,9 +161,10 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 3600, schema=TRA
     rounded down to whole seconds; messages without a well-formed timestamp are skipped.
     """
     payload = decode_payload(F.col("value"), schema)
-    staged = messages.select(
-        "partition", "offset", event_time(payload.getField("timestamp")).alias("event_time"), F.col("timestamp").alias("broker_time")
-    ).where(F.col("event_time").isNotNull())
+    texts = messages.select("partition", "offset", F.col("timestamp").alias("broker_time"), payload.getField("timestamp").alias("_text"))
+    staged = texts.select("partition", "offset", event_time(F.col("_text")).alias("event_time"), "broker_time").where(
+        F.col("event_time").isNotNull()
+    )
     micros = F.unix_micros("broker_time") - F.unix_micros("event_time")
     lateness = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return staged.select("partition", "offset", "event_time", "broker_time", lateness.alias("lateness_seconds")).where(
