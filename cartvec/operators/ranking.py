@@ -95,18 +95,27 @@ def _to_matrix(values: pa.Array, dims: int) -> np.ndarray:
     return flat.reshape(-1, dims) if dims else flat.reshape(len(values), 0)
 
 
-def _collect_block(rows: DataFrame, dims: int, cluster: str | None = None) -> _Block:
+def _collect_block(rows: DataFrame, dims: int, centroids: np.ndarray | None = None) -> _Block:
+    """Bring one size-checked slice of the catalogue to the driver as a matrix.
+
+    Rows are ordered by word; with ``centroids`` (approximate search) they are
+    grouped by their ``cluster`` column instead, with each row's word-order
+    rank kept for tie-breaking and the start row of every cluster recorded.
+    """
     table = rows.toArrow()
     words = np.array(table.column("word").to_pylist(), dtype=object)
     unit = _to_matrix(table.column("unit").combine_chunks(), dims)
     order = np.argsort(words.astype(str), kind="stable")
-    if cluster is None:
+    if centroids is None:
         return _Block(words[order], np.ascontiguousarray(unit[order]))
-    clusters = np.asarray(table.column(cluster).to_numpy(zero_copy_only=False), dtype=np.int64)
+    clusters = np.asarray(table.column("cluster").to_numpy(zero_copy_only=False), dtype=np.int64)
     rank = np.empty(len(words), dtype=np.int64)
     rank[order] = np.arange(len(words))
     by_cluster = np.lexsort((rank, clusters))
-    return _Block(words[by_cluster], np.ascontiguousarray(unit[by_cluster]), rank=rank[by_cluster], starts=clusters[by_cluster])
+    starts = np.searchsorted(clusters[by_cluster], np.arange(len(centroids) + 1), side="left")
+    return _Block(
+        words[by_cluster], np.ascontiguousarray(unit[by_cluster]), centroids=centroids, starts=starts, rank=rank[by_cluster]
+    )
 
 
 def _finish(sims: np.ndarray, idx: np.ndarray, ranks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -420,9 +429,7 @@ def top_k_cosine(
     parts = []
     for b in range(n_blocks):
         rows = unit if n_blocks == 1 else unit.where(F.pmod(F.xxhash64("word"), F.lit(n_blocks)) == b)
-        block = _collect_block(rows, dims, cluster="cluster" if approximate else None)
-        if approximate:
-            block = _index_block(block, centroids)
+        block = _collect_block(rows, dims, centroids)
         bc = spark.sparkContext.broadcast(block)
         fn = _scorer(bc, k, dims, key, "_query", exclude_cols, n_probe, n_blocks == 1, output == "array", item)
         parts.append(prepared.mapInArrow(fn, schema))
@@ -467,13 +474,6 @@ def _cluster(unit: DataFrame, dims: int, clusters: int | None, probe_fraction: f
     return assigned, centres, n_probe
 
 
-def _index_block(block: _Block, centroids: np.ndarray) -> _Block:
-    clusters = block.starts  # per-row cluster ids, sorted
-    c = len(centroids)
-    starts = np.searchsorted(clusters, np.arange(c + 1), side="left")
-    return _Block(block.words, block.unit, centroids=centroids, starts=starts, rank=block.rank)
-
-
 def nearest(candidates: DataFrame, query: list[float], k: int = 10) -> DataFrame:
     """The ``k`` candidate words nearest by cosine to one query vector, best first.
 

@@ -176,3 +176,12 @@ def test_heavy_and_near_ties_follow_the_word_order(spark):
     got = _as_lists(top_k_cosine(queries, cands, k=10).collect())
     for u in expected:
         assert [w for w, _ in got[u]] == expected[u], u
+
+
+def test_approximate_over_several_blocks(spark):
+    words, users, cands, queries = _random_case(spark, n_users=200, n_words=2000, seed=5)
+    expected = _brute_force(words, users, 10)
+    got = _as_lists(top_k_cosine(queries, cands, k=10, approximate=True, max_block_bytes=60_000).collect())
+    hits = sum(s >= expected[u][-1][1] - 1e-9 for u, items in got.items() for _, s in items)
+    assert all(len(items) == 10 for items in got.values()) and len(got) == 200
+    assert hits / 2000 >= 0.9
