@@ -207,7 +207,11 @@ def _score_batch(batch: pa.RecordBatch, block: _Block, k: int, dims: int, query_
     n = len(block.words)
     ranks = block.rank if block.rank is not None else np.arange(n)
     results: list = [None] * len(qcol)
-    step = max(1, SCORE_CHUNK_CELLS // max(n, 1))
+    if block.centroids is None:
+        step = max(1, SCORE_CHUNK_CELLS // max(n, 1))
+    else:
+        # Per-cluster score matrices are small; the (queries x clusters) ordering bounds the chunk.
+        step = max(1, min(8192, SCORE_CHUNK_CELLS // max(len(block.centroids), 1)))
     for lo in range(0, len(qcol), step):
         hi = min(len(qcol), lo + step)
         excluded = [_exclusions(batch, c, block, lo, hi - lo) for c in exclude_cols]
@@ -233,8 +237,9 @@ def _search_clusters(queries: np.ndarray, block: _Block, k: int, n_probe: int, e
     """Inverted-file search: score only the products of the most similar clusters.
 
     Each query probes at least ``n_probe`` clusters, more when those hold
-    fewer than k candidates.  Candidates are gathered cluster by cluster as
-    flat arrays and ranked for all queries at once.
+    fewer than k candidates.  A running best list of ``k + 8`` candidates per
+    query is merged cluster by cluster with vectorised partial sorts, then
+    ranked by the ranking rule.
     """
     cents, starts = block.centroids, block.starts
     sizes = np.diff(starts)
@@ -250,7 +255,10 @@ def _search_clusters(queries: np.ndarray, block: _Block, k: int, n_probe: int, e
     position = np.empty_like(order)
     np.put_along_axis(position, order, np.broadcast_to(np.arange(c), (m, c)), axis=1)
     probe = position < need[:, None]
-    rows_parts, idx_parts, sim_parts = [], [], []
+    keep = k + 8 + int(per_row_bans.max()) if len(banned_rows) else k + 8
+    best_sim = np.full((m, keep), -np.inf)
+    best_idx = np.full((m, keep), -1, dtype=np.int64)
+    banned = set((banned_rows * n + banned_cols).tolist()) if len(banned_rows) else None
     for cl in range(c):
         lo, hi = starts[cl], starts[cl + 1]
         if hi <= lo:
@@ -259,35 +267,24 @@ def _search_clusters(queries: np.ndarray, block: _Block, k: int, n_probe: int, e
         if len(rows) == 0:
             continue
         scores = queries[rows] @ block.unit[lo:hi].T
-        width = min(hi - lo, k + 8 + int(per_row_bans[rows].max()))
+        if banned is not None:
+            cells = rows[:, None] * n + np.arange(lo, hi)[None, :]
+            scores = np.where(np.isin(cells, list(banned)), -np.inf, scores)
+        width = min(hi - lo, keep)
         if hi - lo > width:
             part = np.argpartition(-scores, width - 1, axis=1)[:, :width]
         else:
             part = np.broadcast_to(np.arange(hi - lo), (len(rows), hi - lo))
-        rows_parts.append(np.repeat(rows, part.shape[1]))
-        idx_parts.append((part + lo).ravel())
-        sim_parts.append(np.take_along_axis(scores, part, axis=1).ravel())
-    if not rows_parts:
-        return [(np.empty(0, np.int64), np.empty(0)) for _ in range(m)]
-    rows_all = np.concatenate(rows_parts)
-    idx_all = np.concatenate(idx_parts)
-    sims_all = np.concatenate(sim_parts)
-    if len(banned_rows):
-        hit = np.isin(rows_all * n + idx_all, banned_rows * n + banned_cols)
-        sims_all = np.where(hit, -np.inf, sims_all)
-    ranks_all = block.rank[idx_all]
-    ordered = np.lexsort((ranks_all, -sims_all, rows_all))
-    rows_all, idx_all, sims_all, ranks_all = rows_all[ordered], idx_all[ordered], sims_all[ordered], ranks_all[ordered]
-    bounds = np.searchsorted(rows_all, np.arange(m + 1))
+        merged_sim = np.concatenate([best_sim[rows], np.take_along_axis(scores, part, axis=1)], axis=1)
+        merged_idx = np.concatenate([best_idx[rows], part + lo], axis=1)
+        top = np.argpartition(-merged_sim, keep - 1, axis=1)[:, :keep]
+        best_sim[rows] = np.take_along_axis(merged_sim, top, axis=1)
+        best_idx[rows] = np.take_along_axis(merged_idx, top, axis=1)
     out = []
     for r in range(m):
-        lo, hi = bounds[r], bounds[r + 1]
-        s_r, i_r, k_r = sims_all[lo:hi], idx_all[lo:hi], ranks_all[lo:hi]
-        head = min(hi - lo, k + 8)
-        if head and np.isfinite(s_r[:head]).all() and not _near_tie_out_of_order(s_r[:head], k_r[:head]):
-            out.append((i_r[:k], s_r[:k]))
-        else:
-            out.append(_finish(s_r, i_r, k_r, k))
+        valid = best_idx[r] >= 0
+        idx = best_idx[r][valid]
+        out.append(_finish(best_sim[r][valid], idx, block.rank[idx], k))
     return out
 
 
@@ -463,14 +460,17 @@ def _cluster(unit: DataFrame, dims: int, clusters: int | None, probe_fraction: f
     n = unit.count()
     c = clusters or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
     c = max(1, min(c, n))
-    points = unit.select("word", "unit", array_to_vector("unit").alias("features")).persist()
-    model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2, featuresCol="features", predictionCol="cluster").fit(points)
+    points = unit.select("word", "unit", array_to_vector("unit").alias("features"))
+    # Centres are trained on a bounded sample (about 32 points per cluster), as inverted-file
+    # indexes usually are; every product is then assigned by the distributed transform.
+    fraction = min(1.0, 32.0 * c / max(n, 1))
+    sample = points.sample(fraction=fraction, seed=seed) if fraction < 1.0 else points
+    model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2, featuresCol="features", predictionCol="cluster").fit(sample)
     centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     norms = np.linalg.norm(centres, axis=1)
     centres = np.divide(centres, norms[:, None], out=np.zeros_like(centres), where=norms[:, None] > 0)
     assigned = model.transform(points).select("word", "unit", F.col("cluster").cast("long").alias("cluster"))
     n_probe = max(1, int(math.ceil(probe_fraction * len(centres))))
-    points.unpersist()
     return assigned, centres, n_probe
 
 
