@@ -48,14 +48,6 @@ def is_complete(schema: T.StructType, prefix: str | None = None) -> Column:
     return cond
 
 
-def is_unreadable(schema: T.StructType, prefix: str | None = None) -> Column:
-    """True when every field of ``schema`` decoded to null."""
-    cond = F.lit(True)
-    for f in schema.fields:
-        cond = cond & F.col(f"{prefix}.{f.name}" if prefix else f.name).isNull()
-    return cond
-
-
 def encode(df: DataFrame, columns: list[str] | None = None, value: str = "value") -> DataFrame:
     """Serialise each row as one compact JSON object that omits null fields.
 

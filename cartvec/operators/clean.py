@@ -54,8 +54,3 @@ def clean_users(users: DataFrame) -> DataFrame:
     """Distinct user records with no null field; one row per version of an id."""
     cols = [f.name for f in USERS.fields]
     return users.select(*cols).dropDuplicates(cols).where(is_complete(USERS))
-
-
-def purchase_tokens(clean: DataFrame) -> DataFrame:
-    """Clean purchases with the product id as its text token, the vocabulary unit."""
-    return clean.withColumn("token", F.col("product_id").cast("string"))

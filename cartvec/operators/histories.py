@@ -54,11 +54,6 @@ def history_length_distribution(clean: DataFrame) -> DataFrame:
     return history_lengths(clean).groupBy("purchases").agg(F.count(F.lit(1)).alias("users"))
 
 
-def tokens_of(histories: DataFrame, key: str = "user_id", products: str = "products") -> DataFrame:
-    """One (key, pos, token) row per history element."""
-    return histories.select(key, F.posexplode(products).alias("pos", "token"))
-
-
 def history_positions(clean: DataFrame, bucket_chars: int = 13) -> DataFrame:
     """Clean purchases with ``pos``, their 1-based place in the user's history.
 

@@ -8,13 +8,13 @@ that no longer match the model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartvec.functions.json import decode_payload, is_complete, is_unreadable
+from cartvec.functions.json import decode_payload
 from cartvec.functions.vectors import all_finite, l2_norm
-from cartvec.operators.embeddings import vector_table
+from cartvec.operators.embeddings import pool_token_vectors, vector_size, vector_table
 from cartvec.schemas import PURCHASE_KEY, TOPIC_SCHEMAS, TRANSACTIONS
 
 
@@ -206,8 +206,6 @@ def model_vector_check(vectors: DataFrame, products: DataFrame) -> DataFrame:
 def saved_vectors_consistency(saved: DataFrame, vectors: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per stored user: whether the stored vector equals the mean of the model's
     vectors over the stored history (unknown tokens counted), within ``tolerance``."""
-    from cartvec.operators.embeddings import pool_token_vectors, vector_size
-
     table = vector_table(vectors)
     dims = vector_size(table)
     tokens = saved.select("user_id", F.explode("products").alias("token"))
@@ -232,8 +230,6 @@ def popular_products(clean: DataFrame, k: int = 10) -> DataFrame:
     top = counts.select(token.alias("product_id"), "purchases", "buyers").orderBy(
         F.col("purchases").desc(), F.col("buyers").desc(), F.col("product_id").asc()
     ).limit(k)
-    from pyspark.sql import Window
-
     ranked = Window.orderBy(F.col("purchases").desc(), F.col("buyers").desc(), F.col("product_id").asc())
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "product_id", "purchases", "buyers")
 
@@ -249,8 +245,6 @@ def category_affinity(clean: DataFrame, clean_products: DataFrame) -> DataFrame:
     """Per purchaser and category: purchases in the category and their share of
     the user's purchases of catalogued products.  Purchases of products without
     a clean record are left out of both counts."""
-    from pyspark.sql import Window
-
     categories = one_record_per_product(clean_products).select("product_id", "category")
     counted = clean.join(categories, "product_id").groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("purchases"))
     per_user = Window.partitionBy("user_id")

@@ -31,7 +31,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -454,9 +456,6 @@ def _empty(spark: SparkSession, queries: DataFrame, key: str, output: str, item:
 
 def _cluster(unit: DataFrame, dims: int, clusters: int | None, probe_fraction: float, seed: int):
     """Assign every unit vector to a k-means cluster (MLlib, distributed)."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     n = unit.count()
     c = clusters or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
     c = max(1, min(c, n))

@@ -1,6 +1,5 @@
 """Connector settings and the topic archive round trip."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cartvec.functions.json import encode

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.feature import Word2VecModel
-from pyspark.sql import functions as F
 
 from cartvec.operators import clean as C
 from cartvec.operators.embeddings import EmptyVocabularyError, TrainingParams, product_vocabulary
@@ -71,8 +70,9 @@ def test_build_publishes_one_complete_run(spark, planted, scratch):
     assert storage.current_run(spark, root) == run
     saved = storage.read_user_vectors(spark, f"{run}/user_vectors")
     assert saved.count() == 500
-    model = Word2VecModel.load(f"{run}/model")
+    model = storage.load_model(f"{run}/model")
     assert model.getVectors().count() == 100
+    assert storage.model_params(spark, f"{run}/model")["paramMap"]["vectorSize"] == 5
     recs = spark.read.parquet(f"{run}/recommendations")
     assert recs.count() == 5000
     # A failing run is never published: the earlier run stays current.
@@ -95,6 +95,7 @@ def test_model_round_trip_from_a_vector_table(spark, scratch):
     assert back == {"1": [0.5, -1.25], "2": [3.0, 0.0]}
     model = Word2VecModel.load(uri)
     assert model.getVectors().count() == 2
+    assert storage.model_params(spark, uri)["paramMap"]["vectorSize"] == 2
     with pytest.raises(Exception):
         storage.save_product_vectors(spark, vectors, uri)  # an existing model is never written over
 
