@@ -2,10 +2,15 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.feature import Word2Vec, Word2VecModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from cartvec.operators import clean as C
-from cartvec.operators.embeddings import EmptyVocabularyError, TrainingParams, product_vocabulary
+from cartvec.operators.embeddings import EmptyVocabularyError, TrainingParams, model_vectors, product_vocabulary, user_vectors
+from cartvec.operators.histories import purchase_histories
+from cartvec.operators.ranking import top_k_cosine
 from cartvec.plans.training import build_recommender, hit_rate, learn_product_vectors
 from cartvec.schemas import PRODUCTS, TRANSACTIONS, USERS
 from cartvec.sources import storage
@@ -120,3 +125,21 @@ def test_hit_rate_counts_users_with_a_held_out_purchase(spark, planted):
     assert 0 <= row["hits"] <= 500
     assert row["hit_rate"] == pytest.approx(row["hits"] / 500)
     assert row["hit_rate"] > 0.2  # ten of the group's twenty products are far better than chance (10/100)
+
+
+def test_pooling_and_ranking_agree_with_mllib(spark, planted):
+    histories = purchase_histories(planted)
+    model = Word2Vec(vectorSize=5, minCount=3, seed=42, inputCol="products", outputCol="v").fit(histories.orderBy("user_id"))
+    learned = model_vectors(model).select(F.col("product_id").alias("word"), "vector")
+    ours = {r["user_id"]: np.array(r["user_vector"]) for r in user_vectors(planted, learned).collect()}
+    theirs = {r["user_id"]: np.array(r["v"]) for r in model.transform(histories).select("user_id", vector_to_array("v").alias("v")).collect()}
+    assert set(ours) == set(theirs)
+    assert max(np.abs(ours[u] - theirs[u]).max() for u in ours) < 1e-6
+    queries = spark.createDataFrame([(u, ours[u].tolist()) for u in list(ours)[:20]], "user_id long, user_vector array<double>")
+    ranked = {}
+    for r in top_k_cosine(queries, learned, k=10).collect():
+        ranked.setdefault(r["user_id"], {})[r["product_id"]] = r["similarity"]
+    for u, got in ranked.items():
+        synonyms = {r["word"]: r["similarity"] for r in model.findSynonyms(Vectors.dense(ours[u]), 10).collect()}
+        assert set(got) == set(synonyms)
+        assert all(abs(got[w] - synonyms[w]) < 1e-6 for w in got)
