@@ -16,6 +16,7 @@ never published.
 
 from __future__ import annotations
 
+import datetime
 import json
 import time
 import uuid
@@ -115,26 +116,27 @@ def stored_user_vectors(stored: DataFrame) -> DataFrame:
 
 
 def new_run_dir(output_root: str) -> str:
-    """A new run folder under ``output_root``, named by UTC time and a random suffix,
-    so that names sort in the order the runs started."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    """A new run folder under ``output_root``, named by UTC start time (microseconds) and a random suffix."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{output_root.rstrip('/')}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def publish_run(spark: SparkSession, output_root: str, run_dir: str) -> None:
     """Record a completed run folder as the current one.
 
-    Publishing appends one line to the ``published`` dataset at the output
-    root.  Spark commits the line atomically, after every output of the run
-    has been written, so a run that failed before this point is never read.
+    Publishing appends one line, the publication time and the folder, to the
+    ``published`` dataset at the output root.  Spark commits the line
+    atomically, after every output of the run has been written, so a run
+    that failed before this point is never read; the latest publication wins.
     """
-    marker = spark.createDataFrame([(run_dir,)], "value string").coalesce(1)
+    line = f"{time.time_ns():020d}\t{run_dir}"
+    marker = spark.createDataFrame([(line,)], "value string").coalesce(1)
     marker.write.mode("append").text(f"{output_root.rstrip('/')}/published")
 
 
 def current_run(spark: SparkSession, output_root: str) -> str:
-    """The latest published run folder under ``output_root``."""
+    """The most recently published run folder under ``output_root``."""
     row = spark.read.text(f"{output_root.rstrip('/')}/published").agg(F.max("value")).first()
     if row is None or row[0] is None:
         raise FileNotFoundError(f"no published run under {output_root}")
-    return row[0].strip()
+    return row[0].split("\t", 1)[1].strip()

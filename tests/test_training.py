@@ -143,3 +143,11 @@ def test_pooling_and_ranking_agree_with_mllib(spark, planted):
         synonyms = {r["word"]: r["similarity"] for r in model.findSynonyms(Vectors.dense(ours[u]), 10).collect()}
         assert set(got) == set(synonyms)
         assert all(abs(got[w] - synonyms[w]) < 1e-6 for w in got)
+
+
+def test_latest_publication_wins(spark, scratch):
+    root = f"{scratch}/runs"
+    first, second = storage.new_run_dir(root), storage.new_run_dir(root)
+    storage.publish_run(spark, root, second)
+    storage.publish_run(spark, root, first)  # published later, so current even though it started first
+    assert storage.current_run(spark, root) == first
