@@ -185,3 +185,13 @@ def test_approximate_over_several_blocks(spark):
     hits = sum(s >= expected[u][-1][1] - 1e-9 for u, items in got.items() for _, s in items)
     assert all(len(items) == 10 for items in got.values()) and len(got) == 200
     assert hits / 2000 >= 0.9
+
+
+def test_edge_sizes(spark, vectors):
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "user_id long, user_vector array<double>")
+    empty = spark.createDataFrame([], "word string, vector array<double>")
+    assert top_k_cosine(queries, empty, k=10).count() == 0
+    assert top_k_cosine(queries, vectors, k=50).count() == 5
+    none = spark.createDataFrame([], "user_id long, user_vector array<double>")
+    assert top_k_cosine(none, vectors, k=10).count() == 0
+    assert top_k_cosine(queries, vectors, k=0).count() == 0
