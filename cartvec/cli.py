@@ -4,11 +4,14 @@
     spark-submit ... cartvec/cli.py ingest --servers HOST:PORT --topic shop.transactions --entity purchases \\
         --table PATH --checkpoint PATH [--trigger "30 seconds"]
     spark-submit ... cartvec/cli.py serve --output ROOT --requests PATH --answers PATH
+    spark-submit ... cartvec/cli.py refresh --servers HOST:PORT --landed ROOT --output ROOT [--k 10]
 
 ``build`` cleans the landed tables in DIR, trains product vectors, pools user
 vectors, writes top-k recommendations and publishes a new run under ROOT.
 ``ingest`` lands one Kafka topic as a table (drains and stops without
-``--trigger``).  ``serve`` answers a request log from the latest published run.
+``--trigger``).  ``serve`` answers a request log from the latest published run.  ``refresh``
+drains the three Kafka topics into landed tables under ``--landed`` (only new
+messages on later runs) and publishes a new run built from everything landed.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from pyspark.sql import SparkSession
 
 from cartvec.operators.embeddings import TrainingParams
 from cartvec.operators.requests import answer_requests, parse_requests
-from cartvec.plans.training import build_recommender
-from cartvec.schemas import PRODUCTS, TRANSACTIONS, USERS
+from cartvec.plans.training import build_recommender, refresh
+from cartvec.schemas import PRODUCTS, PRODUCTS_TOPIC, TRANSACTIONS, TRANSACTIONS_TOPIC, USERS, USERS_TOPIC
 from cartvec.session import build_session
 from cartvec.sources import storage
 from cartvec.sources.tables import read_table
@@ -57,6 +60,12 @@ def _serve(spark: SparkSession, args) -> None:
     answer_requests(parse_requests(requests), saved, vectors, args.k).write.parquet(args.answers)
 
 
+def _refresh(spark: SparkSession, args) -> None:
+    topics = {"purchases": args.purchases_topic, "users": args.users_topic, "products": args.products_topic}
+    streams = {entity: read_topic(spark, args.servers, topic) for entity, topic in topics.items()}
+    print(refresh(spark, streams, args.landed, args.output, k=args.k, params=TrainingParams(num_partitions=args.partitions)))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cartvec")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -79,9 +88,18 @@ def main(argv: list[str] | None = None) -> None:
     serve.add_argument("--requests", required=True)
     serve.add_argument("--answers", required=True)
     serve.add_argument("--k", type=int, default=10)
+    again = commands.add_parser("refresh", help="drain the topics, then train and publish a run")
+    again.add_argument("--servers", required=True)
+    again.add_argument("--landed", required=True)
+    again.add_argument("--output", required=True)
+    again.add_argument("--k", type=int, default=10)
+    again.add_argument("--partitions", type=int, default=1)
+    again.add_argument("--purchases-topic", default=TRANSACTIONS_TOPIC, dest="purchases_topic")
+    again.add_argument("--users-topic", default=USERS_TOPIC, dest="users_topic")
+    again.add_argument("--products-topic", default=PRODUCTS_TOPIC, dest="products_topic")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"cartvec-{args.command}")
-    {"build": _build, "ingest": _ingest, "serve": _serve}[args.command](spark, args)
+    {"build": _build, "ingest": _ingest, "serve": _serve, "refresh": _refresh}[args.command](spark, args)
 
 
 if __name__ == "__main__":

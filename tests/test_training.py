@@ -1,5 +1,7 @@
 """Training properties, saved artefacts and run publication."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -7,13 +9,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from cartvec.functions.json import encode
 from cartvec.operators import clean as C
 from cartvec.operators.embeddings import EmptyVocabularyError, TrainingParams, model_vectors, product_vocabulary, user_vectors
 from cartvec.operators.histories import purchase_histories
 from cartvec.operators.ranking import top_k_cosine
-from cartvec.plans.training import build_recommender, hit_rate, learn_product_vectors
+from cartvec.plans.training import build_recommender, hit_rate, learn_product_vectors, refresh
 from cartvec.schemas import PRODUCTS, TRANSACTIONS, USERS
 from cartvec.sources import storage
+from cartvec.sources.topics import replay_topic
 
 
 def planted_purchases(spark, groups=5, per_group=20, users=500, purchases=40, seed=7):
@@ -151,3 +155,27 @@ def test_latest_publication_wins(spark, scratch):
     storage.publish_run(spark, root, second)
     storage.publish_run(spark, root, first)  # published later, so current even though it started first
     assert storage.current_run(spark, root) == first
+
+
+def test_refresh_drains_only_new_messages(spark, scratch):
+    when = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    purchases = planted_purchases(spark, users=100)
+    # Made-up broker records carrying the planted purchases as JSON messages.
+    messages = encode(purchases).select(
+        F.lit("shop.transactions").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.lit(when).alias("timestamp"), F.lit(0).alias("timestampType"), F.lit(None).cast("binary").alias("key"),
+        F.encode("value", "UTF-8").alias("value"),
+    )
+    messages.write.parquet(f"{scratch}/archive")
+    base = {"users": spark.createDataFrame([], USERS), "products": spark.createDataFrame([], PRODUCTS)}
+
+    def run():
+        streams = {"purchases": replay_topic(spark, f"{scratch}/archive", "shop.transactions")}
+        return refresh(spark, streams, f"{scratch}/landed", f"{scratch}/out", base, k=5)
+
+    first = run()
+    landed = spark.read.parquet(f"{scratch}/landed/purchases/table").count()
+    second = run()
+    assert spark.read.parquet(f"{scratch}/landed/purchases/table").count() == landed == purchases.count()
+    assert first != second and storage.current_run(spark, f"{scratch}/out") == second
+    assert spark.read.parquet(f"{second}/recommendations").count() == 500
