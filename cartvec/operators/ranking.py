@@ -392,7 +392,9 @@ def top_k_cosine(
     ``output="rows"`` gives (key, rank, <item>, similarity), ``item`` naming
     the column of recommended words (``product_id`` by default);
     ``output="array"`` gives (key, recommendations ARRAY<STRUCT<product_id,
-    similarity>>) with one row per query, which also works on a stream.
+    similarity>>) with one row per query; on a stream the catalogue must fit
+    one broadcast block, in batch larger catalogues are ranked by rows and
+    grouped (at most k rows per query).
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -411,7 +413,11 @@ def top_k_cosine(
     unit = _unit_rows(vectors)
     n_blocks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes)
     if output == "array" and n_blocks > 1:
-        raise ValueError("array output needs a catalogue that fits one broadcast block; raise max_block_bytes")
+        if queries.isStreaming:
+            raise ValueError("a stream needs a catalogue that fits one broadcast block; raise max_block_bytes")
+        return _rows_as_lists(
+            queries, top_k_cosine(queries, candidates, k, key, query_vector, exclude, exclude_self, "rows",
+                                  max_block_bytes, item, approximate, clusters, probe_fraction, seed), key, item)
     centroids = None
     n_probe = 1
     if approximate:
@@ -445,6 +451,13 @@ def top_k_cosine(
     )
 
 
+def _rows_as_lists(queries: DataFrame, rows: DataFrame, key: str, item: str) -> DataFrame:
+    """One row per query with its ranked list; at most k rows per query are grouped."""
+    lists = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", item, "similarity"))).alias("_ranked"))
+    ranked = F.transform("_ranked", lambda r: F.struct(r[item].alias("product_id"), r["similarity"].alias("similarity")))
+    return queries.select(key).join(lists, key, "left").select(key, ranked.alias("recommendations"))
+
+
 def _empty(spark: SparkSession, queries: DataFrame, key: str, output: str, item: str) -> DataFrame:
     if output == "array":
         return queries.select(key, F.lit(None).cast(T.ArrayType(RECOMMENDATION)).alias("recommendations"))

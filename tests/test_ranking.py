@@ -195,3 +195,13 @@ def test_edge_sizes(spark, vectors):
     none = spark.createDataFrame([], "user_id long, user_vector array<double>")
     assert top_k_cosine(none, vectors, k=10).count() == 0
     assert top_k_cosine(queries, vectors, k=0).count() == 0
+
+
+def test_array_output_over_several_blocks(spark):
+    words, users, cands, queries = _random_case(spark, n_users=50, n_words=500, seed=9)
+    with_null = queries.unionByName(spark.createDataFrame([(999, None)], "user_id long, user_vector array<double>"))
+    one = {r["user_id"]: r["recommendations"] for r in top_k_cosine(with_null, cands, k=10, output="array").collect()}
+    many = {r["user_id"]: r["recommendations"] for r in top_k_cosine(with_null, cands, k=10, output="array", max_block_bytes=8_000).collect()}
+    assert set(one) == set(many) and one[999] is None and many[999] is None
+    for u in range(50):
+        assert [x["product_id"] for x in one[u]] == [x["product_id"] for x in many[u]]
