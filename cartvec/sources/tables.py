@@ -7,6 +7,9 @@ Lines directories, read with their declared schema and never inferred.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,15 +31,18 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.format(fmt).load(path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file (rather than a folder) on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+def _local_file(path: str) -> bool:
+    """Whether ``path`` is a single file on the local file system."""
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return False
+    return os.path.isfile(parsed.path if parsed.scheme else path)
+
 
+def stream_path(path: str) -> str:
+    """A path that Spark's file stream source accepts.
 
-def stream_path(spark: SparkSession, path: str) -> str:
-    """A path that Spark's file stream source accepts: folders as they are,
-    a single file as a glob that matches only that file."""
-    return f"{path}*" if is_file(spark, path) else path
+    The source watches folders; a single local file is given as a glob that
+    matches only that file.  Archives on distributed storage are folders.
+    """
+    return f"{path}*" if _local_file(path) else path
