@@ -62,18 +62,21 @@ def train_word2vec(histories: DataFrame, params: TrainingParams = TrainingParams
     (the sentence number within the user, see
     :func:`cartvec.operators.histories.history_sentences`).  Raises
     :class:`EmptyVocabularyError` naming ``min_count`` when no token reaches
-    it.  With one training partition the sentences are fed in (user, chunk)
-    order so that a fixed seed reproduces the same vectors; with more
-    partitions training is spread over the cluster and vectors may differ.
+    it.  Sentences are fed in a fixed layout so that a fixed seed reproduces
+    the same vectors; with more training partitions the work is spread over
+    the cluster and vectors differ somewhat from the one-partition run.
     """
     if history_vocabulary(histories, params.min_count, products).isEmpty():
         raise EmptyVocabularyError(
             f"no product occurs at least min_count={params.min_count} times; lower min_count or add purchases"
         )
     order = ["user_id", "chunk"] if "chunk" in histories.columns else ["user_id"]
-    sentences = histories.select(*order, products)
-    if params.num_partitions == 1:
-        sentences = sentences.orderBy(*order)
+    # The trainer numbers its vocabulary in input order among equal counts, and that
+    # numbering picks each word's seeded starting vector.  A fixed layout (hash of
+    # the user into a set number of partitions, sorted within each) makes runs
+    # repeatable and lets runs with different training partition counts start alike.
+    layout = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sentences = histories.select(*order, products).repartition(layout, "user_id").sortWithinPartitions(*order)
     word2vec = Word2Vec(
         vectorSize=params.vector_size,
         minCount=params.min_count,
