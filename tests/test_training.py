@@ -179,3 +179,9 @@ def test_refresh_drains_only_new_messages(spark, scratch):
     assert spark.read.parquet(f"{scratch}/landed/purchases/table").count() == landed == purchases.count()
     assert first != second and storage.current_run(spark, f"{scratch}/out") == second
     assert spark.read.parquet(f"{second}/recommendations").count() == 500
+
+
+def test_vectors_do_not_depend_on_input_partitioning(planted):
+    first = {r["product_id"]: r["vector"] for r in learn_product_vectors(planted.repartition(3)).collect()}
+    second = {r["product_id"]: r["vector"] for r in learn_product_vectors(planted.repartition(7, "product_id")).collect()}
+    assert first == second
