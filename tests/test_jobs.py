@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartvec.functions.json import decode
-from cartvec.plans import ingesting, messages, recommend, serving, training
+from cartvec.plans import cleaning, ingesting, messages, recommend, serving, training
 from cartvec.schemas import PRODUCTS, TOPIC_SCHEMAS, TRANSACTIONS, USERS
 from cartvec.sources.tables import read_table
 
@@ -150,3 +150,25 @@ def test_serving_from_a_published_run(spark, tables):
     assert answers.where(F.col("status") == 400).count() >= bad
     ok = answers.where(F.col("status") == 200)
     assert ok.where(F.size("recommendations") != 10).count() == 0
+
+
+@pytest.mark.parametrize("job", [training.train_product_vectors, training.train_product_vectors_distributed])
+def test_co_bought_products_lie_closer_than_random_pairs(spark, tables, job):
+    vectors = {r["product_id"]: np.array(r["vector"]) for r in job(spark, tables).collect()}
+    assert all(len(v) == 5 and np.all(np.isfinite(v)) for v in vectors.values())
+    unit = {w: v / np.linalg.norm(v) for w, v in vectors.items()}
+    rng = np.random.default_rng(1)
+    together = []
+    for r in cleaning_histories(spark, tables):
+        known = [t for t in r if t in unit]
+        for _ in range(10 if len(known) > 1 else 0):
+            a, b = rng.choice(known, 2)
+            if a != b:
+                together.append(unit[a] @ unit[b])
+    words = list(unit)
+    apart = [unit[a] @ unit[b] for a, b in (rng.choice(words, 2) for _ in range(5000)) if a != b]
+    assert np.mean(together) > np.mean(apart) + 0.1
+
+
+def cleaning_histories(spark, tables):
+    return [r["products"] for r in cleaning.purchase_histories(spark, tables).collect()]
