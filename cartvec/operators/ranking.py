@@ -335,18 +335,20 @@ def _scorer(bc, k, dims, key, query_col, exclude_cols, n_probe, with_rank, as_ar
     return score
 
 
-def _spread(queries: DataFrame) -> DataFrame:
-    """Give the scoring stage at least one task per core.
+def _spread(queries: DataFrame, key: str) -> DataFrame:
+    """Hash the queries by key over at least one task per core.
 
     Scoring costs (queries x catalogue) while the query rows are small, so a
     few megabytes of user vectors can hold minutes of work; size-based
     partitioning (file splits, adaptive coalescing) would put it all in one
-    task.  Inputs that already have enough partitions are left alone.
+    task.  The shuffle moves only keys and vectors.  Streams keep their
+    source partitioning.
     """
-    target = queries.sparkSession.sparkContext.defaultParallelism
-    if queries.isStreaming or queries.rdd.getNumPartitions() >= target:
+    if queries.isStreaming:
         return queries
-    return queries.repartition(target)
+    spark = queries.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return queries.repartition(parts, key)
 
 
 def _catalogue_stats(candidates: DataFrame):
@@ -409,7 +411,7 @@ def top_k_cosine(
     query_cols = [key, F.col(query_vector).cast("array<double>").alias("_query")] + [
         F.col(c) for c in dict.fromkeys(exclude_cols) if c != key
     ]
-    prepared = _spread(queries.select(*query_cols))
+    prepared = _spread(queries.select(*query_cols), key)
     unit = _unit_rows(vectors)
     n_blocks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes)
     if output == "array" and n_blocks > 1:
