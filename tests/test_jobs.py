@@ -12,6 +12,7 @@ from cartvec.functions.json import decode
 from cartvec.plans import cleaning, ingesting, messages, recommend, serving, training
 from cartvec.schemas import PRODUCTS, TOPIC_SCHEMAS, TRANSACTIONS, USERS
 from cartvec.sources.tables import read_table
+from tests.oracle import duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -172,3 +173,12 @@ def test_co_bought_products_lie_closer_than_random_pairs(spark, tables, job):
 
 def cleaning_histories(spark, tables):
     return [r["products"] for r in cleaning.purchase_histories(spark, tables).collect()]
+
+
+def test_hit_rate_counts_every_user_with_two_purchases(spark, tables):
+    expected = sum(u for p, u in duckdb_rows(cleaning.HISTORY_LENGTH_DISTRIBUTION_SQL, tables)[1] if p >= 2)
+    row = training.hit_rate_at_k(spark, tables).first()
+    assert row["users"] == expected
+    assert 0 <= row["hits"] <= row["users"]
+    assert row["hit_rate"] == pytest.approx(row["hits"] / row["users"])
+    assert row["hit_rate"] > 0.05  # ten picks from about two thousand products would hit 0.5% by chance
