@@ -182,3 +182,21 @@ def test_hit_rate_counts_every_user_with_two_purchases(spark, tables):
     assert 0 <= row["hits"] <= row["users"]
     assert row["hit_rate"] == pytest.approx(row["hits"] / row["users"])
     assert row["hit_rate"] > 0.05  # ten picks from about two thousand products would hit 0.5% by chance
+
+
+@pytest.mark.parametrize("exact, approx, key, item", [
+    (recommend.recommend_saved_users, recommend.approx_recommend_all_users, "user_id", "product_id"),
+    (recommend.similar_products, recommend.approx_similar_products, "product_id", "similar_id"),
+])
+def test_approximate_jobs_keep_most_exact_pairs(spark, tables, exact, approx, key, item):
+    truth = exact(spark, tables).toPandas()
+    got = approx(spark, tables).toPandas()
+    assert len(got) == len(truth)
+    assert got.groupby(key).size().sort_index().equals(truth.groupby(key).size().sort_index())
+    cut = truth.groupby(key)["similarity"].min().rename("cut")
+    merged = got.merge(cut, left_on=key, right_index=True)
+    assert (merged["similarity"] >= merged["cut"] - 1e-9).mean() >= 0.9
+    ordered = got.sort_values([key, "rank"])
+    assert ordered.groupby(key)["similarity"].apply(lambda s: bool((s.diff().fillna(0) <= 1e-12).all())).all()
+    if item == "similar_id":
+        assert (got["product_id"] != got["similar_id"]).all()
