@@ -18,7 +18,7 @@ def prepare_python(spark: SparkSession) -> None:
     arbitrarily large.  A bound that the session already sets is kept.
     """
     ship_package(spark)
-    if int(spark.conf.get(ARROW_BYTES, "-1")) in (-1, 2**31 - 1):
+    if ARROW_BYTES not in spark.conf.getAll:
         spark.conf.set(ARROW_BYTES, str(BATCH_BYTES))
 
 
