@@ -1,22 +1,22 @@
 """Approximate nearest neighbours with a permutation index.
 
 Every vector is described by the order of its nearest pivots and posted in the
-inverted file of each of them.  A query visits the files of its own nearest
-pivots, ranks their vectors by the footrule distance between the orders, and
-measures the true distance of the best ones.  Pivots are a bounded sample of
+inverted files of the first of them.  A query visits the files of its own
+nearest pivots, ranks their vectors by the footrule distance between the
+orders, and measures the true distance of the best ones.  The vectors lie in
+blocks with inverted files of their own, so each vector is shuffled once for
+every block of queries.  Pivots are a bounded sample of
 the vectors; all vectors are indexed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartvec.llm.common import prepare_python, stored
+from cartvec.llm.common import prepare_python
 
 
 def usable(vector: Column) -> Column:
@@ -44,7 +44,7 @@ def footrule(query: np.ndarray, orders: np.ndarray, pivots: int) -> np.ndarray:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-    pivots: int = 64, length: int = 12, posted: int = 6, candidates: int = 600, block_rows: int = 20_000, query_rows: int = 1_000,
+    pivots: int = 64, length: int = 64, posted: int = 12, candidates: int = 2_000, block_rows: int = 50_000, query_rows: int = 5_000,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest vectors other than its own id.
 
@@ -56,7 +56,7 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     prepare_python(spark)
-    clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(usable(F.col("v")) & F.col("id").isNotNull())
+    clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where(usable(F.col("v")) & F.col("id").isNotNull())
     table, asked = clean(vectors), clean(queries)
     sample = [r["v"] for r in table.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
     if not sample:
@@ -65,41 +65,34 @@ def nearest_neighbours(
     centres = np.array([v for v in sample if len(v) == dim])
     count, length = len(centres), min(length, len(centres))
 
-    @F.pandas_udf("array<int>")
-    def orders(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(list(pivot_orders(np.stack(batch.to_list()), centres, length)) if len(batch) else [], dtype=object)
-
-    def filed(df: DataFrame, name: str) -> DataFrame:
-        ordered = df.where(F.size("v") == dim).withColumn("o", orders("v"))
-        return stored(ordered.select("id", "v", "o", F.explode(F.slice("o", 1, posted)).alias("pivot")), name)
-
-    postings, wanted = filed(table, "postings"), filed(asked, "pivot-queries")
-    sizes = {r[0]: r[1] for r in postings.groupBy("pivot").count().collect()}
-    loads = {r[0]: r[1] for r in wanted.groupBy("pivot").count().collect()}
-    # Large files and many queries are cut into blocks; each pair of blocks is one group.
-    plan = [(p, -(-n // block_rows), -(-loads[p] // query_rows)) for p, n in sizes.items() if p in loads]
-    blocks = F.broadcast(spark.createDataFrame(plan, "pivot int, parts int, turns int"))
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = postings.join(blocks, "pivot").withColumn("part", own("parts")).withColumn("turn", every("turns")).drop("parts", "turns")
-    right = wanted.join(blocks, "pivot").withColumn("turn", own("turns")).withColumn("part", every("parts")).drop("parts", "turns")
-
-    def search(files: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(files) and len(asking):
-            ids, vs, os = files["id"].to_numpy(), np.stack(files["v"].to_list()), np.stack(files["o"].to_list())
-            for q, v, o in zip(asking["id"], asking["v"], asking["o"]):
-                rule = footrule(np.asarray(o), os, count)
-                best = np.argpartition(rule, candidates)[:candidates] if len(rule) > candidates else np.arange(len(rule))
-                best = best[ids[best] != q]
-                d = np.sqrt(((vs[best] - np.asarray(v)) ** 2).sum(1))
-                top = np.lexsort((ids[best], d))[: 2 * k]
-                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[best][top], "score": d[top]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["pivot", "part", "turn"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    table, asked = table.where(F.size("v") == dim), asked.where(F.size("v") == dim)
+    parts, turns = -(-table.count() // block_rows), max(1, -(-asked.count() // query_rows))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    blocks = table.withColumn("part", own(parts)).withColumn("turn", every(turns)).groupBy("part", "turn")
+    asking = asked.withColumn("turn", own(turns)).withColumn("part", every(parts)).groupBy("part", "turn")
+
+    def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if len(block) and len(queries):
+            ids, vs = block["id"].to_numpy(), np.stack(block["v"].to_list()).astype(np.float64)
+            qs = np.stack(queries["v"].to_list()).astype(np.float64)
+            orders, wanted = pivot_orders(vs, centres, length), pivot_orders(qs, centres, length)
+            files = [np.flatnonzero((orders[:, :posted] == p).any(axis=1)) for p in range(count)]
+            for q, v, order in zip(queries["id"], qs, wanted):
+                seen = np.zeros(len(ids), dtype=bool)
+                for p in order[:posted]:
+                    seen[files[p]] = True
+                at = np.flatnonzero(seen & (ids != q))
+                if len(at) > candidates:
+                    at = at[np.argpartition(footrule(order, orders[at], count), candidates)[:candidates]]
+                d = np.sqrt(((vs[at] - v) ** 2).sum(axis=1))
+                top = np.lexsort((ids[at], d))
+                top = top[np.sort(np.unique(ids[at][top], return_index=True)[1])[:k]]
+                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[at][top], "score": d[top]}))
+        return pd.concat(out[1:] or out)
+
+    found = blocks.cogroup(asking).applyInPandas(search, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

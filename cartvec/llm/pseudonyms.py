@@ -22,7 +22,7 @@ PHONE = r"\+?1?[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}\b|\b\d{3}-\d{3}-\d{4}\b"
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
 CARD = r"\b\d(?:[ -]?\d){12,18}\b"
 PERSONAL = "|".join([EMAIL, DATE, IP, PHONE, SOCIAL, CARD])
-DAYS_A, DAYS_B, FIRST_DAY = 627, 233, "1700-01-01"  # 400 years have 627 * 233 days.
+DAYS_A, DAYS_B, FIRST_DAY = 5411, 27, "1700-01-01"  # 400 years have 5411 * 27 days.
 ROUNDS = 8
 
 
