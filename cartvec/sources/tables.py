@@ -13,6 +13,9 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Spark's file stream skips files much older than the newest one seen; this age keeps them all.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -1,11 +1,16 @@
 """Connector settings and the topic archive round trip."""
 
+import datetime
+import glob
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from cartvec.functions.json import encode
-from cartvec.schemas import USERS
+from cartvec.schemas import BROKER_RECORD, USERS
 from cartvec.sources.s3 import s3a_settings
-from cartvec.sources.topics import append_to_archive, as_messages, read_archive, read_topic
+from cartvec.sources.topics import append_to_archive, as_messages, read_archive, read_topic, replay_topic
 
 
 def test_s3a_settings_take_credentials_from_providers():
@@ -32,3 +37,23 @@ def test_archive_round_trip(spark, scratch):
     assert values == ['{"user_id":1,"name":"Ana","age":30,"gender":"F"}', "{}"]
     assert back.where(F.col("key").isNotNull()).count() == 0
     assert back.select("partition", "offset").distinct().count() == 2
+
+
+def test_a_resumed_replay_lands_files_of_any_age(spark, scratch):
+    def message(offset):
+        row = ("shop.users", 0, offset, datetime.datetime(2024, 3, 1), 0, None, b"{}")
+        spark.createDataFrame([row], BROKER_RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/archive")
+
+    def drain():
+        writer = replay_topic(spark, f"{scratch}/archive").writeStream.option("checkpointLocation", f"{scratch}/checkpoint")
+        writer.trigger(availableNow=True).format("parquet").start(f"{scratch}/landed").awaitTermination()
+        return spark.read.parquet(f"{scratch}/landed").count()
+
+    message(0)
+    assert drain() == 1
+    before = set(glob.glob(f"{scratch}/archive/*.parquet"))
+    message(1)
+    (late,) = set(glob.glob(f"{scratch}/archive/*.parquet")) - before
+    old = time.time() - 10 * 86400
+    os.utime(late, (old, old))
+    assert drain() == 2
