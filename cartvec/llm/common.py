@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ def number_rows(df: DataFrame, group: str, order: str, out: str, chunk_rows: int
     A window over a whole group would put a large group into one task.  Here
     the rows of all groups are dealt to hash chunks of about ``chunk_rows``
     rows; each chunk numbers its own rows of a group, and the chunks' counts
-    give where each starts.  ``order`` names a column of unique values, which
-    decides the chunk and the order inside it.  ``df`` is read twice.
+    give where each starts.  ``group`` holds no nulls.  ``order`` decides the
+    chunk and the order inside it; only rows that are equal throughout may
+    share a value.  ``df`` is read more than once, so it must not change.
     """
     rows = df.count()
     chunks = max(1, -(-rows // chunk_rows))
@@ -51,10 +54,17 @@ def number_rows(df: DataFrame, group: str, order: str, out: str, chunk_rows: int
     starts = counts.select("_group", "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     within = Window.partitionBy(group, "_chunk").orderBy(order)
     numbered = dealt.withColumn("_row", F.row_number().over(within) - 1)
-    joined = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_chunk") == F.col("_of")))
+    joined = numbered.join(starts, (F.col(group) == F.col("_group")) & (F.col("_chunk") == F.col("_of")))
     return joined.withColumn(out, F.col("_start") + F.col("_row")).drop("_group", "_of", "_start", "_row", "_chunk")
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows that the driver knows, without Python on the executors."""
+    values = F.from_json(F.lit(json.dumps([dict(enumerate(r)) for r in rows])), "array<struct<%s>>" % ", ".join(f"`{i}`: {c.split()[1]}" for i, c in enumerate(schema.split(", "))))
+    table = spark.range(1).select(F.explode(values).alias("r"))
+    return table.select(*[F.col(f"r.{i}").alias(c.split()[0]) for i, c in enumerate(schema.split(", "))])
+
+
 def utf8_bytes(text: Column) -> Column:
     """Length of a text in UTF-8 bytes; 0 for a null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartvec.llm.common import number_rows, stored
+from cartvec.llm.common import number_rows, small_table
 
 
 def parts_of_period(weights: dict, period: int) -> dict:
@@ -46,14 +46,13 @@ def mix_sources(
 
     ``weights`` gives each source's share of the blocks; by default it is the
     source's row count to the given power, which lifts small sources.  Every
-    row is placed once.  Where a source has run dry its slots stay empty and
+    row is placed once; ``docs`` is read more than once.  Where a source has run dry its slots stay empty and
     the others keep their proportions.  A null source is a source of its own,
     and a source without a given weight gets the smallest one.  The number of
     sources is bounded by ``period``.
     """
     named = docs.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null")))
-    named = named.withColumn("_order", F.struct(F.xxhash64(F.col(id_col)), F.monotonically_increasing_id()))
-    named = stored(named, "mixing")
+    named = named.withColumn("_order", F.struct(F.xxhash64(F.col(id_col)), F.xxhash64(*docs.columns)))
     counts = {r["_source"]: r["count"] for r in named.groupBy("_source").count().limit(period + 1).collect()}
     if not counts:
         return docs.withColumn("_slot", F.lit(None).cast("long")).withColumn("_offset", F.lit(None).cast("long"))
@@ -63,7 +62,7 @@ def mix_sources(
         given = {"null" if s is None else f"={s}": w for s, w in weights.items()}
         weights = {s: given.get(s, min(given.values())) for s in counts}
     parts = parts_of_period(weights, period)
-    slots = docs.sparkSession.createDataFrame([(s, b, t, parts[s]) for s, b, t in schedule(parts)], "_of string, _in_period long, _at long, _parts long")
+    slots = small_table(docs.sparkSession, [(s, b, t, parts[s]) for s, b, t in schedule(parts)], "_of string, _in_period long, _at long, _parts long")
     per_source = slots.select("_of", "_parts").distinct().withColumnRenamed("_of", "_named")
     rows = number_rows(named, "_source", "_order", "_number")
     rows = rows.join(F.broadcast(per_source), F.col("_source") == F.col("_named"))
