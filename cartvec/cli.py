@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from cartvec.operators.embeddings import TrainingParams
 from cartvec.operators.requests import answer_requests, parse_requests
-from cartvec.plans.training import build_recommender, refresh
+from cartvec.plans.training import PARALLEL, build_recommender, refresh
 from cartvec.schemas import PRODUCTS, PRODUCTS_TOPIC, TRANSACTIONS, TRANSACTIONS_TOPIC, USERS, USERS_TOPIC
 from cartvec.session import build_session
 from cartvec.sources import storage
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--tables", required=True)
     build.add_argument("--output", required=True)
     build.add_argument("--k", type=int, default=10)
-    build.add_argument("--partitions", type=int, default=1)
+    build.add_argument("--partitions", type=int, default=PARALLEL.num_partitions)
     ingest = commands.add_parser("ingest", help="land one Kafka topic as a table")
     ingest.add_argument("--servers", required=True)
     ingest.add_argument("--topic", required=True)
@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     again.add_argument("--landed", required=True)
     again.add_argument("--output", required=True)
     again.add_argument("--k", type=int, default=10)
-    again.add_argument("--partitions", type=int, default=1)
+    again.add_argument("--partitions", type=int, default=PARALLEL.num_partitions)
     again.add_argument("--purchases-topic", default=TRANSACTIONS_TOPIC, dest="purchases_topic")
     again.add_argument("--users-topic", default=USERS_TOPIC, dest="users_topic")
     again.add_argument("--products-topic", default=PRODUCTS_TOPIC, dest="products_topic")

@@ -64,8 +64,8 @@ def integral_json_number(body: Column | str, field: str = "user_id") -> Column:
     """The value of ``field`` when the body is a JSON object and the field is an
     integral JSON number (7 and 7.0 both give 7), else null.
 
-    A numeric string such as "7", booleans, nulls, missing fields, non-objects
-    and truncated text all give null.  Ids beyond the 64-bit range give null.
+    A numeric string such as "7", booleans, nulls, missing fields, non-objects,
+    truncated text and an object with text after it all give null.  Ids beyond the 64-bit range give null.
     """
     text = payload_text(body)
     number = F.from_json(text, T.StructType([T.StructField(field, T.DoubleType())])).getField(field)
@@ -75,7 +75,17 @@ def integral_json_number(body: Column | str, field: str = "user_id") -> Column:
     # Doubles hold every integer below 2^53 exactly; larger ids are read again from their text.
     exact_limit = float(2**53)
     as_text = F.from_json(text, T.StructType([T.StructField(field, T.StringType())])).getField(field)
-    return F.when(integral, F.when(F.abs(number) < F.lit(exact_limit), number.cast("bigint")).otherwise(_try_bigint(as_text)))
+    return F.when(integral & _is_one_value(text), F.when(F.abs(number) < F.lit(exact_limit), number.cast("bigint")).otherwise(_try_bigint(as_text)))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of a text.
+
+    The parser stops after the first value; as an element of an array that
+    ends in a mark, the text must reach the mark.
+    """
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(', {"_end": 1}]')), "array<struct<_end: int>>")
+    return F.coalesce((F.size(marked) == 2) & (F.try_element_at(marked, F.lit(2))["_end"] == 1), F.lit(False))
 
 
 def _try_bigint(text: Column) -> Column:

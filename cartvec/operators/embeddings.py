@@ -62,9 +62,9 @@ def train_word2vec(histories: DataFrame, params: TrainingParams = TrainingParams
     (the sentence number within the user, see
     :func:`cartvec.operators.histories.history_sentences`).  Raises
     :class:`EmptyVocabularyError` naming ``min_count`` when no token reaches
-    it.  Sentences are fed in a fixed layout so that a fixed seed reproduces
-    the same vectors; with more training partitions the work is spread over
-    the cluster and vectors differ somewhat from the one-partition run.
+    it.  Sentences are fed in a fixed layout, so with one training partition a
+    fixed seed reproduces the same vectors.  More partitions spread the work
+    over the cluster, and then the trainer's vectors differ from run to run.
     """
     if history_vocabulary(histories, params.min_count, products).isEmpty():
         raise EmptyVocabularyError(
@@ -73,10 +73,10 @@ def train_word2vec(histories: DataFrame, params: TrainingParams = TrainingParams
     order = ["user_id", "chunk"] if "chunk" in histories.columns else ["user_id"]
     # The trainer numbers its vocabulary in input order among equal counts, and that
     # numbering picks each word's seeded starting vector.  A fixed layout (hash of
-    # the user into a set number of partitions, sorted within each) makes runs
+    # the sentence into a set number of partitions, sorted within each) makes runs
     # repeatable and lets runs with different training partition counts start alike.
     layout = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sentences = histories.select(*order, products).repartition(layout, "user_id").sortWithinPartitions(*order)
+    sentences = histories.select(*order, products).repartition(layout, *order).sortWithinPartitions(*order)
     word2vec = Word2Vec(
         vectorSize=params.vector_size,
         minCount=params.min_count,

@@ -445,12 +445,17 @@ def top_k_cosine(
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    best = Window.partitionBy(key).orderBy(F.col("similarity").desc(), F.col(item).asc())
-    return (
-        merged.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select(key, F.col("rank").cast("int"), item, "similarity")
-    )
+    return _ranked(merged, key, item, k).select(key, "rank", item, "similarity")
+
+
+def _ranked(rows: DataFrame, key: str, item: str, k: int) -> DataFrame:
+    """Each key's best ``k`` rows with their ``rank``: similarities that follow each other
+    within the tie tolerance form a group, and a group is ordered by its words."""
+    falling = Window.partitionBy(key).orderBy(F.col("similarity").desc(), F.col(item).asc())
+    gap = F.coalesce(F.lag("similarity").over(falling) - F.col("similarity") > TIE_TOLERANCE, F.lit(False)).cast("int")
+    grouped = rows.withColumn("_gap", gap).withColumn("_group", F.sum("_gap").over(falling.rowsBetween(Window.unboundedPreceding, 0)))
+    best = Window.partitionBy(key).orderBy("_group", item)
+    return grouped.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).drop("_gap", "_group")
 
 
 def _rows_as_lists(queries: DataFrame, rows: DataFrame, key: str, item: str) -> DataFrame:
@@ -492,10 +497,13 @@ def nearest(candidates: DataFrame, query: list[float], k: int = 10) -> DataFrame
     """The ``k`` candidate words nearest by cosine to one query vector, best first.
 
     A distributed scan with a partial top-k per task; the query vector is a
-    literal, so nothing but the query crosses the driver.
+    literal, so only the query and the k-th best similarity cross the driver.
+    Near-ties at the cut go to the smaller words, however many there are.
     """
     q = F.array(*[F.lit(float(x)) for x in query])
     scored = candidates.select(F.col("word").cast("string").alias("product_id"), cosine(F.col("vector"), q).alias("similarity"))
-    top = scored.orderBy(F.col("similarity").desc(), F.col("product_id").asc()).limit(k)
-    ranked = Window.orderBy(F.col("similarity").desc(), F.col("product_id").asc())
-    return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "product_id", "similarity")
+    cut = scored.select("similarity").orderBy(F.col("similarity").desc()).limit(k).agg(F.min("similarity")).first()[0]
+    above = scored.where(F.col("similarity") > F.lit(cut) + TIE_TOLERANCE)
+    level = scored.where(F.abs(F.col("similarity") - F.lit(cut)) <= TIE_TOLERANCE).orderBy("product_id").limit(k)
+    found = above.unionByName(level).withColumn("_query", F.lit(0))
+    return _ranked(found, "_query", "product_id", k).select("rank", "product_id", "similarity")

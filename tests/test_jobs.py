@@ -140,7 +140,10 @@ def test_served_answers_equal_per_user_ranking(spark, tables):
 
 def test_refresh_covers_every_purchaser(spark, tables):
     recs = training.refresh_recommendations(spark, tables)
-    assert recs.groupBy("user_id").count().where(F.col("count") != 10).count() == 0
+    purchases = read_table(spark, tables, "purchase_log").unionByName(ingesting.ingest_purchase_stream(spark, tables))
+    buyers = {r["user_id"] for r in purchases.dropna(subset=["transaction_id", "product_id", "user_id", "timestamp"]).select("user_id").distinct().collect()}
+    counts = {r["user_id"]: r["count"] for r in recs.groupBy("user_id").count().collect()}
+    assert buyers and counts == dict.fromkeys(buyers, 10)
     assert recs.where((F.col("similarity") < -1.0000001) | (F.col("similarity") > 1.0000001)).count() == 0
 
 
@@ -150,9 +153,19 @@ def test_serving_from_a_published_run(spark, tables):
     bad = serving.decode_request_bodies(spark, tables).where(~F.col("valid")).count()
     assert answers.where(F.col("status") == 400).count() >= bad
     ok = answers.where(F.col("status") == 200)
+    assert ok.count() > 0
     assert ok.where(F.size("recommendations") != 10).count() == 0
 
 
+def test_trained_recommender_keeps_histories_and_means(spark, tables):
+    got = {r["user_id"]: r for r in training.train_recommender(spark, tables).collect()}
+    histories = {r["user_id"]: r["products"] for r in cleaning.purchase_histories(spark, tables).collect()}
+    assert histories and {u: r["products"] for u, r in got.items()} == histories
+    known = {r["product_id"] for r in cleaning.product_vocabulary(spark, tables).collect()}
+    assert all(len(r["user_vector"]) == 5 and np.isfinite(r["user_vector"]).all() for r in got.values())
+    assert all(any(r["user_vector"]) == any(t in known for t in r["products"]) for r in got.values())
+
+
 @pytest.mark.parametrize("job", [training.train_product_vectors, training.train_product_vectors_distributed])
 def test_co_bought_products_lie_closer_than_random_pairs(spark, tables, job):
     vectors = {r["product_id"]: np.array(r["vector"]) for r in job(spark, tables).collect()}

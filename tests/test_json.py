@@ -83,6 +83,11 @@ def test_integral_json_number(spark):
         ('{"user_id": 7.5}', None),
         ('{"user_id": true}', None),
         ('{"user_id": ', None),
+        ('{"user_id": 7} trailing', None),
+        ('{"user_id": 7}}', None),
+        ('{"user_id": 7}]', None),
+        ('{"user_id": 7}, {"user_id": 8}', None),
+        ('{"user_id": 7, "nested": [{"a": 1}, "}"]}', 7),
         ("[7]", None),
         ("7", None),
         ('{"user_id": "NaN"}', None),

@@ -205,3 +205,16 @@ def test_array_output_over_several_blocks(spark):
     assert set(one) == set(many) and one[999] is None and many[999] is None
     for u in range(50):
         assert [x["product_id"] for x in one[u]] == [x["product_id"] for x in many[u]]
+
+
+def test_parallel_vectors_rank_alike_for_one_block_several_and_one_query(spark):
+    # Parallel vectors differ from each other only by rounding, so the words decide.
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=5)
+    rows = [(str(i), [float(x) for x in base * rng.uniform(0.1, 9)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "word string, vector array<double>")
+    query = [float(x) for x in base + 0.3]
+    asked = spark.createDataFrame([(1, query)], "user_id long, user_vector array<double>")
+    words = sorted(w for w, _ in rows)[:10]
+    for got in (nearest(table, query), top_k_cosine(asked, table), top_k_cosine(asked, table, max_block_bytes=2_000)):
+        assert [r["product_id"] for r in sorted(got.collect(), key=lambda r: r["rank"])] == words
