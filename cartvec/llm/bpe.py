@@ -42,7 +42,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.size = len(keys)
-        self.buckets = max(1, self.size // 4)
+        self.buckets = max(1, self.size)
         self.displacements = [0] * self.buckets
         self.keys: list[bytes] = [b""] * self.size
         self.index = np.zeros(self.size, dtype=np.uint32)

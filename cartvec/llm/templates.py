@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartvec.llm.common import stored
 
-VARIABLE = r"^.*(?:\d|://|@).*$"
+VARIABLE = r"\d|://|@"
 
 
 def template_key(line: Column, depth: int = 3) -> Column:
