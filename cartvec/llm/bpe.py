@@ -42,7 +42,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.size = len(keys)
-        self.buckets = max(1, self.size // 4)
+        self.buckets = max(1, self.size // 2)
         self.displacements = [0] * self.buckets
         self.keys: list[bytes] = [b""] * self.size
         self.index = np.zeros(self.size, dtype=np.uint32)
@@ -72,7 +72,7 @@ class PerfectHash:
                 self.index[slot] = i
 
     def _slot(self, h: int, d: int) -> int:
-        return ((h >> 32) + d * ((h & 0xFFFFFFFF) | 1)) % self.size
+        return (((h ^ (d * 0x9E3779B97F4A7C15)) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF) >> 32) % self.size
 
     def find(self, key: bytes) -> int:
         """The key's position in the list it was built from, or -1."""
