@@ -3,7 +3,8 @@
 A line descends by its number of tokens, then by its first tokens; the leaf
 tells templates apart by the remaining ones.  Tokens that hold a digit or an
 address are variable fields and match anything of their kind, so "Page 3 of 9"
-and "Page 4 of 9" are one template.  Templates that recur across documents are
+and "Page 4 of 9" are one template.  A line of figures with hardly a word has
+no variable fields and equals only its own text.  Templates that recur across documents are
 dropped everywhere but in the document of smallest id that holds them.
 """
 
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from cartvec.llm.common import stored
 
 VARIABLE = r"\d|://|@"
+WORD = r"\p{L}"
 
 
 def template_key(line: Column, depth: int = 3) -> Column:
     """The line's leaf and template as ``(tokens int, leaf long, template long)``."""
     tokens = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    fields = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), F.lit("*")).otherwise(t))
+    masked = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), F.lit("*")).otherwise(t))
+    words = F.size(F.filter(masked, lambda t: t.rlike(WORD)))
+    fields = F.when((words >= 2) & (2 * words >= F.size(masked)), masked).otherwise(tokens)
     return F.struct(
         F.size(fields).alias("tokens"),
         F.xxhash64(F.size(fields), F.slice(fields, 1, depth)).alias("leaf"),
