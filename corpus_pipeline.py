@@ -3,6 +3,8 @@
 Toxic documents go, then lines that recur across documents, then near
 duplicates; the rest is mixed by source and encoded.  Each stage's result is
 written as Parquet to the shared checkpoint folder and read again by the next.
+Spark may read files in any order, so the mixed order is kept in the columns
+``slot`` and ``offset`` of the result.
 """
 
 from __future__ import annotations
@@ -37,14 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that mixes the sources to their weights."""
-    return mix_sources(docs).orderBy("_slot", "_offset").drop("_slot", "_offset")
+    """All documents with their place, ``slot`` and ``offset``, in an order that mixes the sources to their weights."""
+    return mix_sources(docs).withColumnsRenamed({"_slot": "slot", "_offset": "offset"})
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids (little-endian unsigned 32-bit integers) and token count."""
-    encoded = docs.withColumn("_ids", bpe.encode(spark, "text", bpe.read_vocabulary(spark)))
-    return encoded.select("doc_id", "lang", "source", "_ids.ids", "_ids.n_tokens")
+    """Documents in mixed order, with their place, token ids (little-endian unsigned 32-bit integers) and token count."""
+    encoded = docs.orderBy("slot", "offset").withColumn("_ids", bpe.encode(spark, "text", bpe.read_vocabulary(spark)))
+    return encoded.select("slot", "offset", "doc_id", "lang", "source", "_ids.ids", "_ids.n_tokens")
 
 
 STAGES = [
