@@ -6,7 +6,8 @@ nearest pivots, ranks their vectors by the footrule distance between the
 orders, and measures the true distance of the best ones.  The vectors lie in
 blocks with inverted files of their own, so each vector is shuffled once for
 every block of queries.  Pivots are a bounded sample of
-the vectors; all vectors are indexed.
+the vectors; all vectors are indexed.  Equal vectors are indexed once, with as
+many of their ids as a result can hold.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartvec.llm.common import prepare_python
+from cartvec.llm.common import prepare_python, stored
 
 
 def usable(vector: Column) -> Column:
@@ -42,6 +43,15 @@ def footrule(query: np.ndarray, orders: np.ndarray, pivots: int) -> np.ndarray:
     return moved + (length - np.arange(length)).sum() - np.where(at < length, length - at, 0).sum(1)
 
 
+def distinct_vectors(table: DataFrame, most: int) -> DataFrame:
+    """``(id, ids, v)``: each vector of ``table (id, v)`` once, with its ``most`` smallest ids and the first of them."""
+    hashed = table.withColumn("_hash", F.xxhash64("v"))
+    # Spark applies this limit before the shuffle too, so a very common vector stays small.
+    place = F.dense_rank().over(Window.partitionBy("_hash", "v").orderBy("id"))
+    few = hashed.withColumn("_place", place).where(F.col("_place") <= most)
+    return few.groupBy("_hash", "v").agg(F.sort_array(F.collect_set("id")).alias("ids")).select(F.col("ids")[0].alias("id"), "ids", "v")
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
     pivots: int = 64, length: int = 64, posted: int = 12, candidates: int = 2_000, block_rows: int = 50_000, query_rows: int = 5_000,
@@ -57,7 +67,7 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     prepare_python(spark)
     clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where(usable(F.col("v")) & F.col("id").isNotNull())
-    table, asked = clean(vectors), clean(queries)
+    table, asked = stored(distinct_vectors(clean(vectors), k + 1), "distinct-vectors"), clean(queries)
     sample = [r["v"] for r in table.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
     if not sample:
         return table.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
@@ -75,21 +85,27 @@ def nearest_neighbours(
     def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(block) and len(queries):
-            ids, vs = block["id"].to_numpy(), np.stack(block["v"].to_list()).astype(np.float64)
+            ids, sizes = np.concatenate(block["ids"].to_list()), block["ids"].map(len).to_numpy()
+            starts, vs = np.cumsum(sizes) - sizes, np.stack(block["v"].to_list()).astype(np.float64)
             qs = np.stack(queries["v"].to_list()).astype(np.float64)
             orders, wanted = pivot_orders(vs, centres, length), pivot_orders(qs, centres, length)
             files = [np.flatnonzero((orders[:, :posted] == p).any(axis=1)) for p in range(count)]
             for q, v, order in zip(queries["id"], qs, wanted):
-                seen = np.zeros(len(ids), dtype=bool)
+                seen = np.zeros(len(vs), dtype=bool)
                 for p in order[:posted]:
                     seen[files[p]] = True
-                at = np.flatnonzero(seen & (ids != q))
+                at = np.flatnonzero(seen)
                 if len(at) > candidates:
-                    at = at[np.argpartition(footrule(order, orders[at], count), candidates)[:candidates]]
+                    moved = footrule(order, orders[at], count)
+                    at = at[moved <= np.partition(moved, candidates - 1)[candidates - 1]]
                 d = np.sqrt(((vs[at] - v) ** 2).sum(axis=1))
-                top = np.lexsort((ids[at], d))
-                top = top[np.sort(np.unique(ids[at][top], return_index=True)[1])[:k]]
-                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[at][top], "score": d[top]}))
+                # One row for each id of the vectors measured.
+                n = sizes[at]
+                found, d = ids[np.repeat(starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())], np.repeat(d, n)
+                found, d = found[found != q], d[found != q]
+                top = np.lexsort((found, d))
+                top = top[np.sort(np.unique(found[top], return_index=True)[1])[:k]]
+                out.append(pd.DataFrame({"query_id": q, "vec_id": found[top], "score": d[top]}))
         return pd.concat(out[1:] or out)
 
     found = blocks.cogroup(asking).applyInPandas(search, "query_id long, vec_id long, score double")
