@@ -1,58 +1,138 @@
-"""Recurring lines: a fixed-depth template tree over token counts and leading tokens.
-
-A line descends by its number of tokens, then by its first tokens; the leaf
-tells templates apart by the remaining ones.  Tokens that hold a digit or an
-address are variable fields and match anything of their kind, so "Page 3 of 9"
-and "Page 4 of 9" are one template.  A line of figures with hardly a word has
-no variable fields and equals only its own text.  Templates that recur across documents are
-dropped everywhere but in the document of smallest id that holds them.
+"""Recurring lines and passages: a template tree over token counts and constant tokens.
+
+Lines are read sentence by sentence, so a passage is found inside lines of
+different extent.  Tokens that hold a digit or an address are variable fields
+and match anything of their kind, so "Page 3 of 9" and "Page 4 of 9" are one
+template.  A sentence of figures with hardly a word has no variable fields and
+equals only its own text.
+
+A longer sentence also descends to the leaves of the tree: by its number of
+tokens, then by all tokens but those of one quarter.  Sentences that meet in a
+leaf differ in that quarter alone, such as in a name, and are one template.
+Templates that recur across documents are dropped everywhere but in the
+document of smallest id that holds them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
+
+from cartvec.llm.common import prepare_python, stored
+
+VARIABLE = re.compile(r"\d|://|@")
+LETTER = re.compile(r"[^\W\d_]")
+SENTENCE_END = re.compile(r"[.!?…]\s+|[。！？]+")
+QUARTERS = 4
+
+
+def sentences(line: str) -> list[str]:
+    """The sentences of a line, which together give the line."""
+    cuts = [0, *(m.end() for m in SENTENCE_END.finditer(line)), len(line)]
+    return [line[a:b] for a, b in pairwise(cuts) if a < b] or [line]
+
 
-from cartvec.llm.common import stored
+def template_keys(tokens: list[str], least_tokens: int = 8) -> list[int]:
+    """Hashes of a sentence's templates; sentences that share one are alike.
+
+    The first stands for the whole sentence.  Sentences of at least
+    ``least_tokens`` tokens, of which at most a quarter is variable, have one
+    more for each leaf.
+    """
+    size, fields, free = len(tokens), tokens, 0
+    if VARIABLE.search(" ".join(tokens)):
+        masked = ["*" if VARIABLE.search(t) else t for t in tokens]
+        words = sum(1 for t in masked if LETTER.search(t))
+        if words >= 2 and 2 * words >= size:
+            fields, free = masked, masked.count("*")
+        else:
+            least_tokens = size + 1
+    texts = [" ".join(fields)]
+    if size >= least_tokens and QUARTERS * free <= size:
+        for i in range(QUARTERS):
+            start, end = size * i // QUARTERS, size * (i + 1) // QUARTERS
+            texts.append(f"{size} {i}\n{' '.join(fields[:start])}\n{' '.join(fields[end:])}")
+    return [xxhash.xxh3_64_intdigest(t) >> 1 for t in texts]
 
-VARIABLE = r"\d|://|@"
-WORD = r"\p{L}"
 
+def shortened(text: str, doomed: set[int], cut: set[int]) -> tuple[str, int]:
+    """The text without its recurring sentences, and the number of lines that lost some.
 
-def template_key(line: Column, depth: int = 3) -> Column:
-    """The line's leaf and template as ``(tokens int, leaf long, template long)``."""
-    tokens = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    masked = F.transform(tokens, lambda t: F.when(t.rlike(VARIABLE), F.lit("*")).otherwise(t))
-    words = F.size(F.filter(masked, lambda t: t.rlike(WORD)))
-    fields = F.when((words >= 2) & (2 * words >= F.size(masked)), masked).otherwise(tokens)
-    return F.struct(
-        F.size(fields).alias("tokens"),
-        F.xxhash64(F.size(fields), F.slice(fields, 1, depth)).alias("leaf"),
-        F.xxhash64(F.lit(depth), F.array_join(fields, " ")).alias("template"),
-    )
+    ``doomed`` has the places of all recurring sentences, ``cut`` of those that go on their own.
+    """
+    kept, changed = [], 0
+    for n, line in enumerate(text.split("\n")):
+        parts = sentences(line)
+        gone = [(n << 32) + j in doomed for j in range(len(parts))]
+        if all(gone):
+            changed += 1
+            continue
+        if any(gone):
+            cuts, last = [(n << 32) + j in cut for j in range(len(parts))], len(parts) - 1
+            rest = [s for j, s in enumerate(parts) if not (cuts[j] or gone[j] and cuts[j + 1 if j < last else j - 1])]
+            if len(rest) < len(parts):
+                changed += 1
+                line = "".join(rest).rstrip()
+        kept.append(line)
+    return "\n".join(kept), changed
 
 
-def drop_recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 3, min_tokens: int = 4, depth: int = 3
-) -> DataFrame:
-    """``docs`` with its recurring lines removed, and ``_lines_dropped`` (int) for each row.
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", alone_tokens: int = 4) -> DataFrame:
+    """``docs`` without recurring lines and passages, and ``_lines_dropped`` (int), the number of lines that lost text.
 
-    A template recurs when at least ``min_documents`` rows hold it.  Lines of
-    fewer than ``min_tokens`` tokens stay, as do null and empty texts.  Equal
-    rows count once.  A repeated line inside one document counts once, and
-    stays or goes as a whole.
+    A template recurs when at least two rows hold it; equal rows count once.
+    Recurring sentences of fewer than ``alone_tokens`` tokens may be an
+    abbreviation or an answer in running text, so they go only with their whole
+    line, before a longer one that goes, or after it at the line's end.  Blank
+    lines stay, as do null and empty texts.  A sentence repeated inside one
+    document stays or goes as a whole.
     """
+    prepare_python(docs.sparkSession)
     keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    parsed = F.transform(F.split(F.col(text_col), "\n"), lambda line: template_key(line, depth))
-    lines = keyed.select(F.col(id_col).alias("_id"), "_row", F.posexplode(parsed).alias("_at", "_key"))
-    lines = stored(lines.where(F.col("_key.tokens") >= min_tokens).select("_id", "_row", "_at", "_key.*"), "lines")
-    holders = lines.groupBy("tokens", "leaf", "template", "_id", "_row").agg(F.lit(1).alias("one"))
-    recurring = holders.groupBy("tokens", "leaf", "template").agg(F.count("*").alias("n"), F.min(F.struct("_id", "_row")).alias("first"))
-    recurring = stored(recurring.where(F.col("n") >= min_documents).select("tokens", "leaf", "template", F.col("first._row").alias("first")), "recurring")
-    doomed = lines.join(recurring, ["tokens", "leaf", "template"]).where("_row != first")
-    doomed = stored(doomed.groupBy("_row").agg(F.collect_set("_at").alias("_doomed")), "doomed")
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains("_doomed", i))
-    joined = keyed.join(doomed, "_row", "left")
-    text = F.when(F.col("_doomed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    dropped = F.when(F.col("_doomed").isNull(), 0).otherwise(F.size("_doomed"))
-    return joined.withColumn("_lines_dropped", dropped).withColumn(text_col, text).select(*docs.columns, "_lines_dropped")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, alone, keys = array("q"), array("q"), array("b"), array("q")
+            for row, text in enumerate(batch.column(2)):
+                for n, line in enumerate((text.as_py() or "").split("\n")):
+                    for j, sentence in enumerate(sentences(line)):
+                        tokens = sentence.split()
+                        for key in template_keys(tokens) if tokens else ():
+                            rows.append(row)
+                            places.append((n << 32) + j)
+                            alone.append(len(tokens) >= alone_tokens)
+                            keys.append(key)
+            taken = [batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(places, pa.int64()), pa.array(alone, pa.int8()).cast(pa.bool_()), pa.array(keys, pa.int64())], ["_id", "_row", "_at", "_alone", "_key"])
+
+    schema = StructType().add("_id", docs.schema[id_col].dataType).add("_row", LongType()).add("_at", LongType()).add("_alone", BooleanType()).add("_key", LongType())
+    parts = stored(keyed.select(F.col(id_col).alias("_id"), "_row", text_col).mapInArrow(parse, schema), "sentences")
+
+    # Merge joins throughout: a broadcast table would grow with the corpus.
+    held = parts.groupBy("_key").agg(F.min("_row").alias("_low"), F.max("_row").alias("_high"))
+    recurring = stored(held.where("_low != _high").select("_key"), "recurring")
+    places = stored(parts.join(recurring.hint("merge"), "_key"), "places")
+    first = places.groupBy("_key").agg(F.min(F.struct("_id", "_row")).alias("_first"))
+    first = stored(first.select("_key", F.col("_first._row").alias("_first")), "first")
+    doomed = places.join(first.hint("merge"), "_key").where("_row != _first")
+    doomed = doomed.groupBy("_row").agg(F.collect_set("_at").alias("_doomed"), F.collect_set(F.when(F.col("_alone"), F.col("_at"))).alias("_cut"))
+    joined = keyed.join(stored(doomed, "doomed").hint("merge"), "_row", "left")
+
+    @F.pandas_udf("text string, changed int")
+    def shorten(texts: pd.Series, doomed: pd.Series, cut: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if t is None else shortened(t, set(d.tolist()), set(c.tolist())) for t, d, c in zip(texts, doomed, cut)]
+        return pd.DataFrame(rows, columns=["text", "changed"])
+
+    hit = F.col("_doomed").isNotNull()
+    joined = joined.withColumn("_new", shorten(F.when(hit, F.col(text_col)), "_doomed", "_cut"))
+    text = F.when(hit, F.col("_new.text")).otherwise(F.col(text_col))
+    return joined.withColumn("_lines_dropped", F.col("_new.changed")).withColumn(text_col, text).select(*docs.columns, "_lines_dropped")
