@@ -12,9 +12,11 @@ from cartvec.llm.mixing import mix_sources
 from cartvec.llm.near_duplicates import near_duplicates
 from cartvec.llm.pivot_search import nearest_neighbours
 from cartvec.llm.pseudonyms import pseudonymise
+from cartvec.llm.secret_ledger import scan_versions
 from cartvec.llm.templates import drop_recurring_lines
 from cartvec.llm.toxicity import ToxicityModel, fit_toxicity
 from cartvec.llm.url_aliases import judge_pages
+from cartvec.session import work_dir
 from cartvec.sources.tables import read_table
 
 SHARDS = 40
@@ -114,3 +116,13 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in a reading order that mixes the sources to their weights."""
     rows = mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
     return rows.select("doc_id", "source", F.col("_slot").alias("slot"), F.col("_offset").alias("offset"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets, from a ledger that starts empty: counts of the basic kinds, and all spans as text."""
+    found = scan_versions(read_table(spark, tables_dir, "documents"), work_dir(spark, "secret-ledger"), path="doc_id")
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    digest = F.sha2(listed(of_kind("assign", "access", "hex")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
