@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,44 @@ def number_rows(df: DataFrame, group: str, order: str, out: str, chunk_rows: int
     return joined.withColumn(out, F.col("_start") + F.col("_row")).drop("_group", "_of", "_start", "_row", "_chunk")
 
 
+def _numbered_runs(group: str):
+    """Arrow batches of one sorted partition with ``_run``, each row's number within its group's rows there."""
+    def number(batches):
+        last, count = object(), 0
+        for batch in batches:
+            runs = []
+            for value in batch.column(group).to_pylist():
+                count = count + 1 if value == last else 0
+                last = value
+                runs.append(count)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(runs, pa.int64())], [*batch.schema.names, "_run"])
+
+    return number
+
+
+def number_in_order(df: DataFrame, group: str, order: list[str], out: str, name: str, keep: list[str] | None = None) -> DataFrame:
+    """Number the rows of each group from 0 in a given order, in a column ``out`` (long), and store them.
+
+    Only the columns ``keep`` are stored beside ``group`` (default: all).
+
+    All rows are sorted by range, so the rows of a large group lie in many
+    tasks.  A range boundary cuts at most one group; only those groups, fewer
+    than there are partitions, need to know how many of their rows lie in
+    the partitions before.  ``group`` may be null, which is a group too.
+    """
+    prepare_python(df.sparkSession)
+    ranged = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ranged = ranged.select(group, *keep) if keep is not None else ranged
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema) + ", _run bigint"
+    rows = stored(ranged.mapInArrow(_numbered_runs(group), schema).withColumn("_part", F.spark_partition_id()), name)
+    runs = rows.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_in")).agg(F.count("*").alias("_n"))
+    cut = runs.groupBy("_group").agg(F.collect_list(F.struct("_in", "_n")).alias("_runs")).where(F.size("_runs") > 1)
+    before = lambda run: F.aggregate(F.filter("_runs", lambda r: r["_in"] < run["_in"]), F.lit(0).cast("long"), lambda n, r: n + r["_n"])
+    cut = cut.select("_group", F.explode(F.transform("_runs", lambda r: F.struct(r["_in"].alias("_in"), before(r).alias("_before")))).alias("r")).select("_group", "r.*")
+    joined = rows.join(F.broadcast(cut), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in")), "left")
+    return joined.withColumn(out, F.col("_run") + F.coalesce("_before", F.lit(0))).drop("_run", "_part", "_group", "_in", "_before")
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A table of a few rows that the driver knows, without Python on the executors."""
     values = F.from_json(F.lit(json.dumps([dict(enumerate(r)) for r in rows])), "array<struct<%s>>" % ", ".join(f"`{i}`: {c.split()[1]}" for i, c in enumerate(schema.split(", "))))
