@@ -1,26 +1,23 @@
 """Top-k cosine ranking of product vectors for many query vectors.
 
 Scoring every user against every product is users x products work, so it
-never materialises pairs as rows.  Instead:
-
-* The candidate table (word, vector) is normalised in Spark, its size is
-  measured, and it is broadcast to the executors as a matrix sorted by word.
-  A catalogue larger than ``max_block_bytes`` is split by a hash of the word
-  into blocks that each fit; every block is scored separately and the
-  per-block top-k lists (k rows per query and block) are merged with one
-  ranked window.
-* Queries stay where they are: ``mapInArrow`` hands each task Arrow batches
-  of query vectors, which are multiplied with the matrix in bounded chunks
-  by numpy; only k rows per query leave the task.  No shuffle is needed
-  when the catalogue fits one block.
+never materialises pairs as rows, and neither table passes through the
+driver.  Instead:
+
+* The catalogue is cut into blocks of bounded size by a hash of the word, and the
+  queries into chunks by a hash of their key.  One task takes one chunk
+  and one block: it builds the block's matrix, then multiplies the queries with
+  it as they stream past, in Arrow batches.
+* Only k rows per query leave a task.  With several blocks, a ranked window
+  merges each query's lists.
 
 Ranking rule: similarity descending; similarities within 1e-9 of each other
 are ties and go to the word that is smaller as text.  Cosine with a zero
 vector is 0.0, so a zero query gets the smallest words, all scored 0.0.
 
-An approximate variant (inverted file over k-means clusters of the product
-vectors, trained with MLlib) scores only the products of the clusters whose
-centroids are nearest to the query, for very large catalogues.
+The approximate variant takes k-means clusters of the product vectors (trained
+with MLlib) as blocks, and joins each query only to the clusters whose centres
+are nearest to it, for very large catalogues.
 """
 
 from __future__ import annotations
@@ -42,9 +39,8 @@ from cartvec.schemas import RECOMMENDATION
 from cartvec.session import ship_package
 
 TIE_TOLERANCE = 1e-9
-# Every Python worker running a scoring task holds its own copy of a block, so
-# an executor with 16 cores holds up to 16 copies.  64 MB fits about a million
-# 5-dimensional products in one block.
+# A task holds one block of the catalogue, so an executor with 16 cores holds up to 16.
+# 64 MB fits about a million 5-dimensional products in one block.
 DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 # Scores of at most this many (query, product) pairs are held in memory at once per task.
 SCORE_CHUNK_CELLS = 1 << 22
@@ -52,34 +48,10 @@ SCORE_CHUNK_CELLS = 1 << 22
 
 @dataclass
 class _Block:
-    """One broadcast slice of the catalogue."""
+    """One slice of the catalogue, in the order of its words as text."""
 
-    words: np.ndarray  # text, in word order
+    words: pa.Array
     unit: np.ndarray  # (n, d) unit vectors, zero rows for zero vectors
-    centroids: np.ndarray | None = None  # (c, d) cluster centres, approximate search only
-    starts: np.ndarray | None = None  # cluster c spans rows starts[c]:starts[c + 1]
-    rank: np.ndarray | None = None  # word-order rank of each row (rows are sorted by cluster)
-
-    def sorted_words(self) -> np.ndarray:
-        """All words in text order, as a numpy string array for binary search."""
-        if not hasattr(self, "_sorted"):
-            ordered = self.words if self.rank is None else self.words[np.argsort(self.rank)]
-            self._sorted = ordered.astype(str)
-        return self._sorted
-
-    def word_set(self) -> pa.Array:
-        """All words in text order, as an Arrow array for vectorised lookups."""
-        if not hasattr(self, "_word_set"):
-            self._word_set = pa.array(self.sorted_words().tolist(), type=pa.string())
-        return self._word_set
-
-    def row_of_rank(self) -> np.ndarray | None:
-        """Row index of each word-order position (approximate search only)."""
-        if self.rank is None:
-            return None
-        if not hasattr(self, "_inverse"):
-            self._inverse = np.argsort(self.rank)
-        return self._inverse
 
 
 def _unit_rows(vectors: DataFrame) -> DataFrame:
@@ -97,27 +69,17 @@ def _to_matrix(values: pa.Array, dims: int) -> np.ndarray:
     return flat.reshape(-1, dims) if dims else flat.reshape(len(values), 0)
 
 
-def _collect_block(rows: DataFrame, dims: int, centroids: np.ndarray | None = None) -> _Block:
-    """Bring one size-checked slice of the catalogue to the driver as a matrix.
-
-    Rows are ordered by word; with ``centroids`` (approximate search) they are
-    grouped by their ``cluster`` column instead, with each row's word-order
-    rank kept for tie-breaking and the start row of every cluster recorded.
-    """
-    table = rows.toArrow()
-    words = np.array(table.column("word").to_pylist(), dtype=object)
-    unit = _to_matrix(table.column("unit").combine_chunks(), dims)
-    order = np.argsort(words.astype(str), kind="stable")
-    if centroids is None:
-        return _Block(words[order], np.ascontiguousarray(unit[order]))
-    clusters = np.asarray(table.column("cluster").to_numpy(zero_copy_only=False), dtype=np.int64)
-    rank = np.empty(len(words), dtype=np.int64)
-    rank[order] = np.arange(len(words))
-    by_cluster = np.lexsort((rank, clusters))
-    starts = np.searchsorted(clusters[by_cluster], np.arange(len(centroids) + 1), side="left")
-    return _Block(
-        words[by_cluster], np.ascontiguousarray(unit[by_cluster]), centroids=centroids, starts=starts, rank=rank[by_cluster]
-    )
+def _unit_queries(column: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of a column of queries (zero rows for nulls and zero vectors), and which are not null."""
+    valid = ~pc.is_null(column).to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    if np.any(lengths[valid] != dims):
+        raise ValueError(f"query vectors must have {dims} elements")
+    queries = np.zeros((len(column), dims))
+    if valid.any():
+        queries[valid] = _to_matrix(column.filter(pa.array(valid)), dims)
+    norms = np.linalg.norm(queries, axis=1)
+    return np.divide(queries, norms[:, None], out=np.zeros_like(queries), where=norms[:, None] > 0), valid
 
 
 def _finish(sims: np.ndarray, idx: np.ndarray, ranks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,119 +137,33 @@ def _top_k_exact(scores: np.ndarray, k: int, ranks: np.ndarray) -> list[tuple[np
     return out
 
 
-def _exclusions(batch: pa.RecordBatch, name: str | None, block: _Block, offset: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, word-order position) pairs to remove from the scores of rows offset..offset+size."""
-    if name is None or len(block.words) == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    col = batch.column(name).slice(offset, size)
-    if isinstance(col.type, (pa.ListType, pa.LargeListType)):
-        lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        tokens = col.flatten()
-        rows = np.repeat(np.arange(size, dtype=np.int64), lengths)
+def _exclusions(column: pa.Array, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """(query, word) positions to remove from the scores; ``column`` holds a word or a list of words per query."""
+    if isinstance(column.type, (pa.ListType, pa.LargeListType)):
+        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        tokens, rows = column.flatten(), np.repeat(np.arange(len(column), dtype=np.int64), lengths)
     else:
-        tokens = col
-        rows = np.arange(size, dtype=np.int64)
-    found = pc.index_in(tokens.cast(pa.string()), value_set=block.word_set())
+        tokens, rows = column, np.arange(len(column), dtype=np.int64)
+    found = pc.index_in(tokens.cast(pa.string()), value_set=block.words, skip_nulls=True)
     hit = ~pc.is_null(found).to_numpy(zero_copy_only=False)
-    positions = pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return rows[hit], positions[hit]
-
-
-def _score_batch(batch: pa.RecordBatch, block: _Block, k: int, dims: int, query_col: str,
-                 exclude_cols: list[str], n_probe: int) -> tuple[np.ndarray, list]:
-    """Top-k (index, similarity) lists for every query of an Arrow batch; None for null queries."""
-    qcol = batch.column(query_col)
-    valid = ~pc.is_null(qcol).to_numpy(zero_copy_only=False)
-    lengths = pc.fill_null(pc.list_value_length(qcol), 0).to_numpy(zero_copy_only=False)
-    if np.any(lengths[valid] != dims):
-        raise ValueError(f"query vectors must have {dims} elements")
-    queries = np.zeros((len(qcol), dims))
-    if valid.any():
-        queries[valid] = _to_matrix(qcol.filter(pa.array(valid)), dims)
-    norms = np.linalg.norm(queries, axis=1)
-    queries = np.divide(queries, norms[:, None], out=np.zeros_like(queries), where=norms[:, None] > 0)
-    n = len(block.words)
-    ranks = block.rank if block.rank is not None else np.arange(n)
-    results: list = [None] * len(qcol)
-    if block.centroids is None:
-        step = max(1, SCORE_CHUNK_CELLS // max(n, 1))
-    else:
-        # Per-cluster score matrices are small; the (queries x clusters) ordering bounds the chunk.
-        step = max(1, min(8192, SCORE_CHUNK_CELLS // max(len(block.centroids), 1)))
-    for lo in range(0, len(qcol), step):
-        hi = min(len(qcol), lo + step)
-        excluded = [_exclusions(batch, c, block, lo, hi - lo) for c in exclude_cols]
-        if block.centroids is None:
-            scores = queries[lo:hi] @ block.unit.T
-            for rows, cols in excluded:
-                scores[rows, _from_word_order(block, cols)] = -np.inf
-            tops = _top_k_exact(scores, k, ranks)
-        else:
-            tops = _search_clusters(queries[lo:hi], block, k, n_probe, excluded)
-        for r, top in enumerate(tops):
+    return rows[hit], pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)[hit]
+
+
+def _score_batch(batch: pa.RecordBatch, block: _Block, k: int, dims: int, exclude_cols: list[str]) -> list:
+    """Top-k (positions, similarities) for every query of an Arrow batch; None for null queries."""
+    queries, valid = _unit_queries(batch.column("_vector"), dims)
+    ranks = np.arange(len(block.words))
+    results: list = [None] * len(queries)
+    step = max(1, SCORE_CHUNK_CELLS // max(len(ranks), 1))
+    for lo in range(0, len(queries), step):
+        part = batch.slice(lo, step)
+        scores = queries[lo : lo + step] @ block.unit.T
+        for name in exclude_cols:
+            scores[_exclusions(part.column(name), block)] = -np.inf
+        for r, top in enumerate(_top_k_exact(scores, k, ranks)):
             if valid[lo + r]:
                 results[lo + r] = top
-    return valid, results
-
-
-def _from_word_order(block: _Block, positions: np.ndarray) -> np.ndarray:
-    inverse = block.row_of_rank()
-    return positions if inverse is None else inverse[positions]
-
-
-def _search_clusters(queries: np.ndarray, block: _Block, k: int, n_probe: int, excluded) -> list:
-    """Inverted-file search: score only the products of the most similar clusters.
-
-    Each query probes at least ``n_probe`` clusters, more when those hold
-    fewer than k candidates.  A running best list of ``k + 8`` candidates per
-    query is merged cluster by cluster with vectorised partial sorts, then
-    ranked by the ranking rule.
-    """
-    cents, starts = block.centroids, block.starts
-    sizes = np.diff(starts)
-    m, c = queries.shape[0], cents.shape[0]
-    n = len(block.words)
-    order = np.argsort(-(queries @ cents.T), axis=1, kind="stable")
-    cum = np.cumsum(sizes[order], axis=1)
-    banned_rows = np.concatenate([rows for rows, _ in excluded]) if excluded else np.empty(0, np.int64)
-    banned_cols = np.concatenate([_from_word_order(block, cols) for _, cols in excluded]) if excluded else np.empty(0, np.int64)
-    per_row_bans = np.bincount(banned_rows, minlength=m) if len(banned_rows) else np.zeros(m, np.int64)
-    want = k + 1 + per_row_bans
-    need = np.maximum(n_probe, (cum < want[:, None]).sum(axis=1) + 1)
-    position = np.empty_like(order)
-    np.put_along_axis(position, order, np.broadcast_to(np.arange(c), (m, c)), axis=1)
-    probe = position < need[:, None]
-    keep = k + 8 + int(per_row_bans.max()) if len(banned_rows) else k + 8
-    best_sim = np.full((m, keep), -np.inf)
-    best_idx = np.full((m, keep), -1, dtype=np.int64)
-    banned = set((banned_rows * n + banned_cols).tolist()) if len(banned_rows) else None
-    for cl in range(c):
-        lo, hi = starts[cl], starts[cl + 1]
-        if hi <= lo:
-            continue
-        rows = np.nonzero(probe[:, cl])[0]
-        if len(rows) == 0:
-            continue
-        scores = queries[rows] @ block.unit[lo:hi].T
-        if banned is not None:
-            cells = rows[:, None] * n + np.arange(lo, hi)[None, :]
-            scores = np.where(np.isin(cells, list(banned)), -np.inf, scores)
-        width = min(hi - lo, keep)
-        if hi - lo > width:
-            part = np.argpartition(-scores, width - 1, axis=1)[:, :width]
-        else:
-            part = np.broadcast_to(np.arange(hi - lo), (len(rows), hi - lo))
-        merged_sim = np.concatenate([best_sim[rows], np.take_along_axis(scores, part, axis=1)], axis=1)
-        merged_idx = np.concatenate([best_idx[rows], part + lo], axis=1)
-        top = np.argpartition(-merged_sim, keep - 1, axis=1)[:, :keep]
-        best_sim[rows] = np.take_along_axis(merged_sim, top, axis=1)
-        best_idx[rows] = np.take_along_axis(merged_idx, top, axis=1)
-    out = []
-    for r in range(m):
-        valid = best_idx[r] >= 0
-        idx = best_idx[r][valid]
-        out.append(_finish(best_sim[r][valid], idx, block.rank[idx], k))
-    return out
+    return results
 
 
 def _near_tie_out_of_order(sims: np.ndarray, ranks: np.ndarray) -> bool:
@@ -297,58 +173,47 @@ def _near_tie_out_of_order(sims: np.ndarray, ranks: np.ndarray) -> bool:
     return bool(np.any(close & (ranks[:-1] > ranks[1:])))
 
 
-def _scorer(bc, k, dims, key, query_col, exclude_cols, n_probe, with_rank, as_array, item):
+def _as_rows(keys: pa.Array, results: list, block: _Block, names: list[str]) -> pa.RecordBatch:
+    """One row per recommended word: key, rank, word, similarity."""
+    lengths = np.array([0 if res is None else len(res[0]) for res in results], dtype=np.int64)
+    found = [res for res in results if res is not None and len(res[0])]
+    ranks = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
+    words = np.concatenate([res[0] for res in found]) if found else np.empty(0, np.int64)
+    similarities = np.concatenate([res[1] for res in found]) if found else np.empty(0)
+    of = pa.array(np.repeat(np.arange(len(results), dtype=np.int64), lengths))
+    arrays = [keys.take(of), pa.array(ranks.astype(np.int32)), block.words.take(pa.array(words)), pa.array(similarities)]
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str]):
+    """Work of one task: rows come sorted by block, in each block the catalogue's words before the queries."""
     def score(batches):
-        block: _Block = bc.value
+        at, words, vectors, block = None, [], [], None
         for batch in batches:
-            valid, results = _score_batch(batch, block, k, dims, query_col, exclude_cols, n_probe)
-            keys = batch.column(key)
-            if as_array:
-                items = []
-                for res in results:
-                    if res is None:
-                        items.append(None)
-                    else:
-                        idx, sims = res
-                        items.append([{"product_id": str(w), "similarity": float(s)} for w, s in zip(block.words[idx], sims)])
-                yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(items, type=pa.list_(pa.struct([("product_id", pa.string()), ("similarity", pa.float64())])))],
-                    names=[key, "recommendations"],
-                )
-                continue
-            lengths = np.array([0 if res is None else len(res[0]) for res in results], dtype=np.int64)
-            found = [res for res in results if res is not None and len(res[0])]
-            take = np.repeat(np.arange(len(results), dtype=np.int64), lengths)
-            ranks = (np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1)
-            idx = np.concatenate([res[0] for res in found]) if found else np.empty(0, np.int64)
-            sims_out = np.concatenate([res[1] for res in found]) if found else np.empty(0)
-            words = block.words[idx]
-            arrays = [keys.take(pa.array(take, type=pa.int64()))]
-            names = [key]
-            if with_rank:
-                arrays.append(pa.array(ranks.astype(np.int32), type=pa.int32()))
-                names.append("rank")
-            arrays += [pa.array(words, type=pa.string()), pa.array(sims_out.astype(np.float64), type=pa.float64())]
-            names += [item, "similarity"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            blocks = batch.column("_block").to_numpy(zero_copy_only=False)
+            queries = pc.is_null(batch.column("word")).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(queries.astype(np.int8)) != 0)) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(blocks)]):
+                if lo == hi:
+                    continue
+                part = batch.slice(lo, hi - lo)
+                if blocks[lo] != at:
+                    at, words, vectors, block = blocks[lo], [], [], None
+                if not queries[lo]:
+                    words.append(part.column("word"))
+                    vectors.append(_to_matrix(part.column("_vector"), dims))
+                    continue
+                if block is None:
+                    block = _Block(pa.concat_arrays(words or [pa.array([], pa.string())]), np.concatenate(vectors or [np.empty((0, dims))]))
+                    words, vectors = [], []
+                yield _as_rows(part.column(names[0]), _score_batch(part, block, k, dims, exclude_cols), block, names)
 
     return score
 
 
-def _spread(queries: DataFrame, key: str) -> DataFrame:
-    """Hash the queries by key over at least one task per core.
-
-    Scoring costs (queries x catalogue) while the query rows are small, so a
-    few megabytes of user vectors can hold minutes of work; size-based
-    partitioning (file splits, adaptive coalescing) would put it all in one
-    task.  The shuffle moves only keys and vectors.  Streams keep their
-    source partitioning.
-    """
-    if queries.isStreaming:
-        return queries
-    spark = queries.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return queries.repartition(parts, key)
+def _parallelism(spark: SparkSession) -> int:
+    """Tasks for scoring.  It costs (queries x catalogue) while the rows are small, so sizes in bytes would give too few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _catalogue_stats(candidates: DataFrame):
@@ -362,7 +227,7 @@ def _catalogue_stats(candidates: DataFrame):
 
 
 def _plan_blocks(n: int, chars: int, dims: int, max_block_bytes: int) -> int:
-    """How many broadcast blocks keep each block's matrix and words under ``max_block_bytes``."""
+    """How many blocks keep each block's matrix and words under ``max_block_bytes``."""
     estimate = n * (dims * 8 + 64) + chars
     return max(1, math.ceil(estimate / max_block_bytes))
 
@@ -385,8 +250,8 @@ def top_k_cosine(
 ) -> DataFrame:
     """Top ``k`` candidate words by cosine for every query row.
 
-    ``queries`` has a key column and a vector column (ARRAY of numbers; a
-    null vector yields no rows, or a null list when ``output="array"``).
+    ``queries`` has a key column, unique to each row, and a vector column (ARRAY
+    of numbers; a null vector yields no rows, or a null list when ``output="array"``).
     ``candidates`` is (word, vector).  ``exclude`` names an array<string>
     (or string) column of words to leave out for that query, and
     ``exclude_self`` a column holding the query's own word.
@@ -394,58 +259,52 @@ def top_k_cosine(
     ``output="rows"`` gives (key, rank, <item>, similarity), ``item`` naming
     the column of recommended words (``product_id`` by default);
     ``output="array"`` gives (key, recommendations ARRAY<STRUCT<product_id,
-    similarity>>) with one row per query; on a stream the catalogue must fit
-    one broadcast block, in batch larger catalogues are ranked by rows and
-    grouped (at most k rows per query).
+    similarity>>) with one row per query.  ``queries`` is no stream; rank a
+    stream batch by batch (see ``cartvec.streaming.serve``).
     """
     spark = queries.sparkSession
     ship_package(spark)
-    vectors = candidates.select(F.col("word").cast("string").alias("word"), F.col("vector").cast("array<double>").alias("vector"))
+    vectors = candidates.select(F.col("word").cast("string").alias("word"), F.col("vector").cast("array<double>").alias("vector")).where("word is not null")
     sizes = _catalogue_stats(vectors)
     if sizes is None or sizes["lo"] is None:
         return _empty(spark, queries, key, output, item)
     if sizes["lo"] != sizes["hi"]:
         raise ValueError("candidate vectors differ in size")
     dims = int(sizes["lo"])
-    exclude_cols = [c for c in (exclude, exclude_self) if c]
-    query_cols = [key, F.col(query_vector).cast("array<double>").alias("_query")] + [
-        F.col(c) for c in dict.fromkeys(exclude_cols) if c != key
-    ]
-    prepared = _spread(queries.select(*query_cols), key)
-    unit = _unit_rows(vectors)
-    n_blocks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes)
-    if output == "array" and n_blocks > 1:
-        if queries.isStreaming:
-            raise ValueError("a stream needs a catalogue that fits one broadcast block; raise max_block_bytes")
-        return _rows_as_lists(
-            queries, top_k_cosine(queries, candidates, k, key, query_vector, exclude, exclude_self, "rows",
-                                  max_block_bytes, item, approximate, clusters, probe_fraction, seed), key, item)
-    centroids = None
-    n_probe = 1
+    exclude_cols = list(dict.fromkeys(c for c in (exclude, exclude_self) if c))
+    asked = queries.select(key, F.col(query_vector).cast("array<double>").alias("_vector"), *[c for c in exclude_cols if c != key])
+    unit = _unit_rows(vectors).withColumnRenamed("unit", "_vector")
+    n_blocks, tasks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes), _parallelism(spark)
+    slice_of = F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int")
     if approximate:
-        unit, centroids, n_probe = _cluster(unit, dims, clusters, probe_fraction, seed)
-    key_field = queries.schema[key]
-    if output == "array":
-        schema = T.StructType([key_field, T.StructField("recommendations", T.ArrayType(RECOMMENDATION))])
+        # Every chunk of queries meets the clusters that it needs in one task, one after another.
+        unit, centres, cluster_sizes = _cluster(unit, dims, clusters, seed)
+        n_probe = max(1, math.ceil(probe_fraction * len(centres)))
+        routed = asked.mapInArrow(_router(centres, cluster_sizes, n_probe, k, dims, exclude_cols), _with_field(asked, "_clusters", T.ArrayType(T.IntegerType())))
+        # A cluster may hold any share of the catalogue, so each is sliced as finely as the whole would be.
+        asked = routed.withColumn("_cluster", F.explode("_clusters")).drop("_clusters").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        asked = asked.withColumn("_block", F.col("_cluster") * n_blocks + F.col("_slice")).drop("_cluster", "_slice")
+        unit = unit.withColumn("_block", F.col("cluster") * n_blocks + slice_of).drop("cluster")
+        chunks, place = tasks, F.col("_chunk")
     else:
-        schema = T.StructType(
-            [key_field]
-            + ([T.StructField("rank", T.IntegerType())] if n_blocks == 1 else [])
-            + [T.StructField(item, T.StringType()), T.StructField("similarity", T.DoubleType())]
-        )
-    parts = []
-    for b in range(n_blocks):
-        rows = unit if n_blocks == 1 else unit.where(F.pmod(F.xxhash64("word"), F.lit(n_blocks)) == b)
-        block = _collect_block(rows, dims, centroids)
-        bc = spark.sparkContext.broadcast(block)
-        fn = _scorer(bc, k, dims, key, "_query", exclude_cols, n_probe, n_blocks == 1, output == "array", item)
-        parts.append(prepared.mapInArrow(fn, schema))
-    if n_blocks == 1:
-        return parts[0]
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return _ranked(merged, key, item, k).select(key, "rank", item, "similarity")
+        asked = asked.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        unit = unit.withColumn("_block", slice_of)
+        chunks = math.ceil(tasks / n_blocks)
+        place = F.col("_chunk") * n_blocks + F.col("_block")
+    asked = asked.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
+    unit = unit.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    both = asked.unionByName(unit, allowMissingColumns=True)
+    placed = both.repartitionById(chunks if approximate else chunks * n_blocks, place).sortWithinPartitions("_block", F.col("word").asc_nulls_last())
+    fields = [queries.schema[key], T.StructField("rank", T.IntegerType()), T.StructField(item, T.StringType()), T.StructField("similarity", T.DoubleType())]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+    rows = placed.drop("_chunk").mapInArrow(_meeting(k, dims, exclude_cols, schema.names), schema)
+    if approximate or n_blocks > 1:
+        rows = _ranked(rows.drop("rank"), key, item, k).select(*schema.names)
+    return rows if output == "rows" else _rows_as_lists(queries, rows, key, item)
+
+
+def _with_field(df: DataFrame, name: str, data_type: T.DataType) -> T.StructType:
+    return T.StructType([*df.schema.fields, T.StructField(name, data_type)])
 
 
 def _ranked(rows: DataFrame, key: str, item: str, k: int) -> DataFrame:
@@ -474,23 +333,49 @@ def _empty(spark: SparkSession, queries: DataFrame, key: str, output: str, item:
     return spark.createDataFrame([], schema)
 
 
-def _cluster(unit: DataFrame, dims: int, clusters: int | None, probe_fraction: float, seed: int):
-    """Assign every unit vector to a k-means cluster (MLlib, distributed)."""
+def _cluster(unit: DataFrame, dims: int, clusters: int | None, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Every unit vector with its k-means cluster (MLlib, distributed), the unit centres and the clusters' sizes.
+
+    There are at most 4,096 clusters, so centres and sizes stay small.
+    """
     n = unit.count()
-    c = clusters or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
-    c = max(1, min(c, n))
-    points = unit.select("word", "unit", array_to_vector("unit").alias("features"))
+    c = max(1, min(clusters or min(4096, round(math.sqrt(n))), n))
+    points = unit.withColumn("features", array_to_vector("_vector"))
     # Centres are trained on a bounded sample (about 32 points per cluster), as inverted-file
     # indexes usually are; every product is then assigned by the distributed transform.
-    fraction = min(1.0, 32.0 * c / max(n, 1))
+    fraction = min(1.0, 32.0 * c / n)
     sample = points.sample(fraction=fraction, seed=seed) if fraction < 1.0 else points
     model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2, featuresCol="features", predictionCol="cluster").fit(sample)
     centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     norms = np.linalg.norm(centres, axis=1)
     centres = np.divide(centres, norms[:, None], out=np.zeros_like(centres), where=norms[:, None] > 0)
-    assigned = model.transform(points).select("word", "unit", F.col("cluster").cast("long").alias("cluster"))
-    n_probe = max(1, int(math.ceil(probe_fraction * len(centres))))
-    return assigned, centres, n_probe
+    assigned = model.transform(points).drop("features")
+    sizes = np.zeros(len(centres), np.int64)
+    for row in assigned.groupBy("cluster").count().collect():
+        sizes[row["cluster"]] = row["count"]
+    return assigned, centres, sizes
+
+
+def _router(centres: np.ndarray, sizes: np.ndarray, n_probe: int, k: int, dims: int, exclude_cols: list[str]):
+    """Add ``_clusters``: the ``n_probe`` clusters nearest to each query, or more if those may hold fewer than k words."""
+    def route(batches):
+        step = max(1, SCORE_CHUNK_CELLS // len(centres))
+        for batch in batches:
+            queries, valid = _unit_queries(batch.column("_vector"), dims)
+            want = np.full(len(queries), k, np.int64)
+            for name in exclude_cols:
+                column = batch.column(name)
+                lists = isinstance(column.type, (pa.ListType, pa.LargeListType))
+                want += pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False) if lists else 1
+            chosen = []
+            for lo in range(0, len(queries), step):
+                order = np.argsort(-(queries[lo : lo + step] @ centres.T), axis=1, kind="stable")
+                short = np.cumsum(sizes[order], axis=1) < want[lo : lo + step, None]
+                need = np.maximum(n_probe, short.sum(axis=1) + 1)
+                chosen += [o[:n].tolist() if ok else [] for o, n, ok in zip(order, need, valid[lo : lo + step])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.list_(pa.int32()))], names=[*batch.schema.names, "_clusters"])
+
+    return route
 
 
 def nearest(candidates: DataFrame, query: list[float], k: int = 10) -> DataFrame:
