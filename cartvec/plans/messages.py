@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartvec.functions.json import encode
+from cartvec.functions.json import decode_payload, encode
 from cartvec.operators import profiles as P
 from cartvec.schemas import PRODUCTS, PRODUCTS_TOPIC, TRANSACTIONS, TRANSACTIONS_TOPIC, USERS, USERS_TOPIC
 from cartvec.session import work_dir
 from cartvec.sources import topics
-from cartvec.sources.tables import read_table
+from cartvec.sources.tables import read_table, table_path
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +58,27 @@ def publish_product_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, tables_dir, "product_records", PRODUCTS, PRODUCTS_TOPIC)
 
 
+def uniform_messages(records: DataFrame) -> DataFrame:
+    """Each message decoded with its topic's schema and encoded again, for the topic ``<topic>.decoded``.
+
+    Works on streams and tables; a message without a readable field becomes ``{}``.
+    """
+    text = F.lit(None).cast("string")
+    for topic, schema in ((TRANSACTIONS_TOPIC, TRANSACTIONS), (USERS_TOPIC, USERS), (PRODUCTS_TOPIC, PRODUCTS)):
+        again = F.to_json(decode_payload(F.col("value"), schema), {"ignoreNullFields": "true"})
+        text = F.when(F.col("topic") == topic, F.coalesce(again, F.lit("{}"))).otherwise(text)
+    known = records.where(F.col("topic").isin(TRANSACTIONS_TOPIC, USERS_TOPIC, PRODUCTS_TOPIC))
+    return known.select(F.concat("topic", F.lit(".decoded")).alias("topic"), F.encode(text, "UTF-8").alias("value"))
+
+
+def republish_decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all three topics, publish every message again as uniform JSON, and return what was published as text."""
+    folder = work_dir(spark, "republish")
+    records = topics.replay_topic(spark, table_path(tables_dir, "topic_messages"))
+    topics.archive_stream(uniform_messages(records), f"{folder}/archive", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/archive").select("topic", F.col("value").cast("string").alias("value"))
+
+
 LATE_MESSAGE_REPORT_SQL = """
 WITH m AS (
   SELECT partition, "offset", timestamp AS broker_time,

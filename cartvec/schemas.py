@@ -88,3 +88,12 @@ RECOMMENDATION = T.StructType(
         T.StructField("similarity", T.DoubleType()),
     ]
 )
+
+# One answer to a recommendation request; status 400 has no recommendations.
+RESPONSE = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("recommendations", T.ArrayType(RECOMMENDATION)),
+    ]
+)

@@ -1,38 +1,24 @@
 """Serving a stream of recommendation requests against stored vectors.
 
-Requests are parsed, joined to the static stored user vectors (a
-stream-static join), scored with the Arrow-batched top-k ranker and appended
-to a response table with one row per request.  The file sink and the
-checkpoint make the responses exactly-once across restarts.
+Each batch of requests is answered as in batch serving: every requested user
+is scored once, on the executors, whatever the size of the catalogue.  The
+answers of a batch join the response dataset together, once, also after a restart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartvec.operators.ranking import top_k_cosine
-from cartvec.operators.requests import parse_requests
-from cartvec.streaming.ingest import land
-
-
-def responses(requests: DataFrame, saved: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
-    """(request_id, status, recommendations) for a stream (or batch) of requests."""
-    parsed = parse_requests(requests)
-    stored = saved.select("user_id", "user_vector")
-    joined = parsed.join(stored, "user_id", "left").select("request_id", "user_vector")
-    scored = top_k_cosine(joined, vectors, k=k, key="request_id", query_vector="user_vector", output="array")
-    ok = F.col("recommendations").isNotNull()
-    return scored.select(
-        "request_id", F.when(ok, F.lit(200)).otherwise(F.lit(400)).alias("status"), "recommendations"
-    )
+from cartvec.operators.requests import answer_requests, parse_requests
+from cartvec.sources.parts import write_part
+from cartvec.streaming.ingest import each_batch
 
 
 def serve_stream(requests: DataFrame, saved: DataFrame, vectors: DataFrame, path: str, checkpoint: str, k: int = 10,
                  trigger: str = "available_now", wait: bool = True) -> StreamingQuery:
-    """Answer a stream of requests into the response table at ``path``."""
-    query = land(responses(requests, saved, vectors, k), path, checkpoint, "parquet", trigger)
-    if wait:
-        query.awaitTermination()
-    return query
+    """Answer a stream of requests into the response dataset at ``path`` (read it with ``read_parts`` and ``RESPONSE``)."""
+    def answer(batch: DataFrame, number: int) -> None:
+        write_part(answer_requests(parse_requests(batch), saved, vectors, k), path, writer=checkpoint, batch=number)
+
+    return each_batch(requests, answer, checkpoint, trigger, wait)
