@@ -185,7 +185,15 @@ def _as_rows(keys: pa.Array, results: list, block: _Block, names: list[str]) ->
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str]):
+def _as_lists(keys: pa.Array, results: list, block: _Block, names: list[str]) -> pa.RecordBatch:
+    """One row per query: key and its ranked list, null for a null query."""
+    words, ends = _as_rows(keys, results, block, ["key", "rank", "word", "similarity"]), np.cumsum([0 if r is None else len(r[0]) for r in results])
+    items = pa.StructArray.from_arrays([words.column("word"), words.column("similarity")], names=RECOMMENDATION.names)
+    starts = pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=np.array([r is None for r in results] + [False]))
+    return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(starts, items)], names=names)
+
+
+def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str], write=_as_rows):
     """Work of one task: rows come sorted by block, in each block the catalogue's words before the queries."""
     def score(batches):
         at, words, vectors, block = None, [], [], None
@@ -206,7 +214,7 @@ def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str]):
                 if block is None:
                     block = _Block(pa.concat_arrays(words or [pa.array([], pa.string())]), np.concatenate(vectors or [np.empty((0, dims))]))
                     words, vectors = [], []
-                yield _as_rows(part.column(names[0]), _score_batch(part, block, k, dims, exclude_cols), block, names)
+                yield write(part.column(names[0]), _score_batch(part, block, k, dims, exclude_cols), block, names)
 
     return score
 
@@ -297,6 +305,9 @@ def top_k_cosine(
     placed = both.repartitionById(chunks if approximate else chunks * n_blocks, place).sortWithinPartitions("_block", F.col("word").asc_nulls_last())
     fields = [queries.schema[key], T.StructField("rank", T.IntegerType()), T.StructField(item, T.StringType()), T.StructField("similarity", T.DoubleType())]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+    if output == "array" and n_blocks == 1 and not approximate:
+        lists = T.StructType([fields[0], T.StructField("recommendations", T.ArrayType(RECOMMENDATION))])
+        return placed.drop("_chunk").mapInArrow(_meeting(k, dims, exclude_cols, lists.names, _as_lists), lists)
     rows = placed.drop("_chunk").mapInArrow(_meeting(k, dims, exclude_cols, schema.names), schema)
     if approximate or n_blocks > 1:
         rows = _ranked(rows.drop("rank"), key, item, k).select(*schema.names)
