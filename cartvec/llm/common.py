@@ -25,6 +25,29 @@ def prepare_python(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BYTES, str(BATCH_BYTES))
 
 
+class Memo(dict):
+    """Results of a function of one text, kept for the texts that were asked for lately.
+
+    When ``bound`` results are held they become the older half, from which
+    those that are asked for again return; the rest of it is dropped at the next turn.
+    Results for texts of more than 64 characters are not held.
+    """
+
+    def __init__(self, function, bound: int = 200_000):
+        super().__init__()
+        self.function, self.bound, self.older = function, bound, {}
+
+    def __missing__(self, text):
+        if len(text) > 64:
+            return self.function(text)
+        result = self.older[text] if text in self.older else self.function(text)
+        if len(self) >= self.bound:
+            self.older = dict(self)
+            self.clear()
+        self[text] = result
+        return result
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

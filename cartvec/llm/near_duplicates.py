@@ -1,13 +1,18 @@
 """Near-duplicate texts: bottom-k sketches from one hash function, confirmed on the full shingle sets.
 
 A text's set holds the hashes of its runs of five words.  Its sketch is the
-set's ``k`` smallest hashes.  Inverted lists hold the texts under each pair of
-neighbouring sketch values; two sets that are at least 75% alike share such a
-pair but for a chance below one in ten million at k = 32.  Texts of a list are
-first compared with the list's smallest member; only those left in different
-components are compared with each other, so large groups of copies need no
-pair for every two members.  Sketches of a pair's union rule out unlike pairs,
-and the full sets decide.
+set's ``k`` smallest hashes.  Two sets that are at least 75% alike share most of
+their sketches, so they also meet among each one's rarest values: only these
+enter the inverted lists, and a line that very many texts hold brings none of
+them together.
+
+Texts of a list are first compared with its hub, the member whose values are
+the most common, which in a group of edited copies is the one nearest to all.
+Only those left in different components are compared with each other.
+Sketches of a pair's union rule out unlike pairs, and the full sets decide.
+
+Both the lists and the filter take half of a union's 64 smallest hashes to be
+shared.  Of pairs that are exactly 75% alike, six in a million fall short.
 """
 
 from __future__ import annotations
@@ -20,20 +25,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartvec.llm.common import prepare_python, stored
+from cartvec.llm.common import Memo, prepare_python, stored
 from cartvec.llm.components import components
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
 def shingle_hashes(text: str | None, hashes: dict, width: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of ``width`` words.
 
@@ -55,11 +52,11 @@ def shingle_hashes(text: str | None, hashes: dict, width: int = 5) -> np.ndarray
 
 
 def _summary(text: str | Column, width: int, k: int) -> Column:
-    @F.pandas_udf("n long, set_key string, sketch array<long>")
+    @F.pandas_udf("n long, set_key binary, sketch array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
+        hashes = Memo(xxhash.xxh3_64_intdigest)
         for texts in batches:
-            rows = [(len(s), xxhash.xxh3_128_hexdigest(s.tobytes()), s[:k]) for s in (shingle_hashes(t, hashes, width) for t in texts)]
+            rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), s[:k].copy()) for s in (shingle_hashes(t, hashes, width) for t in texts)]
             yield pd.DataFrame(rows, columns=["n", "set_key", "sketch"])
 
     return run(text)
@@ -68,7 +65,7 @@ def _summary(text: str | Column, width: int, k: int) -> Column:
 def _full_sets(text: str | Column, width: int) -> Column:
     @F.pandas_udf("array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = _WordHashes()
+        hashes = Memo(xxhash.xxh3_64_intdigest)
         for texts in batches:
             yield pd.Series([shingle_hashes(t, hashes, width) for t in texts])
 
@@ -87,8 +84,7 @@ def _confirm(pairs: DataFrame, rows: DataFrame, sketches: DataFrame, width: int,
     near = _with_sides(pairs, sketches, ["n", "sketch"]).where("100 * least(n_a, n_b) >= %d * greatest(n_a, n_b)" % percent)
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, k)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    # A third of the union's sketch lies five deviations below three quarters at k = 32.
-    near = stored(near.where(3 * shared >= F.size(union)).select("a", "b", "n_a", "n_b"), "near-pairs")
+    near = stored(near.where(2 * shared >= F.size(union)).select("a", "b", "n_a", "n_b"), "near-pairs")
     members = near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     owners = sketches.join(members, "set_key", "left_semi").select("set_key", "owner.id", "owner.text_key")
     found = rows.join(owners, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key")))
@@ -99,7 +95,26 @@ def _confirm(pairs: DataFrame, rows: DataFrame, sketches: DataFrame, width: int,
     return checked.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75, k: int = 32) -> DataFrame:
+def _rarest_values(sets: DataFrame, k: int, percent: int) -> DataFrame:
+    """``(set_key, n, score, key)``: the sketch values under which each set is listed, and how common all of its values are.
+
+    Sets that share ``m`` of their values also share one of each one's rarest
+    ``size - m + 1``, whatever the order that "rarest" stands for.  A value that only one
+    set holds takes up a place without a list.
+    """
+    values = sets.select("set_key", F.explode("sketch").alias("key"))
+    common = values.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
+    held = values.join(stored(common, "shared-values"), "key")
+    held = held.groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("held", "key"))).alias("held"))
+    # Sets of which all likely partners fit a sketch share a known part of them, larger ones at least half of a sketch.
+    size = F.size("sketch")
+    places = F.when(100 * F.col("n") <= percent * k, size - F.ceil(percent * size / 100)).otherwise(size - k // 2) + 1
+    listed = held.join(sets, "set_key").withColumn("places", (places - (size - F.size("held"))).cast("int")).where("places > 0")
+    score = F.aggregate("held", F.lit(0).cast("long"), lambda total, v: total + v["held"])
+    return listed.select("set_key", "n", score.alias("score"), F.explode(F.slice("held", F.lit(1), F.col("places"))).alias("v")).select("set_key", "n", "score", F.col("v.key").alias("key"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75, k: int = 64) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Texts are linked when their shingle sets are at least ``percent`` alike;
@@ -113,10 +128,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     base = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), _summary("text", width, k).alias("x")).select("doc_id", "text_key", "x.*"), "sketches")
     owner = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "text_key")
     sets = stored(base.where("n > 0").groupBy("set_key").agg(F.min(owner).alias("owner"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
-    keys = F.expr("transform(sequence(1, size(sketch) - 1), i -> xxhash64(sketch[i - 1], sketch[i]))")
-    lists = sets.where("n > 1").select("set_key", "n", F.explode(keys).alias("key"))
-    hubs = lists.groupBy("key").agg(F.count("*").alias("members"), F.min("set_key").alias("hub")).where("members > 1").drop("members")
-    lists = stored(lists.join(stored(hubs, "hubs"), "key"), "lists")
+    lists = stored(_rarest_values(sets.select("set_key", "n", "sketch"), k, percent), "rarest-values")
+    hubs = lists.groupBy("key").agg(F.count("*").alias("members"), F.max(F.struct("score", "set_key")).alias("hub")).where("members > 1").select("key", "hub.set_key")
+    lists = stored(lists.drop("score").join(stored(hubs.withColumnRenamed("set_key", "hub"), "hubs"), "key"), "lists")
 
     stars = lists.where("set_key != hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
     first = stored(_confirm(stars, rows, sets, width, k, percent), "links")
