@@ -52,10 +52,11 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def documents_toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
-    """The toxicity model of the labelled documents that are not held out."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    return fit_toxicity(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def documents_toxicity_model(spark: SparkSession, tables_dir: str, examples: int = 50_000) -> ToxicityModel:
+    """The toxicity model of labelled documents that are not held out, a random choice of at most ``examples``."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    return fit_toxicity(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The lexicon is learned: words that labelled toxic texts hold far more often
 than the others.  A Levenshtein automaton for each text word runs over the
 trie of lexicon terms, so terms one edit away match too.  Each match is
-weighed by its surroundings: inside quotation marks it counts for less, near
+weighed by its surroundings: between a pair of quotation marks it counts for less, near
 further matches for more.  A logistic regression turns these sums into a score.
 """
 
@@ -20,10 +20,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartvec.llm.common import prepare_python, stored
+from cartvec.llm.common import Memo, prepare_python, stored
 
-WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’]*|[\"“”„«»]")
-QUOTES = set("\"“”„«»")
+# A word, or a quotation mark with the digit before it, which makes it a sign of inches or the end of a quotation.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’]*|\d?[\"“”„«»]")
+# Each mark that opens a quotation, with those that close it.
+QUOTES = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«"}
 
 
 class Trie:
@@ -36,6 +38,8 @@ class Trie:
             for c in term:
                 node = node.setdefault(c, {})
             node[""] = term
+        self.starts = {t[:n] for t in terms for n in range(len(t) + 1)}
+        self.ends = {t[n:] for t in terms for n in range(len(t) + 1)}
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term equal to ``word`` or else the weightiest one within one edit, with the number of edits.
@@ -46,6 +50,10 @@ class Trie:
             return word, 0
         if len(word) < self.fuzzy_length:
             return None
+        # One edit leaves the first or the last half of a word as it is.
+        half = (len(word) - 1) // 2
+        if word[:half] not in self.starts and word[-half:] not in self.ends:
+            return None
         found = []
         # A state is a position in the word with the edits spent to reach it.
         stack = [(self.root, {(0, 0)})]
@@ -71,15 +79,19 @@ class Trie:
 
 def context_features(text: str | None, find, weights: dict[str, float], window: int = 10) -> list[float]:
     """Sums over a text's matches: exact, misspelled, quoted, clustered, and their density."""
-    hits, words, inside = [], 0, False
+    hits, words, opened, since = [], 0, "", 0
     for token in WORD.findall(text or ""):
-        if token in QUOTES:
-            inside = not inside
+        if token[-1] in QUOTES:
+            if opened and token[-1] in QUOTES[opened]:
+                hits[since:] = [(*h[:3], True) for h in hits[since:]]
+                opened = ""
+            elif not opened and len(token) == 1:
+                opened, since = token, len(hits)
             continue
         words += 1
         match = find(token.lower())
         if match:
-            hits.append((words, weights[match[0]], match[1], inside))
+            hits.append((words, weights[match[0]], match[1], False))
     exact = sum(w for _, w, e, q in hits if not e and not q)
     fuzzy = sum(w for _, w, e, q in hits if e and not q)
     quoted = sum(w for _, w, _, q in hits if q)
@@ -101,7 +113,7 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            find = _Matches(Trie(weights)).__getitem__
+            find = _finder(weights)
             for texts in batches:
                 sums = [intercept + sum(c * x for c, x in zip(coefficients, context_features(t, find, weights))) for t in texts]
                 yield pd.Series([1 / (1 + math.exp(-max(-500.0, min(500.0, s)))) for s in sums], dtype="float64")
@@ -109,30 +121,30 @@ class ToxicityModel:
         return run(text)
 
 
-class _Matches(dict):
-    def __init__(self, trie: Trie):
-        super().__init__()
-        self.trie = trie
+_FINDERS: dict[int, Memo] = {}
+
 
-    def __missing__(self, word: str):
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = match = self.trie.find(word)
-        return match
+def _finder(weights: dict[str, float]):
+    """The worker's search in a lexicon, with the words met before; kept between tasks."""
+    key = hash(tuple(weights.items()))
+    if key not in _FINDERS:
+        _FINDERS.clear()
+        _FINDERS[key] = Memo(Trie(weights).find)
+    return _FINDERS[key].__getitem__
 
 
 def _features(text: str | Column, weights: dict[str, float]) -> Column:
     @F.pandas_udf("array<double>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find = _Matches(Trie(weights)).__getitem__
+        find = _finder(weights)
         for texts in batches:
             yield pd.Series([context_features(t, find, weights) for t in texts])
 
     return run(text)
 
 
-def learn_lexicon(examples: DataFrame, terms: int = 500, min_texts: int = 3, min_odds: float = 1.5, min_z: float = 3.0) -> dict[str, float]:
-    """Words of toxic ``examples (text, toxic)`` with their log odds, at most ``terms``; the surest first."""
+def learn_lexicon(examples: DataFrame, min_texts: int = 3, min_odds: float = 1.5, min_z: float = 3.0) -> dict[str, float]:
+    """Words of toxic ``examples (text, toxic)`` with their log odds: all that pass the tests, the surest first."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}[\p{L}\p{M}'’]*)"), F.lit(1)))
     size = examples.agg(F.sum("toxic"), F.count("*")).first()
     bad, good = float(size[0] or 0), float(size[1] - (size[0] or 0))
@@ -140,13 +152,15 @@ def learn_lexicon(examples: DataFrame, terms: int = 500, min_texts: int = 3, min
     b, g = F.col("b") + 0.5, F.col("n") - F.col("b") + 0.5
     odds = F.log(b / (bad + 1.0 - b)) - F.log(g / (good + 1.0 - g))
     scored = counts.where(F.col("b") >= min_texts).withColumn("odds", odds).withColumn("z", F.col("odds") / F.sqrt(1 / b + 1 / g))
-    best = scored.where((F.col("odds") >= min_odds) & (F.col("z") >= min_z)).orderBy(F.desc("z"), "word").limit(terms)
+    best = scored.where((F.col("odds") >= min_odds) & (F.col("z") >= min_z)).orderBy(F.desc("z"), "word")
     return {r["word"]: float(r["odds"]) for r in best.collect()}
 
 
-def fit_toxicity(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", terms: int = 500) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from labelled texts (label 1: toxic); rows with a null label are left out.
 
+    The lexicon passes through the driver, so the number of examples should have a bound.
+
     Without both labels among the examples, every text scores their share of
     toxic ones (0 for none).
     """
@@ -156,7 +170,7 @@ def fit_toxicity(examples: DataFrame, text_col: str = "text", label_col: str = "
     share = rows.agg(F.avg("toxic")).first()[0] or 0.0
     if share in (0.0, 1.0):
         return ToxicityModel({}, [0.0] * 6, 30.0 if share else -30.0)
-    weights = learn_lexicon(rows, terms)
+    weights = learn_lexicon(rows)
     featured = stored(rows.select(F.col("toxic").cast("double").alias("label"), _features("text", weights).alias("x")), "toxicity-features")
     fitted = LogisticRegression(regParam=0.001, maxIter=50).fit(featured.select("label", array_to_vector("x").alias("features")))
     return ToxicityModel(weights, [float(c) for c in fitted.coefficients], float(fitted.intercept))
