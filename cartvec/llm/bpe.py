@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cartvec.llm.common import prepare_python
+from cartvec.llm.common import Memo, prepare_python
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENCODED = "ids binary, n_tokens long"
@@ -84,20 +84,6 @@ class PerfectHash:
         return int(self.index[slot]) if self.keys[slot] == key else -1
 
 
-class _Memo(dict):
-    """Pre-tokens met before, with their ids as bytes; emptied when it reaches its bound."""
-
-    def __init__(self, encode, bound: int):
-        super().__init__()
-        self.encode, self.bound = encode, bound
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.bound:
-            self.clear()
-        self[piece] = ids = self.encode(piece.encode("utf-8"))
-        return ids
-
-
 class Codec:
     """Encoder and decoder of one vocabulary.
 
@@ -109,9 +95,10 @@ class Codec:
         self.tokens = tokens
         self.lookup = PerfectHash(tokens)
         self.pieces = regex.compile(pattern).findall
-        self.memo = _Memo(self._encode_piece, memo)
+        self.memo = Memo(self._encode_piece, memo)
 
-    def _encode_piece(self, piece: bytes) -> bytes:
+    def _encode_piece(self, text: str) -> bytes:
+        piece = text.encode("utf-8")
         whole = self.lookup.find(piece)
         ids = [whole] if whole >= 0 else self._merge(piece)
         return np.array(ids, dtype="<u4").tobytes()
