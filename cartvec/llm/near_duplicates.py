@@ -143,13 +143,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
     members = labelled(labelled(lists, "set_key", "at"), "hub", "hub_at").withColumn("band", band)
     members = stored(members, "members")
-    strays = members.where("at != hub_at").select(
-        "key", F.col("set_key").alias("a"), F.col("at").alias("at_a"), F.col("n").alias("n_a"), F.explode(F.expr("array(band - 1, band, band + 1)")).alias("band")
-    )
-    rest = strays.join(members.where("set_key != hub"), ["key", "band"]).where(
-        (F.col("at") != F.col("at_a")) & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
-    )
-    rest = rest.select(F.least("a", "set_key").alias("a"), F.greatest("a", "set_key").alias("b")).distinct()
+    mixed = stored(members.where("at != hub_at").select("key").distinct(), "mixed-lists")
+    members = members.where("set_key != hub").join(mixed, "key").withColumn("stray", F.col("at") != F.col("hub_at")).select("key", "band", "set_key", "n", "at", "stray")
+    # With the lists that each set is in, a pair is formed in the first list that both share, and in no other.
+    within = members.groupBy("set_key").agg(F.collect_list("key").alias("keys"))
+    members = stored(members.join(within, "set_key"), "mixed-members")
+    strays = members.where("stray").select("key", F.explode(F.expr("array(band - 1, band, band + 1)")).alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("set_key", "n", "at", "keys")])
+    once = ~F.col("stray") | (F.col("set_key_a") < F.col("set_key"))
+    alike = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
+    first_shared = F.array_min(F.array_intersect("keys", "keys_a")) == F.col("key")
+    rest = strays.join(members, ["key", "band"]).where((F.col("at") != F.col("at_a")) & once & alike & first_shared)
+    rest = rest.select(F.least("set_key_a", "set_key").alias("a"), F.greatest("set_key_a", "set_key").alias("b"))
     links = first.unionByName(_confirm(rest, rows, sets, width, k, percent))
     groups = stored(components(links), "groups")
 
