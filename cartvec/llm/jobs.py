@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from cartvec.session import work_dir
 from cartvec.sources.tables import read_table
 
 SHARDS = 40
-PSEUDONYM_KEY = "corpus-release-1"
+PSEUDONYM_KEY = "spark.cartvec.pseudonymKey"
 URL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -68,8 +70,15 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with personal values replaced by pseudonyms of the same format."""
-    out = pseudonymise(read_table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+    """Every document with personal values replaced by pseudonyms of the same format.
+
+    The secret key is the session's setting ``spark.cartvec.pseudonymKey``.  A
+    session without one gets a random key, so its pseudonyms are linked with
+    each other but not with those of other sessions.
+    """
+    if not spark.conf.get(PSEUDONYM_KEY, ""):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    out = pseudonymise(read_table(spark, tables_dir, "documents"), spark.conf.get(PSEUDONYM_KEY))
     return out.select("doc_id", "text", F.col("_replaced").alias("n_replaced"))
 
 
