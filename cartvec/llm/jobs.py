@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartvec.llm import bpe, spot_signatures
-from cartvec.llm.common import prepare_python
 from cartvec.llm.kd_sharding import shard_by_bytes
 from cartvec.llm.mixing import mix_sources
 from cartvec.llm.near_duplicates import near_duplicates
@@ -84,25 +83,8 @@ def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose second half comes from the next document."""
-    prepare_python(spark)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    anchors = spot_signatures.common_words(docs)
-    printed = docs.withColumn("fingerprint", spot_signatures.fingerprint("text", anchors))
-    rows = spot_signatures.with_next(printed, "doc_id", ["text", "fingerprint"])
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
-    rows = rows.withColumn("edited_fingerprint", spot_signatures.fingerprint("edited", anchors))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        spot_signatures.compare_fingerprints("fingerprint", "edited_fingerprint").alias("near_edited"),
-        spot_signatures.compare_fingerprints("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return spot_signatures.compare_edits(docs, spot_signatures.common_words(docs))
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

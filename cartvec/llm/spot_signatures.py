@@ -8,15 +8,18 @@ is the sorted set of a text's signature hashes, written as hexadecimal text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from cartvec.llm.common import stored
+from cartvec.llm.common import prepare_python
 
 WORD = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -61,45 +64,73 @@ def likeness(a: list[str], b: list[str], least: float = 0.0) -> float:
     return common / (len(a) + len(b) - common)
 
 
-def fingerprint(text: str | Column, anchors: list[str], chain: int = 2) -> Column:
-    """The fingerprint of a text column; empty for null texts and those without words."""
-    words = frozenset(anchors)
-
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(["".join(signatures(t, words, chain)) for t in texts], dtype=object)
-
-    return run(text)
-
-
-def compare_fingerprints(a: str | Column, b: str | Column, least: float = 0.0) -> Column:
-    """Likeness from 0 to 1 of two fingerprint columns."""
-
-    @F.pandas_udf("double")
-    def run(left: pd.Series, right: pd.Series) -> pd.Series:
-        parts = lambda s: [s[i : i + 8] for i in range(0, len(s or ""), 8)]
-        return pd.Series([likeness(parts(x), parts(y), least) for x, y in zip(left, right)], dtype="float64")
+def _ranges_with_successor(docs: DataFrame, order_col: str) -> DataFrame:
+    """``docs`` in ranges of ``order_col``, as partitions sorted by ``_range``, ``_after`` and ``order_col``.
 
-    return run(a, b)
-
-
-def with_next(docs: DataFrame, order_col: str, columns: list[str]) -> DataFrame:
-    """Add each row's successor by ``order_col`` as ``next_<column>``; the last row's is the first row.
-
-    Rows are laid out in ranges, each ordered in a task of its own, and only
-    every range's first row is passed on to the range before it.
+    Every range ends with a copy of the row that follows it (``_after``); the
+    last range is followed by the first.  Only the ranges' limits and first
+    ids, as many as there are shuffle partitions, pass through the driver.
     """
-    ranges = stored(docs.repartitionByRange(F.col(order_col).asc_nulls_first(), F.xxhash64(*columns)).withColumn("_range", F.spark_partition_id()), "ranges")
-    row = F.struct(*columns)
-    order = Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_first(), F.xxhash64(*columns))
-    placed = ranges.withColumn("_next", F.lead(row).over(order)).withColumn("_first", F.row_number().over(order) == 1)
-    # One row for each range: its successor range, the first after the last.
-    used = sorted(r[0] for r in ranges.select("_range").distinct().collect())
-    if not used:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    before = docs.sparkSession.createDataFrame([(r, used[i - 1]) for i, r in enumerate(used)], "_range int, _before int")
-    heads = placed.where("_first").join(F.broadcast(before), "_range").select(F.col("_before"), row.alias("_head"))
-    out = placed.join(heads, F.col("_next").isNull() & (F.col("_range") == F.col("_before")), "left")
-    following = F.coalesce("_next", "_head")
-    return out.select(*docs.columns, *[following[c].alias(f"next_{c}") for c in columns])
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf")))
+    ids = docs.select(F.col(order_col).cast("double").alias("_at"))
+    limits = sorted(set(ids.approxQuantile("_at", [i / parts for i in range(1, parts)], 0.25 / parts))) if parts > 1 else []
+    # Bucketizer needs three limits at least; nothing lies beyond infinity.
+    splits = [float("-inf"), *(limits or [0.0]), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(docs.withColumn("_at", at)).drop("_at")
+    lowest = F.min(F.struct(F.col(order_col).isNotNull(), F.col(order_col).alias("id")))
+    heads = [(r["_range"], r["first"]["id"]) for r in ranged.groupBy("_range").agg(lowest.alias("first")).orderBy("_range").collect()]
+    schema = StructType().add("_head", docs.schema[order_col].dataType).add("_before", DoubleType())
+    before = spark.createDataFrame([(first, heads[i - 1][0]) for i, (_, first) in enumerate(heads)], schema)
+    joined = ranged.join(F.broadcast(before), F.col(order_col).eqNullSafe(F.col("_head")), "left")
+    own, copy = [F.struct(F.col(c).alias("range"), F.lit(after).alias("after")) for c, after in (("_range", False), ("_before", True))]
+    places = F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, copy))
+    placed = joined.withColumn("_place", F.explode(places)).select(*docs.columns, F.col("_place.range").alias("_range"), F.col("_place.after").alias("_after"))
+    return placed.repartition(parts, "_range").sortWithinPartitions("_range", "_after", F.col(order_col).asc_nulls_first(), F.xxhash64(*docs.columns))
+
+
+def compare_edits(docs: DataFrame, anchors: list[str], id_col: str = "doc_id", text_col: str = "text", chain: int = 2) -> DataFrame:
+    """Every document's fingerprint, and how it stands an edit.
+
+    The edit replaces the last half of a text's characters, rounded down, by as many from
+    the beginning of the next document in order of ``id_col`` (a number), or by
+    all of it if it is shorter; the first document follows the last.  Columns: ``id_col``, ``n_chars``, ``edited_sha256``,
+    ``fingerprint``, ``edited_fingerprint``, and the likeness of the fingerprint to the
+    edited text's (``near_edited``) and the next document's (``near_next``).
+    A null text counts as empty.  Null ids come first; rows of one id follow each other in
+    an order that their texts decide.  Each text is moved once.
+    """
+    prepare_python(docs.sparkSession)
+    words = frozenset(anchors)
+    rows = _ranges_with_successor(docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text")), id_col)
+    names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+
+    def result(text: str, own: list[str], following: str, next_own: list[str]) -> tuple:
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        changed = signatures(edited, words, chain)
+        digest = hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest()
+        return len(text), digest, "".join(own), "".join(changed), likeness(own, changed), likeness(own, next_own)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            ids, out = [], []
+            for key, text, place, after in zip(*batch.columns):
+                text, place, after = text.as_py(), place.as_py(), after.as_py()
+                if after and (last is None or last[2] != place):
+                    continue  # A further row of the id that follows the range.
+                own = signatures(text, words, chain)
+                if last is not None and last[2] == place:
+                    ids.append(last[3])
+                    out.append(result(last[0], last[1], text, own))
+                last = None if after else (text, own, place, key.as_py())
+            columns = list(zip(*out)) or [[] for _ in names]
+            types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column(0).type), *[pa.array(c, t) for c, t in zip(columns, types)]], [id_col, *names])
+
+    schema = StructType().add(id_col, docs.schema[id_col].dataType).add("n_chars", LongType())
+    for name in names[1:]:
+        schema = schema.add(name, DoubleType() if name.startswith("near") else StringType())
+    return rows.mapInArrow(run, schema)
