@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
+EMAIL = r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
 IBAN = r"\b[A-Z]{2}\d{2}(?: [A-Z0-9]{4}(?: (?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: \d{1,3})?|[A-Z0-9]{11,30})\b"
 YEAR, MONTH, DAY = r"(?:1[7-9]|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:[12]\d|3[01]|0?[1-9])"
 ISO_DATE = rf"(?<![\w-]){YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!-?\d)"
@@ -32,7 +32,9 @@ IP = rf"(?<![\w.])(?!\d\.\d\.\d\.\d(?!\d))(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
 ABROAD = r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}(?!\w)"
 PHONE = r"(?<!\w)(?:1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])(?:1[ .-])?(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![.-]?\w)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!-?\w)"
-PERSONAL = "|".join([EMAIL, IBAN, ISO_DATE, DOTTED_DATE, MONTH_FIRST, DAY_FIRST, CARD, IP, ABROAD, PHONE, SOCIAL])
+NUMBERS = "|".join([IBAN, ISO_DATE, DOTTED_DATE, MONTH_FIRST, DAY_FIRST, CARD, IP, ABROAD, PHONE, SOCIAL])
+# The look ahead spares most places of a text the trial of every format.
+PERSONAL = rf"{EMAIL}|(?=[\d+(]|[A-Z]{{2}}\d)(?:{NUMBERS})"
 DAYS_A, DAYS_B, FIRST_DAY = 5411, 27, "1700-01-01"  # 400 years have 5411 * 27 days.
 ROUNDS = 8
 
