@@ -4,20 +4,24 @@ Scoring every user against every product is users x products work, so it
 never materialises pairs as rows, and neither table passes through the
 driver.  Instead:
 
-* The catalogue is cut into blocks of bounded size by a hash of the word, and the
-  queries into chunks by a hash of their key.  One task takes one chunk
-  and one block: it builds the block's matrix, then multiplies the queries with
-  it as they stream past, in Arrow batches.
-* Only k rows per query leave a task.  With several blocks, a ranked window
-  merges each query's lists.
+* A catalogue that fits one block goes to every task, and the queries are dealt
+  over the tasks.  A task builds the block's matrix, then multiplies the queries
+  with it as they stream past, in Arrow batches.
+* A larger catalogue is cut into clusters of similar vectors (k-means, trained
+  with MLlib), each one or more blocks.  A query first meets its nearest
+  cluster.  The k-th best similarity found there tells which other clusters may
+  hold a better word, and it goes on to those only; the rest is ruled out by the
+  distance to the border between two clusters.  The result is exact, and a query
+  meets few blocks however many there are.
+* Only the best k rows per query leave a task.  With several blocks, a ranked
+  window merges each query's lists.
 
 Ranking rule: similarity descending; similarities within 1e-9 of each other
 are ties and go to the word that is smaller as text.  Cosine with a zero
 vector is 0.0, so a zero query gets the smallest words, all scored 0.0.
 
-The approximate variant takes k-means clusters of the product vectors (trained
-with MLlib) as blocks, and joins each query only to the clusters whose centres
-are nearest to it, for very large catalogues.
+The approximate variant has more and smaller clusters, and never looks beyond a
+fixed share of them, the nearest ones.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartvec.functions.vectors import cosine, l2_norm
 from cartvec.schemas import RECOMMENDATION
@@ -40,8 +45,12 @@ from cartvec.session import ship_package
 
 TIE_TOLERANCE = 1e-9
 # A task holds one block of the catalogue, so an executor with 16 cores holds up to 16.
-# 64 MB fits about a million 5-dimensional products in one block.
-DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
+# 4 MB fits about 40,000 5-dimensional products in one block.
+DEFAULT_MAX_BLOCK_BYTES = 4 * 1024 * 1024
+# MLlib may put a vector into a cluster whose squared distance is larger than the smallest by about this much.
+ASSIGNMENT_ERROR = 1e-5
+# A query without direction scores 0 everywhere, so it wants the smallest words; this many are kept at hand.
+FIRST_WORDS = 1000
 # Scores of at most this many (query, product) pairs are held in memory at once per task.
 SCORE_CHUNK_CELLS = 1 << 22
 
@@ -193,8 +202,25 @@ def _as_lists(keys: pa.Array, results: list, block: _Block, names: list[str]) ->
     return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(starts, items)], names=names)
 
 
-def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str], write=_as_rows):
-    """Work of one task: rows come sorted by block, in each block the catalogue's words before the queries."""
+def _block_of(words: list[pa.Array], vectors: list[np.ndarray], dims: int) -> _Block:
+    texts = pa.concat_arrays(words or [pa.array([], pa.string())])
+    order = pc.sort_indices(texts)
+    return _Block(texts.take(order), np.concatenate(vectors or [np.empty((0, dims))])[order.to_numpy()])
+
+
+def _in_turn():
+    """Sorts a task's rows by block, in each block the catalogue's words before the queries.
+
+    One number, because Spark sorts by a number much faster than by a text.
+    """
+    return F.col("_block") * 2 + F.col("word").isNull().cast("int")
+
+
+def _meeting(k: int, dims: int, exclude_cols: list[str], write):
+    """Work of one task: rows come sorted by block, in each block the catalogue's words before the queries.
+
+    ``write`` turns a batch of queries, their results and the block into record batches.
+    """
     def score(batches):
         at, words, vectors, block = None, [], [], None
         for batch in batches:
@@ -205,6 +231,9 @@ def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str], write
                 if lo == hi:
                     continue
                 part = batch.slice(lo, hi - lo)
+                if blocks[lo] == FOUND:
+                    yield from write(part, None, None)
+                    continue
                 if blocks[lo] != at:
                     at, words, vectors, block = blocks[lo], [], [], None
                 if not queries[lo]:
@@ -212,13 +241,146 @@ def _meeting(k: int, dims: int, exclude_cols: list[str], names: list[str], write
                     vectors.append(_to_matrix(part.column("_vector"), dims))
                     continue
                 if block is None:
-                    block = _Block(pa.concat_arrays(words or [pa.array([], pa.string())]), np.concatenate(vectors or [np.empty((0, dims))]))
+                    block = _block_of(words, vectors, dims)
                     words, vectors = [], []
-                yield write(part.column(names[0]), _score_batch(part, block, k, dims, exclude_cols), block, names)
+                yield from write(part, _score_batch(part, block, k, dims, exclude_cols), block)
 
     return score
 
 
+# Stands in the place of a block number in rows that hold a word found earlier.
+FOUND = -1
+
+
+@dataclass
+class _Clusters:
+    """How a catalogue is cut: clusters of similar vectors, each dealt over one or more blocks."""
+
+    centres: np.ndarray  # (c, d)
+    sizes: np.ndarray  # words of each cluster
+    slices: np.ndarray  # blocks of each cluster, numbered on from the cluster before
+    probes: int  # clusters that a query may search, if those hold enough words
+
+    @property
+    def first_words(self) -> int:
+        """The block of the smallest words, after those of the clusters."""
+        return int(self.slices.sum())
+
+    def near(self, queries: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Squared distances to the centres, the clusters from near to far, and how many of these a query may search."""
+        distances = (queries**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1) - 2 * queries @ self.centres.T
+        order = np.argsort(distances, axis=1, kind="stable")
+        if self.probes >= len(self.centres):
+            return distances, order, np.full(len(queries), len(self.centres))
+        short = np.cumsum(self.sizes[order], axis=1) < want[:, None]
+        return distances, order, np.maximum(self.probes, short.sum(axis=1) + 1)
+
+    def onward(self, queries: np.ndarray, want: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(query, block) positions of all blocks that may hold a similarity of at least the query's floor.
+
+        A cluster's vectors lie on its own side of the plane halfway between its centre and the
+        query's nearest one, so they are at least as far from the query as that plane.
+        """
+        distances, order, reach = self.near(queries, want)
+        home = order[:, 0]
+        between = (self.centres**2).sum(axis=1)[home][:, None] + (self.centres**2).sum(axis=1) - 2 * self.centres[home] @ self.centres.T
+        beyond = np.maximum(distances - np.take_along_axis(distances, order[:, :1], axis=1) - ASSIGNMENT_ERROR, 0)
+        # Similarity of unit vectors is 1 - distance^2 / 2, and less for a zero vector.
+        best = 1 - np.divide(beyond**2, 8 * between, out=np.zeros_like(beyond), where=between > 1e-12)
+        allowed = np.zeros(distances.shape, bool)
+        np.put_along_axis(allowed, order, np.arange(len(self.centres)) < reach[:, None], axis=1)
+        rows, clusters = np.nonzero(allowed & (best >= floors[:, None] - 2 * TIE_TOLERANCE))
+        slices, starts = self.slices[clusters], (np.cumsum(self.slices) - self.slices)[clusters]
+        within = np.arange(slices.sum()) - np.repeat(np.cumsum(slices) - slices, slices)
+        return np.repeat(rows, slices), np.repeat(starts, slices) + within
+
+
+def _wanted(batch: pa.RecordBatch, k: int, exclude_cols: list[str]) -> np.ndarray:
+    """How many words hold a query's best ``k`` for certain: k and those to leave out."""
+    want = np.full(batch.num_rows, k, np.int64)
+    for name in exclude_cols:
+        column = batch.column(name)
+        lists = isinstance(column.type, (pa.ListType, pa.LargeListType))
+        want += pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False) if lists else 1
+    return want
+
+
+def _pieces(batch: pa.RecordBatch, clusters: int):
+    """A batch in slices for which a table of (query, cluster) cells stays small."""
+    step = max(1, SCORE_CHUNK_CELLS // 4 // max(clusters, 1))
+    return (batch.slice(lo, step) for lo in range(0, batch.num_rows, step))
+
+
+def _first_block(clusters: _Clusters, k: int, dims: int, exclude_cols: list[str]):
+    """Add ``_block``, where a query starts: in its nearest cluster with enough words.  Null queries are dropped."""
+    def place(batches):
+        for batch in batches:
+            for part in _pieces(batch, len(clusters.centres)):
+                queries, valid = _unit_queries(part.column("_vector"), dims)
+                want = _wanted(part, k, exclude_cols)
+                _, order, reach = clusters.near(queries, want)
+                enough = (clusters.sizes // clusters.slices)[order] >= want[:, None]
+                enough &= np.arange(order.shape[1]) < reach[:, None]
+                cluster = order[np.arange(len(order)), enough.argmax(axis=1)]
+                # Queries are dealt over the slices of a large cluster.
+                block = (np.cumsum(clusters.slices) - clusters.slices)[cluster] + np.arange(len(order)) % clusters.slices[cluster]
+                block = np.where(queries.any(axis=1), block, clusters.first_words).astype(np.int32)
+                placed = pa.RecordBatch.from_arrays([*part.columns, pa.array(block)], names=[*part.schema.names, "_block"])
+                yield placed.filter(pa.array(valid))
+
+    return place
+
+
+def _with_next_blocks(clusters: _Clusters, k: int, dims: int, exclude_cols: list[str], names: list[str], schema: pa.Schema):
+    """Write what a query found in its first block, and the query again for each further block that may hold better words."""
+    def missing(kind: pa.DataType, n: int) -> pa.Array:
+        return pa.array([[]] * n, kind) if pa.types.is_list(kind) else pa.nulls(n, kind)
+
+    def fill(columns: dict, n: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else missing(f.type, n) for f in schema], schema=schema)
+
+    def write(part, results, block):
+        done = part.column("_block")[0].as_py()
+        lengths = np.array([len(r[0]) for r in results], dtype=np.int64)
+        floors = np.array([r[1].min() if len(r[1]) == k else -np.inf for r in results])
+        if done == clusters.first_words:
+            # These words stand in the clusters too: too few of them, and the query starts anew there.
+            results = [r if len(r[0]) == k else None for r in results]
+        found = _as_rows(part.column(names[0]), results, block, names)
+        columns = {names[0]: found.column(0), "word": found.column(2), "similarity": found.column(3)}
+        yield fill(columns | {"_block": pa.array(np.full(found.num_rows, FOUND, np.int32))}, found.num_rows)
+        at = 0
+        for piece in _pieces(part, len(clusters.centres)):
+            upto = at + piece.num_rows
+            queries, _ = _unit_queries(piece.column("_vector"), dims)
+            if done == clusters.first_words:
+                open_ = np.flatnonzero(lengths[at:upto] < k)
+            else:
+                open_ = np.arange(piece.num_rows)
+            rows, blocks = clusters.onward(queries[open_], _wanted(piece, k, exclude_cols)[open_], floors[at:upto][open_])
+            rows, blocks = open_[rows][blocks != done], blocks[blocks != done]
+            again = piece.take(pa.array(rows))
+            columns = {name: again.column(name) for name in again.schema.names if name not in ("word", "_block")}
+            yield fill(columns | {"_block": pa.array(blocks.astype(np.int32)), "_floor": pa.array(floors[at:upto][rows])}, len(rows))
+            at = upto
+
+    return write
+
+
+def _above_floor(names: list[str]):
+    """Write words found earlier as they are, and new ones that reach their query's floor."""
+    def write(part, results, block):
+        if results is None:
+            yield pa.RecordBatch.from_arrays([part.column(names[0]), part.column("word"), part.column("similarity")], names=names)
+            return
+        floors = part.column("_floor").to_numpy(zero_copy_only=False)
+        kept = [(idx[sims >= floor - TIE_TOLERANCE], sims[sims >= floor - TIE_TOLERANCE]) for (idx, sims), floor in zip(results, floors)]
+        rows = _as_rows(part.column(names[0]), kept, block, [names[0], "rank", *names[1:]])
+        yield rows.select(names)
+
+    return write
+
+
 def _parallelism(spark: SparkSession) -> int:
     """Tasks for scoring.  It costs (queries x catalogue) while the rows are small, so sizes in bytes would give too few."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -283,35 +445,68 @@ def top_k_cosine(
     asked = queries.select(key, F.col(query_vector).cast("array<double>").alias("_vector"), *[c for c in exclude_cols if c != key])
     unit = _unit_rows(vectors).withColumnRenamed("unit", "_vector")
     n_blocks, tasks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes), _parallelism(spark)
-    slice_of = F.pmod(F.xxhash64("word"), F.lit(n_blocks)).cast("int")
-    if approximate:
-        # Every chunk of queries meets the clusters that it needs in one task, one after another.
-        unit, centres, cluster_sizes = _cluster(unit, dims, clusters, seed)
-        n_probe = max(1, math.ceil(probe_fraction * len(centres)))
-        routed = asked.mapInArrow(_router(centres, cluster_sizes, n_probe, k, dims, exclude_cols), _with_field(asked, "_clusters", T.ArrayType(T.IntegerType())))
-        # A cluster may hold any share of the catalogue, so each is sliced as finely as the whole would be.
-        asked = routed.withColumn("_cluster", F.explode("_clusters")).drop("_clusters").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        asked = asked.withColumn("_block", F.col("_cluster") * n_blocks + F.col("_slice")).drop("_cluster", "_slice")
-        unit = unit.withColumn("_block", F.col("cluster") * n_blocks + slice_of).drop("cluster")
-        chunks, place = tasks, F.col("_chunk")
-    else:
-        asked = asked.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        unit = unit.withColumn("_block", slice_of)
-        chunks = math.ceil(tasks / n_blocks)
-        place = F.col("_chunk") * n_blocks + F.col("_block")
-    asked = asked.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
-    unit = unit.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    both = asked.unionByName(unit, allowMissingColumns=True)
-    placed = both.repartitionById(chunks if approximate else chunks * n_blocks, place).sortWithinPartitions("_block", F.col("word").asc_nulls_last())
     fields = [queries.schema[key], T.StructField("rank", T.IntegerType()), T.StructField(item, T.StringType()), T.StructField("similarity", T.DoubleType())]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
-    if output == "array" and n_blocks == 1 and not approximate:
+    if n_blocks > 1 or approximate:
+        rows = _search_clusters(asked, unit, int(sizes["n"]), k, dims, exclude_cols, n_blocks, tasks, clusters if approximate else 4 * n_blocks,
+                                probe_fraction if approximate else 1.0, seed)
+        rows = _ranked(rows.withColumnRenamed("word", item), key, item, k).select(*schema.names)
+        return rows if output == "rows" else _rows_as_lists(queries, rows, key, item)
+    asked = asked.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int"))
+    unit = unit.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    both = _together(asked, unit).withColumn("_block", F.lit(0))
+    placed = both.repartitionById(tasks, F.col("_chunk")).sortWithinPartitions(_in_turn()).drop("_chunk")
+    if output == "array":
         lists = T.StructType([fields[0], T.StructField("recommendations", T.ArrayType(RECOMMENDATION))])
-        return placed.drop("_chunk").mapInArrow(_meeting(k, dims, exclude_cols, lists.names, _as_lists), lists)
-    rows = placed.drop("_chunk").mapInArrow(_meeting(k, dims, exclude_cols, schema.names), schema)
-    if approximate or n_blocks > 1:
-        rows = _ranked(rows.drop("rank"), key, item, k).select(*schema.names)
-    return rows if output == "rows" else _rows_as_lists(queries, rows, key, item)
+        return placed.mapInArrow(_meeting(k, dims, exclude_cols, _writer(_as_lists, lists.names)), lists)
+    return placed.mapInArrow(_meeting(k, dims, exclude_cols, _writer(_as_rows, schema.names)), schema)
+
+
+def _together(queries: DataFrame, words: DataFrame) -> DataFrame:
+    """Queries and catalogue rows in one table.  Where a row has no list it gets an
+    empty one: passing many null lists to Python takes far longer."""
+    lists = {f.name: F.array().cast(f.dataType) for f in queries.schema.fields if isinstance(f.dataType, T.ArrayType) and f.name not in words.columns}
+    return queries.unionByName(words.withColumns(lists) if lists else words, allowMissingColumns=True)
+
+
+def _writer(form, names: list[str]):
+    def write(part, results, block):
+        yield form(part.column(names[0]), results, block, names)
+
+    return write
+
+
+def _search_clusters(asked: DataFrame, unit: DataFrame, n: int, k: int, dims: int, exclude_cols: list[str], n_blocks: int, tasks: int,
+                     clusters: int | None, probe_fraction: float, seed: int) -> DataFrame:
+    """(key, word, similarity) of each query's best words, and a few more, from a catalogue cut into clusters."""
+    spark, key = asked.sparkSession, asked.columns[0]
+    unit, centres, sizes = _cluster(unit, n, clusters, seed)
+    slices = np.maximum(1, -(-sizes * n_blocks // n))
+    found = _Clusters(centres, sizes, slices, max(1, math.ceil(probe_fraction * len(centres))))
+    starts = np.cumsum(slices) - slices
+    numbers = spark.createDataFrame([(c, int(starts[c]), int(slices[c])) for c in range(len(centres))], "cluster int, _start int, _slices int")
+    block = (F.col("_start") + F.pmod(F.xxhash64("word"), F.col("_slices"))).cast("int")
+    unit = unit.join(F.broadcast(numbers), "cluster").select("word", "_vector", block.alias("_block"))
+    smallest = unit.orderBy("word").limit(k + FIRST_WORDS).select("word", "_vector", F.lit(found.first_words).alias("_block"))
+
+    parts, chunks = max(tasks, n_blocks), math.ceil(tasks / (found.first_words + 1))
+
+    def meet(queries: DataFrame, words: DataFrame) -> DataFrame:
+        # With few blocks each meets several chunks of the queries.
+        queries = queries.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
+        words = words.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+        place = F.when(F.col("_block") == FOUND, F.xxhash64(key)).otherwise(F.col("_block") * chunks + F.col("_chunk"))
+        both = _together(queries, words)
+        return both.repartitionById(parts, F.pmod(place, F.lit(parts)).cast("int")).drop("_chunk").sortWithinPartitions(_in_turn())
+
+    started = asked.mapInArrow(_first_block(found, k, dims, exclude_cols), _with_field(asked, "_block", T.IntegerType()))
+    # A row is either a query or a found word, so every field may be null.
+    kept = [T.StructField(f.name, T.ArrayType(f.dataType.elementType) if isinstance(f.dataType, T.ArrayType) else f.dataType) for f in started.schema.fields]
+    more = T.StructType([*kept, *(T.StructField(n, T.DoubleType()) for n in ("_floor", "similarity")), T.StructField("word", T.StringType())])
+    write = _with_next_blocks(found, k, dims, exclude_cols, [key, "rank", "word", "similarity"], to_arrow_schema(more))
+    going = meet(started, unit.unionByName(smallest)).mapInArrow(_meeting(k, dims, exclude_cols, write), more)
+    names = [key, "word", "similarity"]
+    return meet(going, unit).mapInArrow(_meeting(k, dims, exclude_cols, _above_floor(names)), T.StructType([more[n] for n in names]))
 
 
 def _with_field(df: DataFrame, name: str, data_type: T.DataType) -> T.StructType:
@@ -344,22 +539,22 @@ def _empty(spark: SparkSession, queries: DataFrame, key: str, output: str, item:
     return spark.createDataFrame([], schema)
 
 
-def _cluster(unit: DataFrame, dims: int, clusters: int | None, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Every unit vector with its k-means cluster (MLlib, distributed), the unit centres and the clusters' sizes.
+def _cluster(unit: DataFrame, n: int, clusters: int | None, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Every unit vector with its k-means cluster (MLlib, distributed), the centres and the clusters' sizes.
 
     There are at most 4,096 clusters, so centres and sizes stay small.
     """
-    n = unit.count()
-    c = max(1, min(clusters or min(4096, round(math.sqrt(n))), n))
+    c = max(1, min(clusters or round(math.sqrt(n)), 4096, n))
     points = unit.withColumn("features", array_to_vector("_vector"))
     # Centres are trained on a bounded sample (about 32 points per cluster), as inverted-file
     # indexes usually are; every product is then assigned by the distributed transform.
     fraction = min(1.0, 32.0 * c / n)
-    sample = points.sample(fraction=fraction, seed=seed) if fraction < 1.0 else points
-    model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2, featuresCol="features", predictionCol="cluster").fit(sample)
+    sample = (points.sample(fraction=fraction, seed=seed) if fraction < 1.0 else points).select("features").persist()
+    try:
+        model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2, featuresCol="features", predictionCol="cluster").fit(sample)
+    finally:
+        sample.unpersist()
     centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
-    norms = np.linalg.norm(centres, axis=1)
-    centres = np.divide(centres, norms[:, None], out=np.zeros_like(centres), where=norms[:, None] > 0)
     assigned = model.transform(points).drop("features")
     sizes = np.zeros(len(centres), np.int64)
     for row in assigned.groupBy("cluster").count().collect():
@@ -367,28 +562,6 @@ def _cluster(unit: DataFrame, dims: int, clusters: int | None, seed: int) -> tup
     return assigned, centres, sizes
 
 
-def _router(centres: np.ndarray, sizes: np.ndarray, n_probe: int, k: int, dims: int, exclude_cols: list[str]):
-    """Add ``_clusters``: the ``n_probe`` clusters nearest to each query, or more if those may hold fewer than k words."""
-    def route(batches):
-        step = max(1, SCORE_CHUNK_CELLS // len(centres))
-        for batch in batches:
-            queries, valid = _unit_queries(batch.column("_vector"), dims)
-            want = np.full(len(queries), k, np.int64)
-            for name in exclude_cols:
-                column = batch.column(name)
-                lists = isinstance(column.type, (pa.ListType, pa.LargeListType))
-                want += pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False) if lists else 1
-            chosen = []
-            for lo in range(0, len(queries), step):
-                order = np.argsort(-(queries[lo : lo + step] @ centres.T), axis=1, kind="stable")
-                short = np.cumsum(sizes[order], axis=1) < want[lo : lo + step, None]
-                need = np.maximum(n_probe, short.sum(axis=1) + 1)
-                chosen += [o[:n].tolist() if ok else [] for o, n, ok in zip(order, need, valid[lo : lo + step])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.list_(pa.int32()))], names=[*batch.schema.names, "_clusters"])
-
-    return route
-
-
 def nearest(candidates: DataFrame, query: list[float], k: int = 10) -> DataFrame:
     """The ``k`` candidate words nearest by cosine to one query vector, best first.
 

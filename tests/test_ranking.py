@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartvec.operators import clean as C
 from cartvec.operators.embeddings import user_vectors
-from cartvec.operators.ranking import nearest, top_k_cosine
+from cartvec.operators.ranking import _Clusters, nearest, top_k_cosine
 from cartvec.schemas import TRANSACTIONS
 from tests.test_cleaning import LOG
 
@@ -218,3 +218,42 @@ def test_parallel_vectors_rank_alike_for_one_block_several_and_one_query(spark):
     words = sorted(w for w, _ in rows)[:10]
     for got in (nearest(table, query), top_k_cosine(asked, table), top_k_cosine(asked, table, max_block_bytes=2_000)):
         assert [r["product_id"] for r in sorted(got.collect(), key=lambda r: r["rank"])] == words
+
+
+def _unit(rng, n, dims=5):
+    rows = rng.normal(size=(n, dims))
+    return rows / np.linalg.norm(rows, axis=1)[:, None]
+
+
+def test_a_query_meets_few_blocks_but_every_one_that_holds_a_best_word():
+    rng = np.random.default_rng(2)
+    words, users, centres = _unit(rng, 40_000), _unit(rng, 200), _unit(rng, 60)
+    cluster = ((words[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    clusters = _Clusters(centres, np.bincount(cluster, minlength=60), np.ones(60, np.int64), 60)
+    best = np.argsort(-(users @ words.T), axis=1)[:, :10]
+    floors = np.take_along_axis(users @ words.T, best[:, 9:], axis=1)[:, 0]
+    rows, blocks = clusters.onward(users, np.full(200, 10), floors)
+    met = set(zip(rows.tolist(), blocks.tolist()))
+    assert all((u, cluster[w]) in met for u in range(200) for w in best[u])
+    assert len(met) / 200 < 12
+
+
+def test_many_blocks_leave_out_excluded_words(spark):
+    words, users, cands, queries = _random_case(spark, n_users=120, n_words=900, seed=4)
+    # Some leave out nothing, some a few of their best words, and the zero query all of the smallest.
+    expected = _brute_force(words, users, 900)
+    left_out = {u: [w for w, _ in expected[u][: (u % 4) * 5]] for u in expected} | {0: sorted(str(i) for i in range(900))[:895]}
+    lists = spark.createDataFrame(list(left_out.items()), "user_id long, bought array<string>")
+    rows = top_k_cosine(queries.join(lists, "user_id"), cands, k=10, exclude="bought", max_block_bytes=8_000).collect()
+    got = _as_lists(rows)
+    for u in expected:
+        assert [w for w, _ in got[u]] == [w for w, _ in expected[u] if w not in set(left_out[u])][:10], u
+
+
+def test_products_in_many_blocks_never_list_themselves(spark):
+    words, _, cands, _ = _random_case(spark, n_users=1, n_words=600)
+    asked = cands.select(F.col("word").alias("product_id"), "vector")
+    rows = top_k_cosine(asked, cands, key="product_id", query_vector="vector", exclude_self="product_id", item="similar_id", max_block_bytes=8_000).collect()
+    expected, got = _brute_force(words, words, 10, exclude_self=True), _as_lists(rows, key="product_id", item="similar_id")
+    for i in range(len(words)):
+        assert [w for w, _ in got[str(i)]] == [w for w, _ in expected[i]]
