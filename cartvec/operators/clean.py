@@ -1,9 +1,8 @@
 """Cleaning landed tables: whole-row de-duplication and incomplete-row removal.
 
 De-duplication compares rows exactly (case, white space and Unicode form
-all count) and runs as a partial-then-final hash aggregate, so repeats are
-collapsed on the map side before the shuffle.  Null filters on the grouping
-columns are pushed below the aggregate and into the scan by Catalyst.
+all count).  Null filters on the grouping columns are pushed below the aggregate and
+into the scan by Catalyst.
 """
 
 from __future__ import annotations
@@ -37,7 +36,9 @@ def clean_transactions(purchases: DataFrame) -> DataFrame:
     it are repeats, and a null quantity removes nothing.  A reused
     transaction_id with any other field different is a separate purchase.
     """
-    keyed = purchases.select(*PURCHASE_KEY)
+    # Few purchases repeat, so merging repeats before the shuffle would only fill the memory
+    # of the tasks that read large files.  Rows are dealt out first and compared once.
+    keyed = purchases.select(*PURCHASE_KEY).repartition(*PURCHASE_KEY)
     return drop_incomplete(keyed.dropDuplicates(PURCHASE_KEY))
 
 

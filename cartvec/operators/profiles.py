@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cartvec.functions.json import decode_payload
 from cartvec.functions.vectors import all_finite, l2_norm
+from cartvec.operators.clean import clean_transactions
 from cartvec.operators.embeddings import pool_token_vectors, vector_size, vector_table
 from cartvec.schemas import PURCHASE_KEY, TOPIC_SCHEMAS, TRANSACTIONS
 
@@ -21,20 +22,20 @@ from cartvec.schemas import PURCHASE_KEY, TOPIC_SCHEMAS, TRANSACTIONS
 def purchase_log_profile(purchases: DataFrame) -> DataFrame:
     """One row: rows, complete_rows, distinct_purchases, buyers, products.
 
-    A single aggregation over the log: a purchase is complete when its four
-    identifying fields are non-null, and distinct complete purchases are
-    exactly the rows of the cleaned table.
+    A purchase is complete when its four identifying fields are non-null, and
+    distinct complete purchases are exactly the rows of the cleaned table, so
+    they, their buyers and their products are counted there.
     """
     complete = F.lit(True)
     for c in PURCHASE_KEY:
         complete = complete & F.col(c).isNotNull()
-    return purchases.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(complete, 1)).alias("complete_rows"),
-        F.countDistinct(*[F.col(c) for c in PURCHASE_KEY]).alias("distinct_purchases"),
-        F.countDistinct(F.when(complete, F.col("user_id"))).alias("buyers"),
-        F.countDistinct(F.when(complete, F.col("product_id"))).alias("products"),
+    landed = purchases.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(complete, 1)).alias("complete_rows"))
+    kept = clean_transactions(purchases).agg(
+        F.count(F.lit(1)).alias("distinct_purchases"),
+        F.countDistinct("user_id").alias("buyers"),
+        F.countDistinct("product_id").alias("products"),
     )
+    return landed.crossJoin(kept)
 
 
 def conflicting_versions(clean: DataFrame, key: str, distinct_of: str | None = None) -> DataFrame:

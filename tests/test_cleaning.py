@@ -99,3 +99,10 @@ def test_orphans_and_reused_ids(spark, log):
 def test_purchase_log_profile(log):
     row = P.purchase_log_profile(log).first()
     assert tuple(row) == (12, 10, 8, 3, 4)
+
+
+def test_repeats_are_compared_only_after_purchases_are_dealt_out(spark):
+    clean = C.clean_transactions(spark.createDataFrame(LOG, TRANSACTIONS))
+    plan = clean._jdf.queryExecution().sparkPlan().toString()
+    # Merging before the shuffle would hold most purchases of a large file in one task's memory.
+    assert plan.rindex("HashAggregate") < plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange")
