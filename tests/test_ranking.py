@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartvec.operators import clean as C
 from cartvec.operators.embeddings import user_vectors
-from cartvec.operators.ranking import _Clusters, nearest, top_k_cosine
+from cartvec.operators.ranking import _Clusters, may_rank, nearest, top_k_cosine
 from cartvec.schemas import TRANSACTIONS
 from tests.test_cleaning import LOG
 
@@ -257,3 +257,14 @@ def test_products_in_many_blocks_never_list_themselves(spark):
     expected, got = _brute_force(words, words, 10, exclude_self=True), _as_lists(rows, key="product_id", item="similar_id")
     for i in range(len(words)):
         assert [w for w, _ in got[str(i)]] == [w for w, _ in expected[i]]
+
+
+def test_only_hopeless_answers_are_ruled_out_before_ranking(spark):
+    words, users, cands, _ = _random_case(spark, n_users=200, n_words=900, dims=20, seed=6)
+    expected = _brute_force(words, users, 900)
+    # Every third user's answer is among the best ten, the others' are far behind.
+    answers = {u: expected[u][u % 10 if u % 3 == 0 else 400][0] for u in expected}
+    rows = [(u, users[u].tolist(), words[int(w)].tolist()) for u, w in answers.items()]
+    asked = spark.createDataFrame(rows, "user_id long, user_vector array<double>, answer array<double>")
+    left = {r["user_id"] for r in may_rank(asked, cands, "answer").collect()}
+    assert left == {u for u in expected if u % 3 == 0 or not users[u].any()}
