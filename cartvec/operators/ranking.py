@@ -5,16 +5,17 @@ never materialises pairs as rows, and neither table passes through the
 driver.  Instead:
 
 * A catalogue that fits one block goes to every task, and the queries are dealt
-  over the tasks.  A task builds the block's matrix, then multiplies the queries
-  with it as they stream past, in Arrow batches.
+  over the tasks.  A task sorts the block's vectors into small groups that lie
+  close together, and compares a query only with groups that may hold one of its
+  best words, as queries stream past in Arrow batches.
 * A larger catalogue is cut into clusters of similar vectors (k-means, trained
-  with MLlib), each one or more blocks.  A query first meets its nearest
-  cluster.  The k-th best similarity found there tells which other clusters may
-  hold a better word, and it goes on to those only; the rest is ruled out by the
-  distance to the border between two clusters.  The result is exact, and a query
-  meets few blocks however many there are.
-* Only the best k rows per query leave a task.  With several blocks, a ranked
-  window merges each query's lists.
+  with MLlib), and neighbouring clusters make up a block.  The k-th best
+  similarity in a small sample of the catalogue tells which clusters may hold a
+  better word; the rest is ruled out by the distance to the border between two
+  clusters.  The result is exact, and a query meets few blocks however many
+  there are.
+* Only the best k words per query leave a task, as one list.  With several
+  blocks, a query's lists are merged in the end.
 
 Ranking rule: similarity descending; similarities within 1e-9 of each other
 are ties and go to the word that is smaller as text.  Cosine with a zero
@@ -27,7 +28,7 @@ fixed share of them, the nearest ones.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartvec.functions.vectors import cosine, l2_norm
 from cartvec.schemas import RECOMMENDATION
@@ -53,14 +53,50 @@ ASSIGNMENT_ERROR = 1e-5
 FIRST_WORDS = 1000
 # Scores of at most this many (query, product) pairs are held in memory at once per task.
 SCORE_CHUNK_CELLS = 1 << 22
+# Vectors of a block that are compared with a query together.
+GROUP_SIZE = 256
+# Words of the catalogue that every task knows, to tell early what a query's best words must reach.
+SAMPLE_WORDS = 20_000
+
+
+def _neighbours(points: np.ndarray, limit: int, weights: np.ndarray | None = None) -> list[np.ndarray]:
+    """Positions of ``points`` in groups that lie close together and weigh at most ``limit``, or are all alike."""
+    groups, todo = [], [np.arange(len(points))]
+    while todo:
+        rows = todo.pop()
+        spread = np.ptp(points[rows], axis=0) if len(rows) else np.zeros(0)
+        if (len(rows) if weights is None else weights[rows].sum()) <= limit or not spread.any():
+            groups.append(np.sort(rows))
+            continue
+        order, half = np.argpartition(points[rows, spread.argmax()], len(rows) // 2), len(rows) // 2
+        todo += [rows[order[:half]], rows[order[half:]]]
+    return groups
 
 
-@dataclass
 class _Block:
-    """One slice of the catalogue, in the order of its words as text."""
-
-    words: pa.Array
-    unit: np.ndarray  # (n, d) unit vectors, zero rows for zero vectors
+    """One slice of the catalogue, in the order of its words as text, with groups of similar vectors."""
+
+    def __init__(self, words: pa.Array, unit: np.ndarray):
+        # Zero vectors have zero rows.  A word whose vector is not finite has no similarity.
+        finite = np.isfinite(unit).all(axis=1)
+        words, unit = words.filter(pa.array(finite)), unit[finite]
+        order = pc.sort_indices(words)
+        self.words, unit = words.take(order), unit[order.to_numpy()]
+        self.groups = _neighbours(unit, GROUP_SIZE) if len(unit) else []
+        self.vectors = [unit[g] for g in self.groups]
+        self.low = np.array([v.min(axis=0) for v in self.vectors]).reshape(len(self.groups), -1)
+        self.high = np.array([v.max(axis=0) for v in self.vectors]).reshape(len(self.groups), -1)
+        self.group_of, self.place = np.empty(len(unit), np.int64), np.empty(len(unit), np.int64)
+        for i, g in enumerate(self.groups):
+            self.group_of[g], self.place[g] = i, np.arange(len(g))
+
+    def limits(self, queries: np.ndarray) -> np.ndarray:
+        """(query, group) similarities that no word of the group exceeds: 1 - distance^2 / 2 to the box around it."""
+        squares = np.zeros((len(queries), len(self.groups)))
+        for d in range(queries.shape[1]):
+            q = queries[:, d, None]
+            squares += np.maximum(np.maximum(self.low[:, d] - q, q - self.high[:, d]), 0) ** 2
+        return 1 - squares / 2
 
 
 def _unit_rows(vectors: DataFrame) -> DataFrame:
@@ -91,59 +127,88 @@ def _unit_queries(column: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divide(queries, norms[:, None], out=np.zeros_like(queries), where=norms[:, None] > 0), valid
 
 
-def _finish(sims: np.ndarray, idx: np.ndarray, ranks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order one query's candidates by the ranking rule and keep the best k."""
-    keep = np.isfinite(sims)
-    sims, idx, ranks = sims[keep], idx[keep], ranks[keep]
-    order = np.lexsort((ranks, -sims))
-    sims, idx, ranks = sims[order], idx[order], ranks[order]
-    if len(sims) > 1:
-        close = (sims[:-1] - sims[1:]) <= TIE_TOLERANCE
-        if np.any(close & (ranks[:-1] > ranks[1:])):
-            group = np.concatenate(([0], np.cumsum(~close)))
-            order = np.lexsort((ranks, group))
-            sims, idx = sims[order], idx[order]
-    return idx[:k], sims[:k]
-
-
-def _top_k_exact(scores: np.ndarray, k: int, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per-row top ``k`` of a score matrix under the ranking rule.
-
-    Selection uses a lower bound on each row's k-th best score: the columns
-    are cut into at least k groups, and the k-th largest group maximum can
-    not exceed the k-th largest score.  Every score within the tie tolerance
-    of that bound is a candidate, so the candidates always hold the true
-    top k and any near-tie at the cut; they are then ranked together.
+def _best(rows: np.ndarray, words: np.ndarray, sims: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best ``k`` of each query by the ranking rule, ordered by query and rank."""
+    # One number sorts much faster than two; what its rounding confuses is a tie anyway.
+    order = np.argsort(4.0 * rows - sims)
+    rows, words, sims = rows[order], words[order], sims[order]
+    first = np.diff(rows, prepend=-1) != 0
+    apart = first.copy()
+    apart[1:] |= sims[:-1] - sims[1:] > TIE_TOLERANCE
+    if not apart.all():
+        order = np.argsort(np.cumsum(apart) * (words.max() + 1) + words)
+        words, sims = words[order], sims[order]
+    starts = np.flatnonzero(first)
+    keep = np.arange(len(rows)) - np.repeat(starts, np.diff(starts, append=len(rows))) < k
+    return rows[keep], words[keep], sims[keep]
+
+
+def _upto(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... below each count, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _search(queries: np.ndarray, block: _Block, k: int, left_out: tuple[np.ndarray, np.ndarray], floors: np.ndarray | None = None):
+    """(query, word, similarity) of every query's best ``k`` words in the block, ordered by query and rank.
+
+    ``left_out`` holds (query, word) positions, and words below a query's floor may be missing.
     """
-    m, n = scores.shape
-    kk = min(k, n)
-    if kk == 0:
-        return [(np.empty(0, np.int64), np.empty(0)) for _ in range(m)]
-    groups = 4 * kk
-    width = n // groups
-    if width >= 2:
-        maxima = scores[:, : groups * width].reshape(m, groups, width).max(axis=2)
-        bound = np.partition(maxima, groups - kk, axis=1)[:, groups - kk]
-    else:
-        bound = np.full(m, -np.inf)
-    flat = np.flatnonzero(scores >= (bound - TIE_TOLERANCE)[:, None])
-    rows, cols = np.divmod(flat, n)
-    sims = scores.ravel()[flat]
-    order = np.lexsort((ranks[cols], -sims, rows))
-    rows, cols, sims = rows[order], cols[order], sims[order]
-    bounds = np.searchsorted(rows, np.arange(m + 1))
-    out = []
-    for r in range(m):
-        lo, hi = bounds[r], bounds[r + 1]
-        s_r, c_r = sims[lo:hi], cols[lo:hi]
-        head = min(hi - lo, kk + 1)
-        if head and np.isfinite(s_r[:head]).all() and not _near_tie_out_of_order(s_r[:head], ranks[c_r[:head]]) and (
-            head <= kk or s_r[kk - 1] - s_r[kk] > TIE_TOLERANCE
-        ):
-            out.append((c_r[:kk], s_r[:kk]))
-        else:
-            out.append(_finish(s_r, c_r, ranks[c_r], k))
-    return out
+    m, n = len(queries), len(block.words)
+    if not (m and n and k > 0):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    floors = np.full(m, -2.0) if floors is None else np.maximum(floors, -2.0)
+    skip, skipped = left_out
+    want = k + np.bincount(skip, minlength=m)
+    # A query without direction scores 0 everywhere: its best words are the smallest.
+    blind = ~queries.any(axis=1)
+    counts = np.minimum(want, n) * blind
+    rows, words = np.repeat(np.arange(m), counts), _upto(counts)
+    keep = ~np.isin(rows * n + words, skip * n + skipped)
+    found = [(rows[keep], words[keep], np.zeros(keep.sum()))]
+
+    order = np.lexsort((skip, block.group_of[skipped]))
+    skip, skipped = skip[order], skipped[order]
+    cuts = np.searchsorted(block.group_of[skipped], np.arange(len(block.groups) + 1))
+
+    def scores(rows: np.ndarray, group: int) -> np.ndarray:
+        vectors = block.vectors[group]
+        if len(vectors) > GROUP_SIZE:
+            # All alike, so the smallest words are the best.
+            vectors = vectors[: want.max()]
+        sims = queries[rows] @ vectors.T
+        away, places = skip[cuts[group] : cuts[group + 1]], block.place[skipped[cuts[group] : cuts[group + 1]]]
+        if len(away):
+            at = np.minimum(np.searchsorted(rows, away), len(rows) - 1)
+            hit = (rows[at] == away) & (places < len(vectors))
+            sims[at[hit], places[hit]] = -np.inf
+        return sims
+
+    def by_group(chosen: np.ndarray):
+        groups, rows = np.nonzero(chosen.T)
+        ends = np.searchsorted(groups, np.arange(len(block.groups) + 1))
+        return ((g, rows[lo:hi]) for g, (lo, hi) in enumerate(zip(ends[:-1], ends[1:])) if lo < hi)
+
+    limits = block.limits(queries)
+    nearest_group = np.zeros(limits.shape, bool)
+    nearest_group[np.arange(m), limits.argmax(axis=1)] = ~blind
+    for group, rows in by_group(nearest_group):
+        sims = scores(rows, group)
+        if sims.shape[1] >= k:
+            floors[rows] = np.maximum(floors[rows], np.partition(sims, -k, axis=1)[:, -k])
+    held = 0
+    for group, rows in by_group((limits >= (floors - 2 * TIE_TOLERANCE)[:, None]) & ~blind[:, None]):
+        sims = scores(rows, group)
+        r, c = np.nonzero(sims >= (floors[rows] - TIE_TOLERANCE)[:, None])
+        if len(r) > 2 * k * len(rows):
+            floors[rows] = np.maximum(floors[rows], np.partition(sims, -k, axis=1)[:, -k])
+            r, c = np.nonzero(sims >= (floors[rows] - TIE_TOLERANCE)[:, None])
+        found.append((rows[r], block.groups[group][c], sims[r, c]))
+        held += len(r)
+        if held > SCORE_CHUNK_CELLS:
+            found, held = [_best(*map(np.concatenate, zip(*found)), k)], 0
+    rows, words, sims = map(np.concatenate, zip(*found))
+    keep = blind[rows] | (sims >= floors[rows] - TIE_TOLERANCE)
+    return _best(rows[keep], words[keep], sims[keep], k)
 
 
 def _exclusions(column: pa.Array, block: _Block) -> tuple[np.ndarray, np.ndarray]:
@@ -158,54 +223,30 @@ def _exclusions(column: pa.Array, block: _Block) -> tuple[np.ndarray, np.ndarray
     return rows[hit], pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)[hit]
 
 
-def _score_batch(batch: pa.RecordBatch, block: _Block, k: int, dims: int, exclude_cols: list[str]) -> list:
-    """Top-k (positions, similarities) for every query of an Arrow batch; None for null queries."""
-    queries, valid = _unit_queries(batch.column("_vector"), dims)
-    ranks = np.arange(len(block.words))
-    results: list = [None] * len(queries)
-    step = max(1, SCORE_CHUNK_CELLS // max(len(ranks), 1))
-    for lo in range(0, len(queries), step):
-        part = batch.slice(lo, step)
-        scores = queries[lo : lo + step] @ block.unit.T
-        for name in exclude_cols:
-            scores[_exclusions(part.column(name), block)] = -np.inf
-        for r, top in enumerate(_top_k_exact(scores, k, ranks)):
-            if valid[lo + r]:
-                results[lo + r] = top
-    return results
-
-
-def _near_tie_out_of_order(sims: np.ndarray, ranks: np.ndarray) -> bool:
-    if len(sims) < 2:
-        return False
-    close = (sims[:-1] - sims[1:]) <= TIE_TOLERANCE
-    return bool(np.any(close & (ranks[:-1] > ranks[1:])))
+def _left_out(batch: pa.RecordBatch, block: _Block, exclude_cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(query, word) positions that a batch's queries leave out, each once."""
+    pairs = [np.empty(0, np.int64)]
+    for name in exclude_cols:
+        rows, words = _exclusions(batch.column(name), block)
+        pairs.append(rows * len(block.words) + words)
+    return np.divmod(np.unique(np.concatenate(pairs)), max(len(block.words), 1))
 
 
-def _as_rows(keys: pa.Array, results: list, block: _Block, names: list[str]) -> pa.RecordBatch:
+def _as_rows(keys: pa.Array, valid: np.ndarray, found: tuple, words: pa.Array, names: list[str]) -> pa.RecordBatch:
     """One row per recommended word: key, rank, word, similarity."""
-    lengths = np.array([0 if res is None else len(res[0]) for res in results], dtype=np.int64)
-    found = [res for res in results if res is not None and len(res[0])]
-    ranks = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
-    words = np.concatenate([res[0] for res in found]) if found else np.empty(0, np.int64)
-    similarities = np.concatenate([res[1] for res in found]) if found else np.empty(0)
-    of = pa.array(np.repeat(np.arange(len(results), dtype=np.int64), lengths))
-    arrays = [keys.take(of), pa.array(ranks.astype(np.int32)), block.words.take(pa.array(words)), pa.array(similarities)]
+    rows, best, sims = found
+    ranks = _upto(np.bincount(rows, minlength=len(keys))) + 1
+    arrays = [keys.take(pa.array(rows)), pa.array(ranks.astype(np.int32)), words.take(pa.array(best)), pa.array(sims)]
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _as_lists(keys: pa.Array, results: list, block: _Block, names: list[str]) -> pa.RecordBatch:
+def _as_lists(keys: pa.Array, valid: np.ndarray, found: tuple, words: pa.Array, names: list[str]) -> pa.RecordBatch:
     """One row per query: key and its ranked list, null for a null query."""
-    words, ends = _as_rows(keys, results, block, ["key", "rank", "word", "similarity"]), np.cumsum([0 if r is None else len(r[0]) for r in results])
-    items = pa.StructArray.from_arrays([words.column("word"), words.column("similarity")], names=RECOMMENDATION.names)
-    starts = pa.array(np.concatenate([[0], ends]).astype(np.int32), mask=np.array([r is None for r in results] + [False]))
-    return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(starts, items)], names=names)
-
-
-def _block_of(words: list[pa.Array], vectors: list[np.ndarray], dims: int) -> _Block:
-    texts = pa.concat_arrays(words or [pa.array([], pa.string())])
-    order = pc.sort_indices(texts)
-    return _Block(texts.take(order), np.concatenate(vectors or [np.empty((0, dims))])[order.to_numpy()])
+    rows, best, sims = found
+    items = pa.StructArray.from_arrays([words.take(pa.array(best)), pa.array(sims)], names=RECOMMENDATION.names)
+    starts = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(keys)))]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(starts, mask=np.append(~valid, False)), items)
+    return pa.RecordBatch.from_arrays([keys, lists], names=names)
 
 
 def _in_turn():
@@ -216,10 +257,10 @@ def _in_turn():
     return F.col("_block") * 2 + F.col("word").isNull().cast("int")
 
 
-def _meeting(k: int, dims: int, exclude_cols: list[str], write):
+def _meeting(k: int, dims: int, exclude_cols: list[str], form, names: list[str]):
     """Work of one task: rows come sorted by block, in each block the catalogue's words before the queries.
 
-    ``write`` turns a batch of queries, their results and the block into record batches.
+    ``form`` turns a batch of queries and what they found into a record batch.
     """
     def score(batches):
         at, words, vectors, block = None, [], [], None
@@ -231,9 +272,6 @@ def _meeting(k: int, dims: int, exclude_cols: list[str], write):
                 if lo == hi:
                     continue
                 part = batch.slice(lo, hi - lo)
-                if blocks[lo] == FOUND:
-                    yield from write(part, None, None)
-                    continue
                 if blocks[lo] != at:
                     at, words, vectors, block = blocks[lo], [], [], None
                 if not queries[lo]:
@@ -241,17 +279,18 @@ def _meeting(k: int, dims: int, exclude_cols: list[str], write):
                     vectors.append(_to_matrix(part.column("_vector"), dims))
                     continue
                 if block is None:
-                    block = _block_of(words, vectors, dims)
+                    block = _Block(pa.concat_arrays(words or [pa.array([], pa.string())]), np.concatenate(vectors or [np.empty((0, dims))]))
                     words, vectors = [], []
-                yield from write(part, _score_batch(part, block, k, dims, exclude_cols), block)
+                for piece in _pieces(part, len(block.groups)):
+                    asked, valid = _unit_queries(piece.column("_vector"), dims)
+                    floors = piece.column("_floor").to_numpy(zero_copy_only=False) if "_floor" in piece.schema.names else None
+                    rows, best, sims = _search(asked, block, k, _left_out(piece, block, exclude_cols), floors)
+                    found = tuple(x[valid[rows]] for x in (rows, best, sims))
+                    yield form(piece.column(names[0]), valid, found, block.words, names)
 
     return score
 
 
-# Stands in the place of a block number in rows that hold a word found earlier.
-FOUND = -1
-
-
 @dataclass
 class _Clusters:
     """How a catalogue is cut: clusters of similar vectors, each dealt over one or more blocks."""
@@ -266,14 +305,17 @@ class _Clusters:
         """The block of the smallest words, after those of the clusters."""
         return int(self.slices.sum())
 
-    def near(self, queries: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Squared distances to the centres, the clusters from near to far, and how many of these a query may search."""
-        distances = (queries**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1) - 2 * queries @ self.centres.T
-        order = np.argsort(distances, axis=1, kind="stable")
+    def reach(self, distances: np.ndarray, want: np.ndarray) -> np.ndarray:
+        """Which clusters a query may search: the nearest ``probes``, or as many as hold the words it wants."""
         if self.probes >= len(self.centres):
-            return distances, order, np.full(len(queries), len(self.centres))
-        short = np.cumsum(self.sizes[order], axis=1) < want[:, None]
-        return distances, order, np.maximum(self.probes, short.sum(axis=1) + 1)
+            return np.ones(distances.shape, bool)
+        allowed = distances <= np.partition(distances, self.probes - 1, axis=1)[:, self.probes - 1 : self.probes]
+        short = np.flatnonzero(allowed @ self.sizes.astype(np.float64) < want)
+        order = np.argsort(distances[short], axis=1)
+        missing = np.cumsum(self.sizes[order], axis=1) - self.sizes[order] < want[short][:, None]
+        rows, at = np.nonzero(missing)
+        allowed[short[rows], order[rows, at]] = True
+        return allowed
 
     def onward(self, queries: np.ndarray, want: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(query, block) positions of all blocks that may hold a similarity of at least the query's floor.
@@ -281,18 +323,18 @@ class _Clusters:
         A cluster's vectors lie on its own side of the plane halfway between its centre and the
         query's nearest one, so they are at least as far from the query as that plane.
         """
-        distances, order, reach = self.near(queries, want)
-        home = order[:, 0]
-        between = (self.centres**2).sum(axis=1)[home][:, None] + (self.centres**2).sum(axis=1) - 2 * self.centres[home] @ self.centres.T
-        beyond = np.maximum(distances - np.take_along_axis(distances, order[:, :1], axis=1) - ASSIGNMENT_ERROR, 0)
-        # Similarity of unit vectors is 1 - distance^2 / 2, and less for a zero vector.
-        best = 1 - np.divide(beyond**2, 8 * between, out=np.zeros_like(beyond), where=between > 1e-12)
-        allowed = np.zeros(distances.shape, bool)
-        np.put_along_axis(allowed, order, np.arange(len(self.centres)) < reach[:, None], axis=1)
-        rows, clusters = np.nonzero(allowed & (best >= floors[:, None] - 2 * TIE_TOLERANCE))
+        distances = (queries**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1) - 2 * queries @ self.centres.T
+        home, closest = distances.argmin(axis=1), distances.min(axis=1) + ASSIGNMENT_ERROR
+        # Similarity of unit vectors is 1 - distance^2 / 2, and less for a zero vector.  The distance to the
+        # plane is (distances - closest) / 2 / (distance of the centres), and centres are at most 2 apart.
+        room = 8 * np.maximum(1 - floors + 2 * TIE_TOLERANCE, 0)
+        rows, clusters = np.nonzero((distances <= (closest + 2 * np.sqrt(room))[:, None]) & self.reach(distances, want))
+        between = ((self.centres[home[rows]] - self.centres[clusters]) ** 2).sum(axis=1)
+        beyond = np.maximum(distances[rows, clusters] - closest[rows], 0)
+        near = (beyond**2 <= room[rows] * between) | (between <= 1e-12)
+        rows, clusters = rows[near], clusters[near]
         slices, starts = self.slices[clusters], (np.cumsum(self.slices) - self.slices)[clusters]
-        within = np.arange(slices.sum()) - np.repeat(np.cumsum(slices) - slices, slices)
-        return np.repeat(rows, slices), np.repeat(starts, slices) + within
+        return np.repeat(rows, slices), np.repeat(starts, slices) + _upto(slices)
 
 
 def _wanted(batch: pa.RecordBatch, k: int, exclude_cols: list[str]) -> np.ndarray:
@@ -311,74 +353,59 @@ def _pieces(batch: pa.RecordBatch, clusters: int):
     return (batch.slice(lo, step) for lo in range(0, batch.num_rows, step))
 
 
-def _first_block(clusters: _Clusters, k: int, dims: int, exclude_cols: list[str]):
-    """Add ``_block``, where a query starts: in its nearest cluster with enough words.  Null queries are dropped."""
-    def place(batches):
+def _routes(clusters: _Clusters, block_of: np.ndarray, sample: _Block, k: int, dims: int, exclude_cols: list[str]):
+    """Write each query once for every block that may hold one of its best words, with the similarity these must reach.
+
+    ``block_of`` numbers the blocks of the clusters' slices; the smallest words of all stand in the block after those.
+    """
+    smallest, leaves_out = int(block_of.max()) + 1, clusters.probes < len(clusters.centres)
+
+    def met(clusters, queries, want, floors):
+        step = max(1, SCORE_CHUNK_CELLS // 4 // len(clusters.centres))
+        found = [clusters.onward(queries[lo : lo + step], want[lo : lo + step], floors[lo : lo + step]) for lo in range(0, len(queries), step)]
+        return np.concatenate([(rows + i * step) * (smallest + 1) + block_of[slices] for i, (rows, slices) in enumerate(found)] or [np.empty(0, np.int64)])
+
+    def route(batches):
         for batch in batches:
-            for part in _pieces(batch, len(clusters.centres)):
+            for part in _pieces(batch, len(sample.groups)):
                 queries, valid = _unit_queries(part.column("_vector"), dims)
+                rows, _, sims = _search(queries, sample, k, _left_out(part, sample, exclude_cols))
+                lengths, floors = np.bincount(rows, minlength=len(queries)), np.full(len(queries), -2.0)
+                last = np.cumsum(lengths)[lengths == k] - 1
+                floors[lengths == k] = sims[last] if k else 1.0
                 want = _wanted(part, k, exclude_cols)
-                _, order, reach = clusters.near(queries, want)
-                enough = (clusters.sizes // clusters.slices)[order] >= want[:, None]
-                enough &= np.arange(order.shape[1]) < reach[:, None]
-                cluster = order[np.arange(len(order)), enough.argmax(axis=1)]
-                # Queries are dealt over the slices of a large cluster.
-                block = (np.cumsum(clusters.slices) - clusters.slices)[cluster] + np.arange(len(order)) % clusters.slices[cluster]
-                block = np.where(queries.any(axis=1), block, clusters.first_words).astype(np.int32)
-                placed = pa.RecordBatch.from_arrays([*part.columns, pa.array(block)], names=[*part.schema.names, "_block"])
-                yield placed.filter(pa.array(valid))
-
-    return place
-
-
-def _with_next_blocks(clusters: _Clusters, k: int, dims: int, exclude_cols: list[str], names: list[str], schema: pa.Schema):
-    """Write what a query found in its first block, and the query again for each further block that may hold better words."""
-    def missing(kind: pa.DataType, n: int) -> pa.Array:
-        return pa.array([[]] * n, kind) if pa.types.is_list(kind) else pa.nulls(n, kind)
-
-    def fill(columns: dict, n: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else missing(f.type, n) for f in schema], schema=schema)
-
-    def write(part, results, block):
-        done = part.column("_block")[0].as_py()
-        lengths = np.array([len(r[0]) for r in results], dtype=np.int64)
-        floors = np.array([r[1].min() if len(r[1]) == k else -np.inf for r in results])
-        if done == clusters.first_words:
-            # These words stand in the clusters too: too few of them, and the query starts anew there.
-            results = [r if len(r[0]) == k else None for r in results]
-        found = _as_rows(part.column(names[0]), results, block, names)
-        columns = {names[0]: found.column(0), "word": found.column(2), "similarity": found.column(3)}
-        yield fill(columns | {"_block": pa.array(np.full(found.num_rows, FOUND, np.int32))}, found.num_rows)
-        at = 0
-        for piece in _pieces(part, len(clusters.centres)):
-            upto = at + piece.num_rows
-            queries, _ = _unit_queries(piece.column("_vector"), dims)
-            if done == clusters.first_words:
-                open_ = np.flatnonzero(lengths[at:upto] < k)
-            else:
-                open_ = np.arange(piece.num_rows)
-            rows, blocks = clusters.onward(queries[open_], _wanted(piece, k, exclude_cols)[open_], floors[at:upto][open_])
-            rows, blocks = open_[rows][blocks != done], blocks[blocks != done]
-            again = piece.take(pa.array(rows))
-            columns = {name: again.column(name) for name in again.schema.names if name not in ("word", "_block")}
-            yield fill(columns | {"_block": pa.array(blocks.astype(np.int32)), "_floor": pa.array(floors[at:upto][rows])}, len(rows))
-            at = upto
-
-    return write
-
-
-def _above_floor(names: list[str]):
-    """Write words found earlier as they are, and new ones that reach their query's floor."""
-    def write(part, results, block):
-        if results is None:
-            yield pa.RecordBatch.from_arrays([part.column(names[0]), part.column("word"), part.column("similarity")], names=names)
-            return
-        floors = part.column("_floor").to_numpy(zero_copy_only=False)
-        kept = [(idx[sims >= floor - TIE_TOLERANCE], sims[sims >= floor - TIE_TOLERANCE]) for (idx, sims), floor in zip(results, floors)]
-        rows = _as_rows(part.column(names[0]), kept, block, [names[0], "rank", *names[1:]])
-        yield rows.select(names)
-
-    return write
+                pairs = met(clusters, queries, want, floors)
+                # A search that leaves clusters out takes whatever the nearest ones with enough words hold.
+                sure = met(replace(clusters, probes=1), queries, want, np.full(len(queries), -2.0)) if leaves_out else pairs[:0]
+                # A query without direction finds its words among the smallest, unless it leaves out too many.
+                simple = ~queries.any(axis=1) & (want <= k + FIRST_WORDS)
+                pairs = np.concatenate([pairs, sure])
+                pairs = np.concatenate([pairs[~simple[pairs // (smallest + 1)]], np.flatnonzero(simple) * (smallest + 1) + smallest])
+                pairs = np.unique(pairs)
+                rows, blocks = np.divmod(pairs, smallest + 1)
+                floors = np.where(np.isin(pairs, sure), -2.0, floors[rows])
+                sent = part.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*sent.columns, pa.array(blocks.astype(np.int32)), pa.array(floors)],
+                                                 names=[*sent.schema.names, "_block", "_floor"])
+
+    return route
+
+
+def _merged(k: int, form, names: list[str]):
+    """Rank what each query found in all its blocks."""
+    def merge(batches):
+        for batch in batches:
+            lists, valid = batch.column("_found"), ~pc.is_null(batch.column("_found")).to_numpy(zero_copy_only=False)
+            lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            items = lists.flatten()
+            words, sims = (items.field(name) for name in RECOMMENDATION.names)
+            order = pc.sort_indices(words)
+            places = np.empty(len(words), np.int64)
+            places[order.to_numpy()] = np.arange(len(words))
+            found = _best(np.repeat(np.arange(len(lists)), lengths), places, sims.to_numpy(zero_copy_only=False), k)
+            yield form(batch.column(names[0]), valid, found, words.take(order), names)
+
+    return merge
 
 
 def _parallelism(spark: SparkSession) -> int:
@@ -447,19 +474,18 @@ def top_k_cosine(
     n_blocks, tasks = _plan_blocks(int(sizes["n"]), int(sizes["chars"] or 0), dims, max_block_bytes), _parallelism(spark)
     fields = [queries.schema[key], T.StructField("rank", T.IntegerType()), T.StructField(item, T.StringType()), T.StructField("similarity", T.DoubleType())]
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+    form, result = _as_rows, schema
+    if output == "array":
+        form, result = _as_lists, T.StructType([schema[0], T.StructField("recommendations", T.ArrayType(RECOMMENDATION))])
     if n_blocks > 1 or approximate:
-        rows = _search_clusters(asked, unit, int(sizes["n"]), k, dims, exclude_cols, n_blocks, tasks, clusters if approximate else 4 * n_blocks,
-                                probe_fraction if approximate else 1.0, seed)
-        rows = _ranked(rows.withColumnRenamed("word", item), key, item, k).select(*schema.names)
-        return rows if output == "rows" else _rows_as_lists(queries, rows, key, item)
+        lists = _search_clusters(asked, unit, int(sizes["n"]), k, dims, exclude_cols, n_blocks, clusters if approximate else 4 * n_blocks,
+                                 probe_fraction if approximate else 1.0, seed)
+        return lists.mapInArrow(_merged(k, form, result.names), result)
     asked = asked.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int"))
     unit = unit.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
     both = _together(asked, unit).withColumn("_block", F.lit(0))
     placed = both.repartitionById(tasks, F.col("_chunk")).sortWithinPartitions(_in_turn()).drop("_chunk")
-    if output == "array":
-        lists = T.StructType([fields[0], T.StructField("recommendations", T.ArrayType(RECOMMENDATION))])
-        return placed.mapInArrow(_meeting(k, dims, exclude_cols, _writer(_as_lists, lists.names)), lists)
-    return placed.mapInArrow(_meeting(k, dims, exclude_cols, _writer(_as_rows, schema.names)), schema)
+    return placed.mapInArrow(_meeting(k, dims, exclude_cols, form, result.names), result)
 
 
 def _together(queries: DataFrame, words: DataFrame) -> DataFrame:
@@ -469,48 +495,43 @@ def _together(queries: DataFrame, words: DataFrame) -> DataFrame:
     return queries.unionByName(words.withColumns(lists) if lists else words, allowMissingColumns=True)
 
 
-def _writer(form, names: list[str]):
-    def write(part, results, block):
-        yield form(part.column(names[0]), results, block, names)
-
-    return write
-
-
-def _search_clusters(asked: DataFrame, unit: DataFrame, n: int, k: int, dims: int, exclude_cols: list[str], n_blocks: int, tasks: int,
+def _search_clusters(asked: DataFrame, unit: DataFrame, n: int, k: int, dims: int, exclude_cols: list[str], n_blocks: int,
                      clusters: int | None, probe_fraction: float, seed: int) -> DataFrame:
-    """(key, word, similarity) of each query's best words, and a few more, from a catalogue cut into clusters."""
+    """(key, _found) with each query's best words, and a few more, from a catalogue cut into clusters."""
     spark, key = asked.sparkSession, asked.columns[0]
+    rows = unit.sample(fraction=min(1.0, SAMPLE_WORDS / n), seed=seed).collect()
+    sample = _Block(pa.array([r["word"] for r in rows], pa.string()), np.array([r["_vector"] for r in rows], np.float64).reshape(-1, dims))
     unit, centres, sizes = _cluster(unit, n, clusters, seed)
-    slices = np.maximum(1, -(-sizes * n_blocks // n))
+    limit = math.ceil(n / n_blocks)
+    slices = np.maximum(1, -(-sizes // limit))
     found = _Clusters(centres, sizes, slices, max(1, math.ceil(probe_fraction * len(centres))))
     starts = np.cumsum(slices) - slices
-    numbers = spark.createDataFrame([(c, int(starts[c]), int(slices[c])) for c in range(len(centres))], "cluster int, _start int, _slices int")
-    block = (F.col("_start") + F.pmod(F.xxhash64("word"), F.col("_slices"))).cast("int")
-    unit = unit.join(F.broadcast(numbers), "cluster").select("word", "_vector", block.alias("_block"))
-    smallest = unit.orderBy("word").limit(k + FIRST_WORDS).select("word", "_vector", F.lit(found.first_words).alias("_block"))
-
-    parts, chunks = max(tasks, n_blocks), math.ceil(tasks / (found.first_words + 1))
-
-    def meet(queries: DataFrame, words: DataFrame) -> DataFrame:
-        # With few blocks each meets several chunks of the queries.
-        queries = queries.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
-        words = words.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-        place = F.when(F.col("_block") == FOUND, F.xxhash64(key)).otherwise(F.col("_block") * chunks + F.col("_chunk"))
-        both = _together(queries, words)
-        return both.repartitionById(parts, F.pmod(place, F.lit(parts)).cast("int")).drop("_chunk").sortWithinPartitions(_in_turn())
-
-    started = asked.mapInArrow(_first_block(found, k, dims, exclude_cols), _with_field(asked, "_block", T.IntegerType()))
-    # A row is either a query or a found word, so every field may be null.
-    kept = [T.StructField(f.name, T.ArrayType(f.dataType.elementType) if isinstance(f.dataType, T.ArrayType) else f.dataType) for f in started.schema.fields]
-    more = T.StructType([*kept, *(T.StructField(n, T.DoubleType()) for n in ("_floor", "similarity")), T.StructField("word", T.StringType())])
-    write = _with_next_blocks(found, k, dims, exclude_cols, [key, "rank", "word", "similarity"], to_arrow_schema(more))
-    going = meet(started, unit.unionByName(smallest)).mapInArrow(_meeting(k, dims, exclude_cols, write), more)
-    names = [key, "word", "similarity"]
-    return meet(going, unit).mapInArrow(_meeting(k, dims, exclude_cols, _above_floor(names)), T.StructType([more[n] for n in names]))
-
-
-def _with_field(df: DataFrame, name: str, data_type: T.DataType) -> T.StructType:
-    return T.StructType([*df.schema.fields, T.StructField(name, data_type)])
+    # Small clusters that lie close together share a block; each slice of a large one has its own.
+    small = np.flatnonzero(slices == 1)
+    groups = _neighbours(centres[small], limit, sizes[small]) if len(small) else []
+    block_of = np.full(found.first_words, -1)
+    for i, members in enumerate(groups):
+        block_of[starts[small[members]]] = i
+    block_of[block_of < 0] = len(groups) + np.arange((block_of < 0).sum())
+    smallest = int(block_of.max()) + 1
+
+    numbers = [(c, block_of[starts[c] : starts[c] + slices[c]].tolist()) for c in range(len(centres))]
+    numbers = spark.createDataFrame(numbers, "cluster int, _blocks array<int>")
+    block = F.get("_blocks", F.pmod(F.xxhash64("word"), F.size("_blocks")).cast("int"))
+    words = unit.join(F.broadcast(numbers), "cluster").select("word", "_vector", block.alias("_block"))
+    words = words.unionByName(unit.orderBy("word").limit(k + FIRST_WORDS).select("word", "_vector", F.lit(smallest).alias("_block")))
+
+    sent = T.StructType([*asked.schema.fields, T.StructField("_block", T.IntegerType()), T.StructField("_floor", T.DoubleType())])
+    queries = asked.mapInArrow(_routes(found, block_of, sample, k, dims, exclude_cols), sent)
+    # With few blocks each meets several chunks of the queries.
+    chunks = math.ceil(2 * spark.sparkContext.defaultParallelism / (smallest + 1))
+    queries = queries.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int"))
+    words = words.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    both = _together(queries, words).repartitionById((smallest + 1) * chunks, F.col("_block") * chunks + F.col("_chunk"))
+    lists = T.StructType([asked.schema[0], T.StructField("_found", T.ArrayType(RECOMMENDATION))])
+    met = both.drop("_chunk").sortWithinPartitions(_in_turn()).mapInArrow(_meeting(k, dims, exclude_cols, _as_lists, lists.names), lists)
+    # A null query has a null list; collected bare it would vanish.
+    return met.groupBy(key).agg(F.collect_list(F.struct("_found")).alias("_all")).select(key, F.flatten("_all._found").alias("_found"))
 
 
 def _ranked(rows: DataFrame, key: str, item: str, k: int) -> DataFrame:
@@ -523,13 +544,6 @@ def _ranked(rows: DataFrame, key: str, item: str, k: int) -> DataFrame:
     return grouped.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).drop("_gap", "_group")
 
 
-def _rows_as_lists(queries: DataFrame, rows: DataFrame, key: str, item: str) -> DataFrame:
-    """One row per query with its ranked list; at most k rows per query are grouped."""
-    lists = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", item, "similarity"))).alias("_ranked"))
-    ranked = F.transform("_ranked", lambda r: F.struct(r[item].alias("product_id"), r["similarity"].alias("similarity")))
-    return queries.select(key).join(lists, key, "left").select(key, ranked.alias("recommendations"))
-
-
 def _empty(spark: SparkSession, queries: DataFrame, key: str, output: str, item: str) -> DataFrame:
     if output == "array":
         return queries.select(key, F.lit(None).cast(T.ArrayType(RECOMMENDATION)).alias("recommendations"))

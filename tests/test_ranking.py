@@ -1,12 +1,13 @@
 """Pooling and ranking: golden cases, a brute-force comparison and the block and approximate paths."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartvec.operators import clean as C
 from cartvec.operators.embeddings import user_vectors
-from cartvec.operators.ranking import _Clusters, may_rank, nearest, top_k_cosine
+from cartvec.operators.ranking import _Block, _Clusters, _search, may_rank, nearest, top_k_cosine
 from cartvec.schemas import TRANSACTIONS
 from tests.test_cleaning import LOG
 
@@ -268,3 +269,25 @@ def test_only_hopeless_answers_are_ruled_out_before_ranking(spark):
     asked = spark.createDataFrame(rows, "user_id long, user_vector array<double>, answer array<double>")
     left = {r["user_id"] for r in may_rank(asked, cands, "answer").collect()}
     assert left == {u for u in expected if u % 3 == 0 or not users[u].any()}
+
+
+def test_a_query_is_compared_with_few_words_of_a_block():
+    rng = np.random.default_rng(7)
+    words, users = _unit(rng, 40_000), _unit(rng, 100)
+    block = _Block(pa.array([f"{i:05}" for i in range(len(words))]), words)
+    scores = users @ words.T
+    floors = np.sort(scores, axis=1)[:, -10]
+    met = block.limits(users) >= floors[:, None] - 1e-9
+    for u in range(len(users)):
+        assert met[u, block.group_of[np.argsort(-scores[u])[:10]]].all()
+    compared = (met * np.array([len(g) for g in block.groups])).sum(axis=1)
+    assert compared.mean() < len(words) / 10
+
+
+def test_a_search_over_alike_vectors_takes_the_smallest_words_left():
+    words = np.tile([[0.6, 0.8]], (3000, 1))
+    block = _Block(pa.array([f"{i:04}" for i in range(3000)]), words)
+    left_out = (np.array([1, 1, 2]), np.array([0, 2, 1]))
+    rows, found, sims = _search(np.array([[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]), block, 3, left_out)
+    assert rows.tolist() == [0, 0, 0, 1, 1, 1, 2, 2, 2] and found.tolist() == [0, 1, 2, 1, 3, 4, 0, 2, 3]
+    assert np.allclose(sims, [0.6] * 3 + [0.8] * 3 + [0.0] * 3)
