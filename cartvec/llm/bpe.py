@@ -94,6 +94,9 @@ class Codec:
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, memo: int = 200_000):
         self.tokens = tokens
         self.lookup = PerfectHash(tokens)
+        # Every merge starts from single bytes and their pairs, so these ranks stand in plain lists.
+        self.bytes = [self.lookup.find(bytes([a])) for a in range(256)]
+        self.pairs = [self.lookup.find(bytes([a, b])) for a in range(256) for b in range(256)]
         self.pieces = regex.compile(pattern).findall
         self.memo = Memo(self._encode_piece, memo)
 
@@ -108,25 +111,22 @@ class Codec:
         n, find = len(piece), self.lookup.find
         end = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := find(piece[i : i + 2])) >= 0]
+        token, pairs = [self.bytes[b] for b in piece], self.pairs
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := pairs[piece[i] << 8 | piece[i + 1]]) >= 0]
         heapq.heapify(heap)
         while heap:
-            _, left, stop = heapq.heappop(heap)
+            merged, left, stop = heapq.heappop(heap)
             right = end[left] if end[left] else n
             if not end[left] or right >= n or end[right] != stop:
                 continue
-            end[left], end[right] = stop, 0
+            end[left], end[right], token[left] = stop, 0, merged
             if stop < n:
                 before[stop] = left
                 if (rank := find(piece[left : end[stop]])) >= 0:
                     heapq.heappush(heap, (rank, left, end[stop]))
             if (previous := before[left]) >= 0 and (rank := find(piece[previous:stop])) >= 0:
                 heapq.heappush(heap, (rank, previous, stop))
-        ids, at = [], 0
-        while at < n:
-            ids.append(find(piece[at : end[at]]))
-            at = end[at]
-        return ids
+        return [t for t, stop in zip(token, end) if stop]
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null or empty text."""

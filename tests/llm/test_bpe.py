@@ -61,3 +61,11 @@ def test_vocabulary_with_gaps_is_refused(spark, tmp_path):
     path.write_text("\n".join(f"{base64.b64encode(bytes([i])).decode()} {i + (i > 9)}" for i in range(256)))
     with pytest.raises(ValueError):
         bpe.read_vocabulary(spark, os.fspath(path))
+
+
+def test_merging_looks_up_only_parts_longer_than_two_bytes():
+    codec = bpe.Codec([bytes([b]) for b in range(256)] + [b"ab", b"cd", b"abcd"])
+    asked, find = [], codec.lookup.find
+    codec.lookup.find = lambda key: asked.append(key) or find(key)
+    assert codec._merge(b"abcdxab") == [258, ord("x"), 256]
+    assert asked and all(len(key) > 2 for key in asked)
