@@ -28,6 +28,11 @@ WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’]*|\d?[\"“”„«»]")
 QUOTES = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«"}
 
 
+def shortened(word: str) -> list[str]:
+    """A word, and what is left of it without each of its letters."""
+    return [word, *[word[:i] + word[i + 1 :] for i in range(len(word))]]
+
+
 class Trie:
     """Terms with weights, searched by a Levenshtein automaton of one edit."""
 
@@ -38,8 +43,16 @@ class Trie:
             for c in term:
                 node = node.setdefault(c, {})
             node[""] = term
-        self.starts = {t[:n] for t in terms for n in range(len(t) + 1)}
-        self.ends = {t[n:] for t in terms for n in range(len(t) + 1)}
+        self.shortened = {s for t in terms if len(t) >= fuzzy_length for s in shortened(t)}
+
+    @staticmethod
+    def _end(node: dict, rest: str) -> str | None:
+        """The term that ends where ``rest`` leads from a node."""
+        for c in rest:
+            node = node.get(c)
+            if not node:
+                return None
+        return node.get("")
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term equal to ``word`` or else the weightiest one within one edit, with the number of edits.
@@ -50,30 +63,20 @@ class Trie:
             return word, 0
         if len(word) < self.fuzzy_length:
             return None
-        # One edit leaves the first or the last half of a word as it is.
-        half = (len(word) - 1) // 2
-        if word[:half] not in self.starts and word[-half:] not in self.ends:
+        # Words one edit apart are equal once each has lost at most one letter.  Few words of a text pass this.
+        if self.shortened.isdisjoint(shortened(word)):
             return None
-        found = []
-        # A state is a position in the word with the edits spent to reach it.
-        stack = [(self.root, {(0, 0)})]
-        while stack:
-            node, states = stack.pop()
-            if "" in node and len(node[""]) >= self.fuzzy_length and any(len(word) - i + e <= 1 for i, e in states):
-                found.append(node[""])
+        found, node = set(), self.root
+        for i in range(len(word) + 1):
+            # The edit lies here: what remains of the word must follow as it stands.
+            found.add(self._end(node, word[i + 1 :]))
             for c, child in node.items():
-                if not c:
-                    continue
-                following = set()
-                for i, e in states:
-                    if i < len(word) and word[i] == c:
-                        following.add((i + 1, e))
-                    if e == 0:
-                        following |= {(i, 1), (i + 1, 1)} if i < len(word) else {(i, 1)}
-                        if i + 1 < len(word) and word[i + 1] == c:
-                            following.add((i + 2, 1))
-                if following:
-                    stack.append((child, following))
+                if c:
+                    found |= {self._end(child, word[i:]), self._end(child, word[i + 1 :])}
+            node = node.get(word[i]) if i < len(word) else None
+            if not node:
+                break
+        found = {t for t in found if t and len(t) >= self.fuzzy_length}
         return (max(found, key=lambda t: (self.terms[t], t)), 1) if found else None
 
 
@@ -129,7 +132,7 @@ def _finder(weights: dict[str, float]):
     key = hash(tuple(weights.items()))
     if key not in _FINDERS:
         _FINDERS.clear()
-        _FINDERS[key] = Memo(Trie(weights).find)
+        _FINDERS[key] = Memo(Trie(weights).find, bound=100_000)
     return _FINDERS[key].__getitem__
 
 
