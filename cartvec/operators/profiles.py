@@ -175,13 +175,16 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 3600, schema=TRA
 
 def user_vocabulary_coverage(clean: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per purchaser: purchases, known_purchases (tokens with a vector), distinct_products."""
-    words = vector_table(vectors).select(F.col("word").alias("token"), F.lit(True).alias("_known"))
+    words = vector_table(vectors).groupBy(F.col("word").alias("token")).agg(F.count(F.lit(1)).alias("_vectors"))
     tokens = clean.select("user_id", F.col("product_id").cast("string").alias("token"))
-    flagged = tokens.join(words, "token", "left")
+    # Most users buy a product once, so counting pairs before the shuffle would only fill the
+    # memory of its tasks.  Rows are dealt out first, and users are then counted from pairs.
+    pairs = tokens.repartition("user_id", "token").groupBy("user_id", "token").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = pairs.join(words, "token", "left")
     return flagged.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count(F.col("_known")).alias("known_purchases"),
-        F.countDistinct("token").alias("distinct_products"),
+        F.sum(F.col("_n") * F.coalesce("_vectors", F.lit(1))).alias("purchases"),
+        F.coalesce(F.sum(F.col("_n") * F.col("_vectors")), F.lit(0)).alias("known_purchases"),
+        F.count("token").alias("distinct_products"),
     )
 
 

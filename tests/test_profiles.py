@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from cartvec.operators.profiles import decode_topics, late_messages, message_decode_report
+from cartvec.operators.profiles import decode_topics, late_messages, message_decode_report, user_vocabulary_coverage
 from cartvec.schemas import BROKER_RECORD
 
 UTC = dt.timezone.utc
@@ -50,3 +50,13 @@ def test_decode_report_counts_each_kind(spark):
     assert wide[0]["price"] == 2.5 and wide[0]["user_id"] is None
     assert wide[3]["user_id"] is None and wide[3]["name"] == "Ana"
     assert wide[5]["timestamp"] == "t" and wide[5]["name"] is None
+
+
+def test_coverage_deals_purchases_out_before_counting_them(spark):
+    clean = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 12), (3, 10), (3, 11)], "user_id int, product_id int")
+    vectors = spark.createDataFrame([("10", [1.0]), ("13", [2.0])], "word string, vector array<double>")
+    covered = user_vocabulary_coverage(clean, vectors)
+    assert sorted(map(tuple, covered.collect())) == [(1, 3, 2, 2), (2, 1, 0, 1), (3, 2, 1, 2)]
+    plan = covered._jdf.queryExecution().sparkPlan().toString().splitlines()
+    lowest = max(i for i, line in enumerate(plan) if "Aggregate(keys=[user_id" in line and "token" in line.split("]")[0])
+    assert "Exchange" in plan[lowest + 1]
