@@ -114,6 +114,12 @@ def vector_size(vectors: DataFrame, vector: str = "vector") -> int:
     return int(row["lo"])
 
 
+def _with_vectors(tokens: DataFrame, table: DataFrame) -> DataFrame:
+    """Tokens with their vector, if known.  There are far more purchases than products, so the
+    vectors are hashed, which spares sorting the purchases by token."""
+    return tokens.join(table.hint("shuffle_hash"), tokens["token"] == table["word"], "left")
+
+
 def _pooled(known: DataFrame, key: str, dims: int, extra_aggs: list) -> DataFrame:
     sums = [F.sum(F.coalesce(F.col("vector")[i], F.lit(0.0))).alias(f"_s{i}") for i in range(dims)]
     pooled = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *sums, *extra_aggs)
@@ -135,7 +141,7 @@ def user_vectors(clean: DataFrame, vectors: DataFrame, dims: int | None = None)
     tokens = clean.select(
         "user_id", "timestamp", "transaction_id", "product_id", F.col("product_id").cast("string").alias("token")
     )
-    known = tokens.join(table, tokens["token"] == table["word"], "left")
+    known = _with_vectors(tokens, table)
     pooled, mean = _pooled(
         known,
         "user_id",
@@ -150,6 +156,6 @@ def pool_token_vectors(tokens: DataFrame, vectors: DataFrame, key: str = "user_i
     tokens of the known tokens' vectors, unknown tokens counting in the divisor."""
     table = vector_table(vectors)
     dims = dims or vector_size(table)
-    known = tokens.join(table, tokens["token"] == table["word"], "left")
+    known = _with_vectors(tokens, table)
     pooled, mean = _pooled(known, key, dims, [])
     return pooled.select(key, F.col("_n").alias("purchases"), mean)
