@@ -12,8 +12,8 @@ driver.  Instead:
   with MLlib), and neighbouring clusters make up a block.  The k-th best
   similarity in a small sample of the catalogue tells which clusters may hold a
   better word; the rest is ruled out by the distance to the border between two
-  clusters.  The result is exact, and a query meets few blocks however many
-  there are.
+  clusters and to the box around a cluster's vectors.  The result is exact, and a
+  query meets few blocks however many there are.
 * Only the best k words per query leave a task, as one list.  With several
   blocks, a query's lists are merged in the end.
 
@@ -55,8 +55,10 @@ FIRST_WORDS = 1000
 SCORE_CHUNK_CELLS = 1 << 22
 # Vectors of a block that are compared with a query together.
 GROUP_SIZE = 256
+# Neighbouring groups of a block that are ruled out together.
+SPAN = 16
 # Words of the catalogue that every task knows, to tell early what a query's best words must reach.
-SAMPLE_WORDS = 20_000
+SAMPLE_WORDS = 100_000
 
 
 def _neighbours(points: np.ndarray, limit: int, weights: np.ndarray | None = None) -> list[np.ndarray]:
@@ -73,6 +75,15 @@ def _neighbours(points: np.ndarray, limit: int, weights: np.ndarray | None = Non
     return groups
 
 
+def _limits(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Similarities that no word in a box exceeds: 1 - distance^2 / 2 from the query to the box."""
+    squares = np.zeros(np.broadcast_shapes(queries.shape, low.shape)[:-1])
+    for d in range(queries.shape[-1]):
+        q = queries[..., d]
+        squares += np.maximum(np.maximum(low[..., d] - q, q - high[..., d]), 0) ** 2
+    return 1 - squares / 2
+
+
 class _Block:
     """One slice of the catalogue, in the order of its words as text, with groups of similar vectors."""
 
@@ -86,17 +97,23 @@ class _Block:
         self.vectors = [unit[g] for g in self.groups]
         self.low = np.array([v.min(axis=0) for v in self.vectors]).reshape(len(self.groups), -1)
         self.high = np.array([v.max(axis=0) for v in self.vectors]).reshape(len(self.groups), -1)
+        spans = np.arange(0, len(self.groups), SPAN)
+        self.span_low = np.minimum.reduceat(self.low, spans) if len(spans) else self.low
+        self.span_high = np.maximum.reduceat(self.high, spans) if len(spans) else self.high
         self.group_of, self.place = np.empty(len(unit), np.int64), np.empty(len(unit), np.int64)
         for i, g in enumerate(self.groups):
             self.group_of[g], self.place[g] = i, np.arange(len(g))
 
     def limits(self, queries: np.ndarray) -> np.ndarray:
-        """(query, group) similarities that no word of the group exceeds: 1 - distance^2 / 2 to the box around it."""
-        squares = np.zeros((len(queries), len(self.groups)))
-        for d in range(queries.shape[1]):
-            q = queries[:, d, None]
-            squares += np.maximum(np.maximum(self.low[:, d] - q, q - self.high[:, d]), 0) ** 2
-        return 1 - squares / 2
+        """(query, group) similarities that no word of the group exceeds."""
+        return _limits(queries[:, None], self.low, self.high)
+
+    def within(self, queries: np.ndarray, rows: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, group, limit) of all groups in the given (query, span) pairs."""
+        groups = (spans[:, None] * SPAN + np.arange(SPAN)).ravel()
+        rows, inside = np.repeat(rows, SPAN), groups < len(self.groups)
+        rows, groups = rows[inside], groups[inside]
+        return rows, groups, _limits(queries[rows], self.low[groups], self.high[groups])
 
 
 def _unit_rows(vectors: DataFrame) -> DataFrame:
@@ -183,20 +200,24 @@ def _search(queries: np.ndarray, block: _Block, k: int, left_out: tuple[np.ndarr
             sims[at[hit], places[hit]] = -np.inf
         return sims
 
-    def by_group(chosen: np.ndarray):
-        groups, rows = np.nonzero(chosen.T)
-        ends = np.searchsorted(groups, np.arange(len(block.groups) + 1))
+    def by_group(rows: np.ndarray, groups: np.ndarray):
+        order = np.argsort(groups, kind="stable")
+        rows, ends = rows[order], np.searchsorted(groups[order], np.arange(len(block.groups) + 1))
         return ((g, rows[lo:hi]) for g, (lo, hi) in enumerate(zip(ends[:-1], ends[1:])) if lo < hi)
 
-    limits = block.limits(queries)
-    nearest_group = np.zeros(limits.shape, bool)
-    nearest_group[np.arange(m), limits.argmax(axis=1)] = ~blind
-    for group, rows in by_group(nearest_group):
+    spans, seeing = _limits(queries[:, None], block.span_low, block.span_high), np.flatnonzero(~blind)
+    # A close group tells early what a query's best words must reach.
+    rows, groups, limits = block.within(queries, seeing, spans[seeing].argmax(axis=1))
+    order = np.lexsort((-limits, rows))
+    close = order[np.diff(rows[order], prepend=-1) != 0]
+    for group, rows in by_group(rows[close], groups[close]):
         sims = scores(rows, group)
         if sims.shape[1] >= k:
             floors[rows] = np.maximum(floors[rows], np.partition(sims, -k, axis=1)[:, -k])
     held = 0
-    for group, rows in by_group((limits >= (floors - 2 * TIE_TOLERANCE)[:, None]) & ~blind[:, None]):
+    rows, groups, limits = block.within(queries, *np.nonzero((spans >= (floors - 2 * TIE_TOLERANCE)[:, None]) & ~blind[:, None]))
+    near = limits >= floors[rows] - 2 * TIE_TOLERANCE
+    for group, rows in by_group(rows[near], groups[near]):
         sims = scores(rows, group)
         r, c = np.nonzero(sims >= (floors[rows] - TIE_TOLERANCE)[:, None])
         if len(r) > 2 * k * len(rows):
@@ -299,6 +320,7 @@ class _Clusters:
     sizes: np.ndarray  # words of each cluster
     slices: np.ndarray  # blocks of each cluster, numbered on from the cluster before
     probes: int  # clusters that a query may search, if those hold enough words
+    boxes: tuple[np.ndarray, np.ndarray] | None = None  # (c, d) smallest and largest elements of each cluster's vectors
 
     @property
     def first_words(self) -> int:
@@ -333,6 +355,12 @@ class _Clusters:
         beyond = np.maximum(distances[rows, clusters] - closest[rows], 0)
         near = (beyond**2 <= room[rows] * between) | (between <= 1e-12)
         rows, clusters = rows[near], clusters[near]
+        if self.boxes is not None:
+            low, high = self.boxes
+            asked = queries[rows]
+            outside = np.maximum(np.maximum(low[clusters] - asked, asked - high[clusters]), 0)
+            near = (outside**2).sum(axis=1) <= room[rows] / 4
+            rows, clusters = rows[near], clusters[near]
         slices, starts = self.slices[clusters], (np.cumsum(self.slices) - self.slices)[clusters]
         return np.repeat(rows, slices), np.repeat(starts, slices) + _upto(slices)
 
@@ -501,10 +529,11 @@ def _search_clusters(asked: DataFrame, unit: DataFrame, n: int, k: int, dims: in
     spark, key = asked.sparkSession, asked.columns[0]
     rows = unit.sample(fraction=min(1.0, SAMPLE_WORDS / n), seed=seed).collect()
     sample = _Block(pa.array([r["word"] for r in rows], pa.string()), np.array([r["_vector"] for r in rows], np.float64).reshape(-1, dims))
-    unit, centres, sizes = _cluster(unit, n, clusters, seed)
-    limit = math.ceil(n / n_blocks)
+    unit, centres, sizes, boxes = _cluster(unit, n, dims, clusters, seed)
+    # Larger blocks meet a query less often.  Only a block that is copied to every task must stay small.
+    limit = math.ceil(2 * n / n_blocks)
     slices = np.maximum(1, -(-sizes // limit))
-    found = _Clusters(centres, sizes, slices, max(1, math.ceil(probe_fraction * len(centres))))
+    found = _Clusters(centres, sizes, slices, max(1, math.ceil(probe_fraction * len(centres))), boxes)
     starts = np.cumsum(slices) - slices
     # Small clusters that lie close together share a block; each slice of a large one has its own.
     small = np.flatnonzero(slices == 1)
@@ -553,10 +582,10 @@ def _empty(spark: SparkSession, queries: DataFrame, key: str, output: str, item:
     return spark.createDataFrame([], schema)
 
 
-def _cluster(unit: DataFrame, n: int, clusters: int | None, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Every unit vector with its k-means cluster (MLlib, distributed), the centres and the clusters' sizes.
+def _cluster(unit: DataFrame, n: int, dims: int, clusters: int | None, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Every unit vector with its k-means cluster (MLlib, distributed), and the clusters' centres, sizes and boxes.
 
-    There are at most 4,096 clusters, so centres and sizes stay small.
+    There are at most 4,096 clusters, so what is known of them stays small.
     """
     c = max(1, min(clusters or round(math.sqrt(n)), 4096, n))
     points = unit.withColumn("features", array_to_vector("_vector"))
@@ -571,9 +600,15 @@ def _cluster(unit: DataFrame, n: int, clusters: int | None, seed: int) -> tuple[
     centres = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     assigned = model.transform(points).drop("features")
     sizes = np.zeros(len(centres), np.int64)
-    for row in assigned.groupBy("cluster").count().collect():
-        sizes[row["cluster"]] = row["count"]
-    return assigned, centres, sizes
+    # A cluster without finite vectors has an empty box, which no query reaches.
+    low, high = np.full((len(centres), dims), np.inf), np.full((len(centres), dims), -np.inf)
+    finite = [F.when(F.abs(F.col("_vector")[i]) < 2, F.col("_vector")[i]) for i in range(dims)]
+    ends = [F.array(*[end(x) for x in finite]).cast("array<double>").alias(name) for end, name in ((F.min, "low"), (F.max, "high"))]
+    for row in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), *ends).collect():
+        sizes[row["cluster"]] = row["size"]
+        if None not in row["low"]:
+            low[row["cluster"]], high[row["cluster"]] = row["low"], row["high"]
+    return assigned, centres, sizes, (low, high)
 
 
 def may_rank(queries: DataFrame, candidates: DataFrame, answer: str, k: int = 10, query_vector: str = "user_vector", seed: int = 42) -> DataFrame:

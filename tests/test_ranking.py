@@ -291,3 +291,28 @@ def test_a_search_over_alike_vectors_takes_the_smallest_words_left():
     rows, found, sims = _search(np.array([[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]), block, 3, left_out)
     assert rows.tolist() == [0, 0, 0, 1, 1, 1, 2, 2, 2] and found.tolist() == [0, 1, 2, 1, 3, 4, 0, 2, 3]
     assert np.allclose(sims, [0.6] * 3 + [0.8] * 3 + [0.0] * 3)
+
+
+def test_boxes_spare_a_query_most_clusters_but_none_that_holds_a_best_word():
+    rng = np.random.default_rng(8)
+    # Products lie close to their cluster's centre, so its box is much smaller than its side of the borders.
+    users, centres = _unit(rng, 200), _unit(rng, 60)
+    words = np.repeat(centres, 500, axis=0) + rng.normal(scale=0.03, size=(30_000, 5))
+    words /= np.linalg.norm(words, axis=1)[:, None]
+    cluster = ((words[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    boxes = tuple(np.array([end(words[cluster == c], axis=0) for c in range(60)]) for end in (np.min, np.max))
+    sizes, slices = np.bincount(cluster, minlength=60), np.ones(60, np.int64)
+    best = np.argsort(-(users @ words.T), axis=1)[:, :100]
+    floors = np.take_along_axis(users @ words.T, best[:, 99:], axis=1)[:, 0]
+    plain, boxed = (set(zip(*(x.tolist() for x in _Clusters(centres, sizes, slices, 60, b).onward(users, np.full(200, 10), floors)))) for b in (None, boxes))
+    assert all((u, cluster[w]) in boxed for u in range(200) for w in best[u])
+    assert boxed < plain and len(boxed) < 0.8 * len(plain)
+
+
+def test_a_search_over_many_spans_finds_the_best_words():
+    rng = np.random.default_rng(9)
+    words, users = _unit(rng, 30_000), _unit(rng, 50)
+    block = _Block(pa.array([f"{i:05}" for i in range(len(words))]), words)
+    assert len(block.span_low) > 5
+    rows, found, _ = _search(users, block, 10, (np.empty(0, np.int64), np.empty(0, np.int64)))
+    assert found.reshape(50, 10).tolist() == np.argsort(-(users @ words.T), axis=1)[:, :10].tolist()
